@@ -174,8 +174,8 @@ def union_feeds(kept: DataFrame, order: Sequence[str] = ("path", "row_no", "shee
     return number_rows(ranked, ["_feed_rank", "path"], list(order[1:]), "seq").drop("_feed_rank")
 
 
-def type_batch(numbered: DataFrame) -> DataFrame:
-    """Typed status-batch columns of numbered repaired rows."""
+def type_batch(numbered: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed status-batch columns of numbered repaired rows (plus ``extra`` columns)."""
     completed_at = parse_completion_ts("date")
     return numbered.select(
         "seq",
@@ -186,6 +186,7 @@ def type_batch(numbered: DataFrame) -> DataFrame:
         F.col("EndPartCode").alias("part_code"),
         completed_at.alias("completed_at"),
         completion_date(completed_at).alias("completed_on"),
+        *extra,
     )
 
 
