@@ -105,29 +105,28 @@ def enrich_with_sample(
 
     Matching is exact and NULL matches NULL; unmatched rows vanish and each
     matching sheet row yields one row. Rows without an ID can be a large share
-    of an export, so that part of the join is salted: the export side spreads
-    over ``salt_buckets`` and the sheet's NULL-ID rows are copied to each.
+    of an export (one hot key), so the join key carries a salt: an export row
+    without ID takes one of ``salt_buckets`` salts and the sheet's NULL-ID rows
+    are copied once per salt. Rows with an ID keep salt 0. It stays one
+    equi-join, so the export side is scanned once.
     """
+    no_id = F.col("ID").isNull()
+    salt = F.when(no_id, F.pmod(F.xxhash64("path", "row_no"), F.lit(salt_buckets))).otherwise(F.lit(0).cast("long"))
+    left = export.withColumns(
+        {"_no_id": no_id, "_id_key": F.coalesce(F.col("ID"), F.lit("")), "_salt": salt}
+    )
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
     sheet = sample.select(
-        "feed",
-        F.col("ID").alias("_sheet_id"),
+        F.col("feed"),
+        F.col("ID").isNull().alias("_no_id"),
+        F.coalesce(F.col("ID"), F.lit("")).alias("_id_key"),
+        F.explode(F.when(F.col("ID").isNull(), every_salt).otherwise(F.array(F.lit(0).cast("long")))).alias("_salt"),
         F.col("row_no").alias("sheet_row_no"),
         "SampleSource",
         "PPRespID",
         "IsTest",
     )
-    keyed = export.where(F.col("ID").isNotNull()).join(
-        sheet.where(F.col("_sheet_id").isNotNull()),
-        (export["feed"] == sheet["feed"]) & (export["ID"] == sheet["_sheet_id"]),
-    ).drop(sheet["feed"])
-
-    salt = F.pmod(F.xxhash64("path", "row_no"), F.lit(salt_buckets))
-    blank = export.where(F.col("ID").isNull()).withColumn("_salt", salt)
-    blank_sheet = sheet.where(F.col("_sheet_id").isNull()).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
-    )
-    unkeyed = blank.join(blank_sheet, ["feed", "_salt"]).drop("_salt")
-    return keyed.unionByName(unkeyed).drop("_sheet_id")
+    return left.join(sheet, ["feed", "_no_id", "_id_key", "_salt"]).drop("_no_id", "_id_key", "_salt")
 
 
 def repair_exports(rows: DataFrame, sample: DataFrame) -> DataFrame:
@@ -151,21 +150,33 @@ def unmatched_rows(rows: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
+def flag_invited(repaired: DataFrame, invite_list: DataFrame, wave: str) -> DataFrame:
+    """Add ``_invited``: the row's ``id_temp`` is on the wave's invitation list.
+
+    A left join to the distinct invited IDs, so a repeated invitation does not
+    multiply rows and both feeds stay in one scan.
+    """
+    invited = (
+        invite_list.where(F.col("wave") == wave)
+        .select(F.col("respondent_id").alias("_invited_id"))
+        .distinct()
+        .withColumn("_invited", F.lit(True))
+    )
+    joined = repaired.join(invited, F.col("id_temp") == F.col("_invited_id"), "left").drop("_invited_id")
+    return joined.withColumn("_invited", F.coalesce(F.col("_invited"), F.lit(False)))
+
+
 def split_by_invitation(repaired: DataFrame, invite_list: DataFrame, wave: str) -> tuple[DataFrame, DataFrame]:
     """Rows the update keeps and online rows it drops for lack of an invitation.
 
     Online rows must be invited to ``wave``; offline rows only need an ID.
     """
-    invited = invite_list.where(F.col("wave") == wave).select("respondent_id")
-    online = repaired.where(F.col("feed") == "online")
-    kept_online = keep_invited(online, invited)
-    dropped_online = online.join(
-        invited.select(F.col("respondent_id").alias("_invited_id")),
-        F.col("id_temp") == F.col("_invited_id"),
-        "left_anti",
-    )
-    kept_offline = drop_missing_ids(repaired.where(F.col("feed") == "offline"))
-    return kept_offline.unionByName(kept_online), dropped_online
+    flagged = flag_invited(repaired, invite_list, wave)
+    online = F.col("feed") == "online"
+    keep = (online & F.col("_invited")) | ((F.col("feed") == "offline") & F.col("id_temp").isNotNull())
+    kept = flagged.where(keep).drop("_invited")
+    dropped = flagged.where(online & ~F.col("_invited")).drop("_invited")
+    return kept, dropped
 
 
 def union_feeds(kept: DataFrame, order: Sequence[str] = ("path", "row_no", "sheet_row_no")) -> DataFrame:

@@ -26,22 +26,26 @@ def number_rows(
 ) -> DataFrame:
     """Number rows densely from 0 in the order (``segments``, ``within``).
 
-    Rows are counted per segment (for the status batch a segment is one export
-    file), the segment offsets come from a running sum over the small
-    per-segment table, and each row adds its rank inside its segment. A segment
-    is at most one workbook, whose sheet holds at most 1,048,576 rows.
+    One window per segment (for the status batch a segment is one export file)
+    ranks the rows and counts them; the segment offsets are a running sum over
+    the small per-segment table, which reads the same shuffle output as the
+    rows. A segment is at most one workbook, whose sheet holds at most
+    1,048,576 rows.
     """
     segs = list(segments)
-    sizes = df.groupBy(*segs).agg(F.count(F.lit(1)).alias("_segment_rows"))
+    inside = Window.partitionBy(*segs).orderBy(*within)
+    ranked = df.withColumns(
+        {"_rank": F.row_number().over(inside), "_segment_rows": F.count(F.lit(1)).over(Window.partitionBy(*segs))}
+    )
+    sizes = ranked.groupBy(*segs).agg(F.max("_segment_rows").alias("_segment_rows"))
     before = Window.orderBy(*segs).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *segs, F.coalesce(F.sum("_segment_rows").over(before), F.lit(0)).cast("long").alias("_segment_offset")
     )
-    inside = Window.partitionBy(*segs).orderBy(*within)
     return (
-        df.join(offsets, segs)
-        .withColumn(name, (F.col("_segment_offset") + F.row_number().over(inside) - 1).cast("long"))
-        .drop("_segment_offset")
+        ranked.join(offsets, segs)
+        .withColumn(name, (F.col("_segment_offset") + F.col("_rank") - 1).cast("long"))
+        .drop("_segment_offset", "_rank", "_segment_rows")
     )
 
 
