@@ -52,6 +52,7 @@ def incremental_status_ingest(
     checkpoint: str,
     wave: str = settings.CURRENT_WAVE,
     clock=None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the ingest stream over every file listed so far; return the current ledger.
 
@@ -72,6 +73,6 @@ def incremental_status_ingest(
             .parquet(f"{archive_root.rstrip('/')}/batch={batch_id:012d}")
         )
 
-    state.run_available(state.file_stream(spark, catalogue_source), handle, checkpoint)
+    state.run_available(state.file_stream(spark, catalogue_source, max_files_per_trigger), handle, checkpoint)
     current = state.read_current(spark, ledger_root)
     return (current if current is not None else base_ledger).select(*ledger.LEDGER_COLUMNS)

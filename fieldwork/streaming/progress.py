@@ -39,7 +39,12 @@ def progress_report(catalogue: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def stream_fieldwork_progress(
-    spark: SparkSession, rows_source: str, catalogue: DataFrame, counts_root: str, checkpoint: str
+    spark: SparkSession,
+    rows_source: str,
+    catalogue: DataFrame,
+    counts_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the progress stream over every row available; return the current report."""
 
@@ -53,7 +58,7 @@ def stream_fieldwork_progress(
             new = kept.unionByName(merge_counts(prior.join(touched, "path", "left_semi").unionByName(new)))
         state.write_after(new, counts_root, batch_id)
 
-    state.run_available(state.file_stream(spark, rows_source), handle, checkpoint)
+    state.run_available(state.file_stream(spark, rows_source, max_files_per_trigger), handle, checkpoint)
     current = state.read_current(spark, counts_root)
     if current is None:
         current = spark.createDataFrame([], COUNT_SCHEMA)

@@ -90,13 +90,15 @@ def upsert_batch(spark: SparkSession, events: DataFrame, state_root: str, batch_
     return state.read_before(spark, state_root, batch_id + 1)
 
 
-def stream_run_log_state(spark: SparkSession, source: str, state_root: str, checkpoint: str) -> DataFrame:
+def stream_run_log_state(
+    spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Run the run-log stream over everything available; return the current run states."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch.sparkSession, batch, state_root, batch_id)
 
-    state.run_available(state.file_stream(spark, source), handle, checkpoint)
+    state.run_available(state.file_stream(spark, source, max_files_per_trigger), handle, checkpoint)
     current = state.read_current(spark, state_root)
     if current is None:
         current = spark.createDataFrame([], STATE_SCHEMA)
@@ -104,7 +106,12 @@ def stream_run_log_state(spark: SparkSession, source: str, state_root: str, chec
 
 
 def stream_task_daily_outcomes(
-    spark: SparkSession, source: str, state_root: str, outcome_root: str, checkpoint: str
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    outcome_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep run states and the per-task, per-day outcomes current as events arrive.
 
@@ -117,7 +124,7 @@ def stream_task_daily_outcomes(
         current = upsert_batch(batch.sparkSession, batch, state_root, batch_id)
         state.write_after(runs.daily_outcomes(as_run_state(current)), outcome_root, batch_id)
 
-    state.run_available(state.file_stream(spark, source), handle, checkpoint)
+    state.run_available(state.file_stream(spark, source, max_files_per_trigger), handle, checkpoint)
     current = state.read_current(spark, outcome_root)
     if current is None:
         return runs.daily_outcomes(as_run_state(spark.createDataFrame([], STATE_SCHEMA)))
