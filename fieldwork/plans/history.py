@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork import settings
-from fieldwork.operators import cleaning, files, history
+from fieldwork.operators import cleaning, files, history, models
 from fieldwork.plans.common import tables
 from fieldwork.session import run_folder
 from fieldwork.sources import sinks
@@ -143,3 +143,16 @@ def approx_time_to_complete_quantiles(spark: SparkSession, sf_dir: str) -> DataF
         F.col("_q")[1].cast("int").alias("p90"),
         F.col("_q")[2].cast("int").alias("p99"),
     )
+
+
+def predict_final_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted final outcome of respondents still in progress, learned from finished ones."""
+    t = tables(spark, sf_dir)
+    return models.predict_final_status(files.daily_files(t.export_files), t.export_rows, t.sample_sheet)
+
+
+def forecast_daily_completes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Completes per sample source forecast for the next two weeks of fieldwork."""
+    t = tables(spark, sf_dir)
+    completes = models.daily_completes(files.daily_files(t.export_files), t.export_rows, t.wave_ledger, settings.CURRENT_WAVE)
+    return models.forecast_completes(completes)
