@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldwork import settings
 from fieldwork.operators import cleaning, files, history, models
-from fieldwork.plans.common import tables
-from fieldwork.session import run_folder
+from fieldwork.plans.common import replay_batches, tables
+from fieldwork.session import materialize, run_folder
 from fieldwork.sources import sinks
 
 PROGRESS_COLUMNS = (
@@ -91,18 +91,14 @@ def daily_new_respondents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replay_snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current wave's ledger rebuilt by applying every day's snapshot in order."""
     t = tables(spark, sf_dir)
-    batches = history.replay_batches(
-        files.daily_files(t.export_files), t.export_rows, t.sample_sheet, t.invite_list, settings.CURRENT_WAVE
-    )
-    return history.replay(t.wave_ledger, batches, settings.CURRENT_WAVE)
+    return history.replay(t.wave_ledger, replay_batches(t), settings.CURRENT_WAVE)
 
 
 def daily_report_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vendor totals as they would have read after each replayed day."""
     t = tables(spark, sf_dir)
-    daily = files.daily_files(t.export_files)
-    batches = history.replay_batches(daily, t.export_rows, t.sample_sheet, t.invite_list, settings.CURRENT_WAVE)
-    return history.cumulative_report(history.report_history(batches), history.name_dates(daily))
+    moves = materialize(history.report_history(replay_batches(t)))
+    return history.cumulative_report(moves, history.name_dates(files.daily_files(t.export_files)))
 
 
 def approx_daily_respondents(spark: SparkSession, sf_dir: str) -> DataFrame:

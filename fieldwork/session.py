@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,3 +79,14 @@ def ship_package(spark: SparkSession) -> None:
     write_bytes(target, data)
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Jobs call this on an intermediate that several later steps read (the
+    status batch, the replayed batches), so the export history is scanned
+    once, and a lost executor re-reads the checkpoint instead of rescanning.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
