@@ -18,5 +18,19 @@ def sql_for(name: str) -> str:
     return (resources.files("fieldwork.plans") / "sql" / f"{name}.sql").read_text()
 
 
-def all_sql() -> dict[str, str]:
-    return {n: sql_for(n) for n in names()}
+# Jobs whose result equals another job's, so they share its SQL: each stream,
+# read to the end, returns what its batch job returns.
+SAME_RESULT = {
+    "stream_run_log_state": "run_log_state",
+    "stream_task_daily_outcomes": "task_daily_outcomes",
+    "stream_fieldwork_progress": "fieldwork_progress_history",
+}
+
+
+def for_jobs(jobs) -> dict[str, str]:
+    """SQL per job name, for those of ``jobs`` whose result the SQL states exactly."""
+    out = {n: sql_for(n) for n in names() if n in jobs}
+    for job, same in SAME_RESULT.items():
+        if job in jobs:
+            out[job] = sql_for(same)
+    return out
