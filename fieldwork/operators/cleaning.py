@@ -98,9 +98,20 @@ def keep_invited(export: DataFrame, invited: DataFrame, id_col: str = "id_temp")
     return export.join(ids, F.col(id_col) == F.col("_invited_id"), "left_semi")
 
 
-def enrich_with_sample(
-    export: DataFrame, sample: DataFrame, salt_buckets: int = settings.NULL_KEY_SALT
-) -> DataFrame:
+def null_key_salts(df: DataFrame) -> int:
+    """Salts for a NULL join key: at least the session's shuffle partitions.
+
+    The hot side then spreads over as many tasks as the shuffle has; the
+    copied side is the sheet's few NULL-ID rows.
+    """
+    try:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        partitions = 0
+    return max(settings.NULL_KEY_SALT, partitions)
+
+
+def enrich_with_sample(export: DataFrame, sample: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Join export rows to the same feed's sample-sheet rows on ``ID``.
 
     Matching is exact and NULL matches NULL; unmatched rows vanish and each
@@ -110,6 +121,8 @@ def enrich_with_sample(
     are copied once per salt. Rows with an ID keep salt 0. It stays one
     equi-join, so the export side is scanned once.
     """
+    if salt_buckets is None:
+        salt_buckets = null_key_salts(export)
     no_id = F.col("ID").isNull()
     salt = F.when(no_id, F.pmod(F.xxhash64("path", "row_no"), F.lit(salt_buckets))).otherwise(F.lit(0).cast("long"))
     left = export.withColumns(

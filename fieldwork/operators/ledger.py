@@ -80,7 +80,7 @@ def stored_rows(ledger: DataFrame, wave: str) -> DataFrame:
 def new_respondents(batch: DataFrame, ledger: DataFrame, wave: str) -> DataFrame:
     """Batch rows whose respondent has no stored row in the wave."""
     known = stored_rows(ledger, wave).select("respondent_id")
-    return batch.join(known, "respondent_id", "left_anti")
+    return batch.join(known, "respondent_id", "left_anti").select(*batch.columns)
 
 
 def changed_respondents(batch: DataFrame, ledger: DataFrame, wave: str) -> DataFrame:
@@ -100,7 +100,8 @@ def changed_respondents(batch: DataFrame, ledger: DataFrame, wave: str) -> DataF
         & (F.col("part_code") == 1)
         & (F.col("stored_part_code") == 1)
     )
-    return batch.join(stored, "respondent_id").where(~F.coalesce(unchanged, F.lit(False)))
+    kept = batch.join(stored, "respondent_id").where(~F.coalesce(unchanged, F.lit(False)))
+    return kept.select(*batch.columns, "stored_status", "stored_part_code")
 
 
 def _flag_skips(rows: DataFrame, mode: str, bucket_rows: int) -> DataFrame:

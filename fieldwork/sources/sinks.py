@@ -111,14 +111,25 @@ def publish_by_name_date(df: DataFrame, root: str) -> None:
 
 
 def archive_snapshot(df: DataFrame, root: str, archived_at: dt.datetime) -> None:
-    """Append processed input rows to the history, stamped with the archive time."""
-    (
-        df.withColumn("archived_at", F.lit(archived_at).cast("timestamp_ntz"))
-        .withColumn("archive_day", F.lit(archived_at.date()).cast("date"))
-        .write.mode("append")
-        .partitionBy("archive_day")
-        .parquet(root)
-    )
+    """Keep processed input rows in the history, stamped with the archive time.
+
+    Each run's rows go to the partition of its archive time; dynamic partition
+    overwrite makes a retried run replace its own partition instead of adding
+    a second copy, and earlier runs stay.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (
+            df.withColumn("archived_at", F.lit(archived_at).cast("timestamp_ntz"))
+            .withColumn("archive_run", F.lit(archived_at.strftime("%Y%m%dT%H%M%S")))
+            .write.mode("overwrite")
+            .partitionBy("archive_run")
+            .parquet(root)
+        )
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def write_quarantine(df: DataFrame, root: str) -> None:
