@@ -33,10 +33,17 @@ def progress(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
 
 
 def respondent_rows(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
-    """One row per daily file and respondent: the respondent's last row in that file."""
+    """One row per daily file and respondent: the respondent's last row in that file.
+
+    Also carries ``last_id_temp``, the file's last non-NULL ``id_temp`` of the
+    respondent (by row), so later steps need no second pass over the rows.
+    """
     rows = files.rows_of_files(daily, export_rows, extra=("folder", "name_date"))
-    last = F.max_by(F.struct("status", "EndPartCode", "id_temp", "row_no"), F.col("row_no"))
-    return rows.groupBy("folder", "feed", "name_date", "path", "record").agg(last.alias("_r")).select(
+    last = F.max_by(F.struct("status", "EndPartCode", "row_no"), F.col("row_no"))
+    last_id = F.max_by("id_temp", F.when(F.col("id_temp").isNotNull(), F.col("row_no")))
+    return rows.groupBy("folder", "feed", "name_date", "path", "record").agg(
+        last.alias("_r"), last_id.alias("last_id_temp")
+    ).select(
         "folder",
         "feed",
         "name_date",
@@ -45,12 +52,17 @@ def respondent_rows(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
         F.col("_r.status").alias("status"),
         F.col("_r.EndPartCode").alias("EndPartCode"),
         F.col("_r.row_no").alias("row_no"),
+        "last_id_temp",
     )
 
 
-def timeline(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
-    """Per respondent (folder, feed, record): first and last seen, part one, final outcome."""
-    per_file = respondent_rows(daily, export_rows)
+def timeline_of(per_file: DataFrame) -> DataFrame:
+    """Per respondent (folder, feed, record) from its per-file rows.
+
+    First and last seen, first part-one and final-outcome dates, first
+    completion, status and part code in the last file, and the last non-NULL
+    ``id_temp`` by name date then row.
+    """
     final = F.col("status").isin(settings.STATUS_DISQUALIFIED, settings.STATUS_OVER_QUOTA, settings.STATUS_COMPLETED)
     folded = per_file.groupBy(*RESPONDENT).agg(
         F.min("name_date").alias("first_seen"),
@@ -59,12 +71,9 @@ def timeline(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
         F.min(F.when(final, F.col("name_date"))).alias("final_on"),
         F.min(F.when(F.col("status") == settings.STATUS_COMPLETED, F.col("name_date"))).alias("completed_on"),
         F.max_by(F.struct("status", "EndPartCode"), F.col("name_date")).alias("_last"),
+        F.max_by("last_id_temp", F.when(F.col("last_id_temp").isNotNull(), F.col("name_date"))).alias("id_temp"),
     )
-    all_rows = files.rows_of_files(daily, export_rows, extra=("folder", "name_date"))
-    ids = all_rows.groupBy(*RESPONDENT).agg(
-        F.max_by("id_temp", F.when(F.col("id_temp").isNotNull(), F.struct("name_date", "row_no"))).alias("id_temp")
-    )
-    return folded.join(ids, list(RESPONDENT), "left").select(
+    return folded.select(
         *RESPONDENT,
         "first_seen",
         "last_seen",
@@ -77,6 +86,11 @@ def timeline(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
     )
 
 
+def timeline(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """Per respondent (folder, feed, record): first and last seen, part one, final outcome."""
+    return timeline_of(respondent_rows(daily, export_rows))
+
+
 def transitions(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
     """Status changes of respondents between consecutive daily files of a folder and feed.
 

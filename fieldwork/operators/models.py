@@ -40,7 +40,7 @@ def snapshot_features(daily: DataFrame, export_rows: DataFrame, sample: DataFram
     reached in any later snapshot, NULL while still in progress.
     """
     rows = history.respondent_rows(daily, export_rows)
-    ids = history.timeline(daily, export_rows).select(*history.RESPONDENT, "first_seen", "id_temp")
+    ids = history.timeline_of(rows).select(*history.RESPONDENT, "first_seen", "id_temp")
     sources = (
         sample.where(F.col("ID").isNotNull())
         .groupBy(F.col("feed").alias("_sheet_feed"), F.col("ID").alias("_sheet_id"))

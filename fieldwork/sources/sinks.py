@@ -40,6 +40,16 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version:012d}"
 
 
+def rebalanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    The rebalance hint hashes rows by those columns, so each output folder
+    gets few files, and adaptive execution splits a folder's share that is
+    too large for one task and merges small ones.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_version(df: DataFrame, root: str, version: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as version ``version`` of the table at ``root``.
 
@@ -47,7 +57,7 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: tuple[st
     only see it once Spark has committed the whole job.
     """
     path = version_path(root, version)
-    writer = df.write.mode("overwrite")
+    writer = rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -87,7 +97,7 @@ def publish_snapshot(df: DataFrame, root: str, snapshot_date: dt.date) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            df.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
+            rebalanced(df.withColumn("snapshot_date", F.lit(snapshot_date).cast("date")), ("feed", "snapshot_date"))
             .write.mode("overwrite")
             .partitionBy("feed", "snapshot_date")
             .parquet(root)
@@ -105,7 +115,7 @@ def publish_by_name_date(df: DataFrame, root: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy("feed", "name_date").parquet(root)
+        rebalanced(df, ("feed", "name_date")).write.mode("overwrite").partitionBy("feed", "name_date").parquet(root)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
