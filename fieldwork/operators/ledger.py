@@ -83,8 +83,8 @@ def new_respondents(batch: DataFrame, ledger: DataFrame, wave: str) -> DataFrame
     return batch.join(known, "respondent_id", "left_anti").select(*batch.columns)
 
 
-def changed_respondents(batch: DataFrame, ledger: DataFrame, wave: str) -> DataFrame:
-    """Batch rows of known respondents that fail the update job's skip test.
+def changed_respondents(batch: DataFrame, ledger: DataFrame, wave: str, mode: str = "refresh") -> DataFrame:
+    """Batch rows of known respondents that fail the skip test of ``mode``.
 
     Each batch row is compared with the stored row, not with earlier batch
     rows. Returns the batch columns plus the stored status and part code.
@@ -94,12 +94,19 @@ def changed_respondents(batch: DataFrame, ledger: DataFrame, wave: str) -> DataF
         F.col("status").alias("stored_status"),
         F.col("part_code").alias("stored_part_code"),
     )
-    unchanged = (
-        F.col("status").isNotNull()
-        & (F.col("status") == F.col("stored_status"))
-        & (F.col("part_code") == 1)
-        & (F.col("stored_part_code") == 1)
-    )
+    if mode == "refresh":
+        unchanged = (
+            F.col("status").isNotNull()
+            & (F.col("status") == F.col("stored_status"))
+            & (F.col("part_code") == 1)
+            & (F.col("stored_part_code") == 1)
+        )
+    elif mode == "on_change":
+        unchanged = F.col("status").eqNullSafe(F.col("stored_status")) & normalize_part_code("part_code").eqNullSafe(
+            normalize_part_code("stored_part_code")
+        )
+    else:
+        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     kept = batch.join(stored, "respondent_id").where(~F.coalesce(unchanged, F.lit(False)))
     return kept.select(*batch.columns, "stored_status", "stored_part_code")
 
