@@ -175,3 +175,18 @@ def test_broken_archive_is_an_error(spark):
     landing = spark.createDataFrame([("l/x.zip", b"not a zip")], "path string, content binary")
     with pytest.raises(Exception, match="cannot open archive"):
         workbooks.unzip_exports(landing).collect()
+
+
+def test_shared_string_workbook_and_sparse_cells(spark):
+    # A hand-built workbook whose text cells point into a shared-string table.
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    shared = f'<sst {ns}><si><t>record</t></si><si><t>uuid</t></si><si><t>date</t></si><si><t>id_temp</t></si>' \
+             f'<si><t>ID</t></si><si><t>status</t></si><si><t>EndPartCode</t></si><si><t>markers</t></si>' \
+             f'<si><r><t>ab</t></r><r><t>c</t></r></si><si><t> NA</t></si></sst>'
+    header = "".join(f'<c r="{col}1" t="s"><v>{i}</v></c>' for i, col in enumerate("ABCDEFGH"))
+    row2 = '<c r="A2"><v>7</v></c><c r="B2" t="s"><v>8</v></c><c r="D2" t="s"><v>9</v></c><c r="F2" t="str"><v>3</v></c>'
+    sheet = f'<worksheet {ns}><sheetData><row r="1">{header}</row><row r="2">{row2}</row><row r="3"></row></sheetData></worksheet>'
+    book = zipped({"xl/sharedStrings.xml": shared.encode(), "xl/worksheets/sheet1.xml": sheet.encode()})
+    landing = spark.createDataFrame([("l/s.zip", zipped({"s.xlsx": book}))], "path string, content binary")
+    rows = workbooks.read_workbooks(workbooks.unzip_exports(landing)).collect()
+    assert [(r["row_no"], r["record"], r["uuid"], r["date"], r["id_temp"], r["status"]) for r in rows] == [(1, 7, "abc", None, " NA", 3)]
