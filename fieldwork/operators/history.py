@@ -237,16 +237,17 @@ def report_history(batches: DataFrame, bucket_rows: int = settings.ORDER_BUCKET_
 def cumulative_report(per_label_day: DataFrame, days: DataFrame) -> DataFrame:
     """Running report per label and day, plus a ``Total`` row per day.
 
-    ``days`` lists the replayed dates. A label appears from its first day on.
+    ``days`` lists the replayed dates. A label appears from its first day on:
+    its calendar days from then to the last replayed day, kept where they are
+    replayed dates (an equi-join, so no date list passes through the driver).
     """
     names = ["completed", "disqualified", "over_quota", "in_progress", "part_one_only"]
-    calendar = days.agg(F.array_sort(F.collect_list("name_date")).alias("d")).scalar()
+    last_day = days.agg(F.max("name_date")).scalar()
     labels = per_label_day.groupBy("label").agg(F.min("name_date").alias("_from"))
-    grid = (
-        labels.select("label", "_from", F.explode(calendar).alias("name_date"))
-        .where(F.col("name_date") >= F.col("_from"))
-        .drop("_from")
+    span = labels.select(
+        "label", F.explode(F.sequence("_from", F.lit(last_day).cast("date"))).alias("name_date")
     )
+    grid = span.join(days.select("name_date").distinct(), "name_date")
     moves = grid.join(
         per_label_day.withColumnRenamed("label", "_l").withColumnRenamed("name_date", "_d"),
         F.col("label").eqNullSafe(F.col("_l")) & (F.col("name_date") == F.col("_d")),
