@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fieldwork import settings
 
 # month/day/year hour:minute, one or two digits per field, four for the year.
-_COMPLETION_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+# \z anchors at the very end: Java's $ would also accept a trailing newline.
+_COMPLETION_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import zipfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldwork import functions as fx
@@ -31,6 +34,8 @@ def test_parse_completion_time(spark):
         "1/1/24 10:00": None,
         " 03/01/2024 06:05": None,
         "03/01/2024 06:05 ": None,
+        "03/01/2024 06:05\n": None,
+        "03/01/2024\t06:05": None,
         "": None,
         "bad": None,
         None: None,
@@ -190,3 +195,41 @@ def test_shared_string_workbook_and_sparse_cells(spark):
     landing = spark.createDataFrame([("l/s.zip", zipped({"s.xlsx": book}))], "path string, content binary")
     rows = workbooks.read_workbooks(workbooks.unzip_exports(landing)).collect()
     assert [(r["row_no"], r["record"], r["uuid"], r["date"], r["id_temp"], r["status"]) for r in rows] == [(1, 7, "abc", None, " NA", 3)]
+
+
+def completion_time_model(text):
+    """The completion-time rule written plainly in Python, one value at a time."""
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})", re.sub(" {2,}", " ", text))
+    if not m:
+        return None
+    month, day, year, hour, minute = (int(g) for g in m.groups())
+    try:
+        return dt.datetime(year, month, day, hour, minute)
+    except ValueError:
+        return None
+
+
+_two = st.integers(0, 99).flatmap(lambda n: st.sampled_from([str(n), f"{n:02d}"]))
+_pad = st.sampled_from(["", " ", "  ", "\t", "\n"])
+_shaped = st.builds(
+    lambda a, m, d, y, b, h, mi, c, tail: f"{a}{m}/{d}/{y}{b}{h}:{mi}{c}{tail}",
+    _pad,
+    _two,
+    _two,
+    st.integers(0, 12000).map(str),
+    st.sampled_from([" ", "  ", "   ", "\t", "", "T"]),
+    _two,
+    _two,
+    _pad,
+    st.sampled_from(["", "", ":00", "x"]),
+)
+_noise = st.text(alphabet="0123456789/: \t\nAPM-", max_size=20)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(_shaped, _noise, st.none()), min_size=1, max_size=300))
+def test_completion_time_matches_plain_model(spark, texts):
+    got = one_col(spark, texts, fx.parse_completion_ts(F.col("x")))
+    assert got == [completion_time_model(t) for t in texts]
