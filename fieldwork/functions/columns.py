@@ -104,13 +104,13 @@ def export_feed(path: Column | str) -> Column:
     ``.xlsx``, exact case.
     """
     name = file_name(path)
-    return F.nullif(F.regexp_extract(name, r"(?s)^(offline|online)_status_.*\.xlsx$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(name, r"(?s)^(offline|online)_status_.*\.xlsx\z", 1), F.lit(""))
 
 
 def export_name_date(path: Column | str) -> Column:
     """The yyyyMMdd date right after an export name's feed prefix, or NULL."""
     name = file_name(path)
-    digits = F.regexp_extract(name, r"(?s)^(?:offline|online)_status_(\d{8}).*\.xlsx$", 1)
+    digits = F.regexp_extract(name, r"(?s)^(?:offline|online)_status_(\d{8}).*\.xlsx\z", 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 

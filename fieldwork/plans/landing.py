@@ -43,7 +43,7 @@ def newest_archives(landing: DataFrame) -> DataFrame:
     Ties go to the greatest path; names must match exactly, case included.
     """
     name = file_name("path")
-    feed = F.regexp_extract(name, r"^(offline|online)_export_\d{8}\.zip$", 1)
+    feed = F.regexp_extract(name, r"^(offline|online)_export_\d{8}\.zip\z", 1)
     candidates = landing.select(
         "path", "modification_time", folder_of("path").alias("folder"), feed.alias("feed")
     ).where(F.col("feed") != "")

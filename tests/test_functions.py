@@ -62,11 +62,11 @@ def test_backfill_and_part_code(spark):
 
 def test_export_name_parsing(spark):
     paths = ["f/u1/online_status_20240301.xlsx", "f/u1/offline_status_20240229 (1).xlsx", "f/u1/Online_status_20240301.xlsx",
-             "f/u1/online_status_x.xlsx", "f/u1/online_status_20240301.xlsx.lock"]
+             "f/u1/online_status_x.xlsx", "f/u1/online_status_20240301.xlsx.lock", "f/u1/online_status_20240301.xlsx\n"]
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     got = [tuple(r) for r in df.select(fx.folder_of("p"), fx.export_feed("p"), fx.export_name_date("p")).collect()]
     assert got == [("f/u1", "online", dt.date(2024, 3, 1)), ("f/u1", "offline", dt.date(2024, 2, 29)),
-                   ("f/u1", None, None), ("f/u1", "online", None), ("f/u1", None, None)]
+                   ("f/u1", None, None), ("f/u1", "online", None), ("f/u1", None, None), ("f/u1", None, None)]
 
 
 def test_sample_join_edges(spark):
