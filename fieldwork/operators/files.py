@@ -7,13 +7,11 @@ the row scan only touches the chosen files.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork import settings
 from fieldwork.functions import export_feed, export_name_date, folder_of
-from fieldwork.session import ship_package
 
 
 def export_catalogue(files: DataFrame) -> DataFrame:
@@ -94,37 +92,59 @@ def late_files(files: DataFrame) -> DataFrame:
     """Files overtaken by a later-named file of the same folder and feed.
 
     For each file, counts the files of its folder and feed with a later name
-    date and an earlier modification time. Each folder and feed is one group
-    of catalogue rows (one per day and download); the count runs in pandas
-    with a sorted sweep, never as a list of file pairs.
+    date and an earlier modification time, without listing file pairs and
+    without putting a folder's files into one task.
+
+    Two modification times ``a < b`` first differ at one bit ``k``, where
+    ``a`` has 0 and ``b`` has 1, and agree on every higher bit (the block
+    ``t >> (k + 1)``). So every file is a point at the levels where its time
+    has a 0 bit and a query where it has a 1 bit, and the earlier files of a
+    query are exactly the points of its own block over all levels. Within one
+    level and block, points are first counted per name date; a running sum in
+    descending date order then gives each query date the number of points
+    with a later date. A window therefore holds one row per name date of a
+    block, a number bounded by the calendar, however many files a folder has.
     """
-    ship_package(files.sparkSession)
     cat = export_catalogue(files).where(F.col("name_date").isNotNull())
-
-    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-        import bisect
-
-        pdf = pdf.sort_values("name_date", ascending=False, kind="mergesort").reset_index(drop=True)
-        seen: list = []
-        counts = [0] * len(pdf)
-        i = 0
-        n = len(pdf)
-        while i < n:
-            j = i
-            while j < n and pdf.at[j, "name_date"] == pdf.at[i, "name_date"]:
-                j += 1
-            for k in range(i, j):
-                counts[k] = bisect.bisect_left(seen, pdf.at[k, "mtime_us"])
-            for k in range(i, j):
-                bisect.insort(seen, pdf.at[k, "mtime_us"])
-            i = j
-        pdf["overtaken"] = counts
-        return pdf[pdf["overtaken"] > 0][["path", "overtaken"]]
-
+    timed = cat.where(F.col("modification_time").isNotNull())
+    keys = ["folder", "feed", "_level", "_block", "name_date"]
+    span = timed.agg(
+        F.min(F.unix_micros("modification_time")).alias("lo"), F.max(F.unix_micros("modification_time")).alias("hi")
+    ).first()
+    if span is None or span["lo"] is None:
+        return cat.where(F.lit(False)).select(
+            "path", "folder", "feed", "name_date", "modification_time", F.lit(0).cast("long").alias("overtaken")
+        )
+    levels = max(1, int(span["hi"] - span["lo"]).bit_length())
+    t = F.unix_micros("modification_time") - F.lit(span["lo"])
+    by_level = timed.select(
+        "path", "folder", "feed", "name_date", t.alias("_t"), F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_level")
+    ).select(
+        "path",
+        "folder",
+        "feed",
+        "name_date",
+        "_level",
+        (F.expr("shiftright(_t, _level)") % 2 == 1).alias("_is_query"),
+        F.expr("shiftright(_t, _level + 1)").alias("_block"),
+    )
+    points = by_level.where(~F.col("_is_query")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_points"))
+    asks = by_level.where(F.col("_is_query")).select(*keys).distinct().withColumn("_points", F.lit(0).cast("long"))
+    later_first = Window.partitionBy("folder", "feed", "_level", "_block").orderBy(
+        F.col("name_date").desc(), F.col("_ask").desc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = (
+        points.withColumn("_ask", F.lit(False))
+        .unionByName(asks.withColumn("_ask", F.lit(True)))
+        .withColumn("_earlier", F.sum("_points").over(later_first))
+        .where(F.col("_ask") & (F.col("_earlier") > 0))
+        .select(*keys, "_earlier")
+    )
     counted = (
-        cat.select("path", "folder", "feed", "name_date", F.unix_micros("modification_time").alias("mtime_us"))
-        .groupBy("folder", "feed")
-        .applyInPandas(sweep, "path string, overtaken long")
+        by_level.where(F.col("_is_query"))
+        .join(answered, keys)
+        .groupBy("path")
+        .agg(F.sum("_earlier").cast("long").alias("overtaken"))
     )
     return cat.join(counted, "path").select(
         "path", "folder", "feed", "name_date", "modification_time", "overtaken"

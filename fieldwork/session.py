@@ -51,7 +51,7 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
-    Jobs that run Python on executors (archives, workbooks, grouped sweeps)
+    Jobs that run Python on executors (archives and workbooks)
     call this; the package travels as a zip through ``addPyFile``.
     """
     import hashlib

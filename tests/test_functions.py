@@ -233,3 +233,44 @@ _noise = st.text(alphabet="0123456789/: \t\nAPM-", max_size=20)
 def test_completion_time_matches_plain_model(spark, texts):
     got = one_col(spark, texts, fx.parse_completion_ts(F.col("x")))
     assert got == [completion_time_model(t) for t in texts]
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_late_files_match_pair_count(spark, seed):
+    # A made-up catalogue: one hot folder, few distinct times and dates so ties
+    # are common, times before 1970, a NULL time and names without a date.
+    import random
+
+    rnd = random.Random(seed)
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(400):
+        folder = "hot" if rnd.random() < 0.7 else f"f{rnd.randrange(4)}"
+        feed = rnd.choice(["online", "offline"])
+        day = rnd.randrange(12)
+        name = f"{feed}_status_{(base + dt.timedelta(days=day)):%Y%m%d} ({i}).xlsx" if i % 50 else f"{feed}_status_x{i}.xlsx"
+        when = None if i == 7 else base + dt.timedelta(minutes=rnd.randrange(40) * 37, days=rnd.choice([0, 0, 0, -20000]))
+        rows.append((f"r/{folder}/{name}", when, 10))
+    df = spark.createDataFrame(rows, "path string, modification_time timestamp, length long")
+    got = {r["path"]: r["overtaken"] for r in files.late_files(df).collect()}
+
+    parsed = [(p, p.rsplit("/", 1)[0], fx_name(p), m) for p, m, _ in rows]
+    expected = {}
+    for p, folder, (feed, day), m in parsed:
+        if day is None or m is None:
+            continue
+        n = sum(
+            1
+            for q, f2, (feed2, day2), m2 in parsed
+            if f2 == folder and feed2 == feed and day2 is not None and m2 is not None and day2 > day and m2 < m
+        )
+        if n:
+            expected[p] = n
+    assert expected and got == expected
+
+
+def fx_name(path):
+    m = re.fullmatch(r"(offline|online)_status_([0-9]{8})?.*\.xlsx", path.rsplit("/", 1)[1])
+    if not m:
+        return None, None
+    return m.group(1), (dt.datetime.strptime(m.group(2), "%Y%m%d").date() if m.group(2) else None)

@@ -27,6 +27,7 @@ def plan_of(df) -> str:
         daily.ledger_change_summary,
         audits.status_summary_report,
         audits.missing_id_audit,
+        audits.late_export_files,
         history.fieldwork_progress_history,
         history.respondent_timeline,
         history.daily_report_history,
