@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork import settings
@@ -47,28 +47,35 @@ def completion_time_parse_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def duplicate_export_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows repeated within one export file; the repeats beyond the first go to quarantine.
+def split_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups of copies within one export file, and the rows beyond each group's first.
 
     Copies are rows of one file equal in every export column (NULL equal to
-    NULL). One window over file and content numbers the copies; a group is
-    at most one file's rows.
+    NULL). Groups are counted with a map-side combined aggregate, which also
+    picks each group's first row (smallest ``row_no``, then its place in the
+    stored Parquet table, so exact copies are told apart). Every row that is
+    not its group's first is returned through an anti-join on that unique
+    place, so a group holding a large share of all rows never lands in one
+    task. ``rows`` must be read straight from Parquet files.
     """
-    rows = tables(spark, sf_dir).export_rows
-    group = Window.partitionBy("path", *EXPORT_CONTENT)
-    ranked = rows.withColumns(
-        {
-            "_copy": F.row_number().over(group.orderBy("row_no")),
-            "copies": F.count(F.lit(1)).over(group),
-        }
-    )
-    sinks.write_quarantine(
-        ranked.where(F.col("_copy") > 1).drop("_copy", "copies"),
-        run_folder(spark, "duplicate_export_rows") + "/quarantine",
+    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
+    groups = placed.groupBy("path", *EXPORT_CONTENT).agg(
+        F.min(F.struct("row_no", "_file", "_index")).alias("_first"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    return ranked.where((F.col("_copy") == 1) & (F.col("copies") >= 2)).select(
-        "path", F.col("row_no").alias("first_row_no"), "record", "copies"
+    firsts = groups.select(F.col("_first._file").alias("_file"), F.col("_first._index").alias("_index"))
+    repeats = placed.join(firsts, ["_file", "_index"], "left_anti").drop("_file", "_index")
+    report = groups.where(F.col("copies") >= 2).select(
+        "path", F.col("_first.row_no").alias("first_row_no"), "record", "copies"
     )
+    return report, repeats
+
+
+def duplicate_export_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows repeated within one export file; the repeats beyond the first go to quarantine."""
+    report, repeats = split_copies(tables(spark, sf_dir).export_rows)
+    sinks.write_quarantine(repeats, run_folder(spark, "duplicate_export_rows") + "/quarantine")
+    return report
 
 
 def late_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -59,3 +59,31 @@ def test_stage_landing_exports_one_file_per_folder_and_feed(spark, sf001):
         ("online", "online_status_20240302.xlsx"),
     ]
     assert all(r["length"] == len(r["content"]) for r in staged)
+
+
+def test_quarantine_keeps_one_row_per_group_of_copies(spark):
+    # Made-up export rows: a large group of exact copies (same row_no), near
+    # copies differing only in row_no, a NULL-valued pair, and a singleton,
+    # spread over several Parquet files.
+    from collections import Counter
+
+    from fieldwork.plans import audits
+    from fieldwork.sources.tables import SCHEMAS
+
+    base = ("f/online_status_20240301.xlsx", "online")
+    rows = [(*base, 5, 1, "u1", "3/1/2024 6:00", "a", "A", 1, 1, "m")] * 300
+    rows += [(*base, n, 2, "u2", None, None, None, 2, None, None) for n in (9, 4, 7)]
+    rows += [(*base, 11, None, None, None, None, None, None, None, None)] * 2
+    rows += [(*base, 3, 3, "u3", None, "b", "B", 3, 2, "q")]
+    rows += [("f/online_status_20240302.xlsx", "online", 5, 1, "u1", "3/1/2024 6:00", "a", "A", 1, 1, "m")]
+    root = tempfile.mkdtemp(prefix="copies-") + "/export_rows"
+    spark.createDataFrame(rows, SCHEMAS["export_rows"]).repartition(4).write.parquet(root)
+    report, repeats = audits.split_copies(spark.read.schema(SCHEMAS["export_rows"]).parquet(root))
+
+    got = sorted((r["path"][-13:-5], r["first_row_no"], r["record"], r["copies"]) for r in report.collect())
+    assert got == [("20240301", 4, 2, 3), ("20240301", 5, 1, 300), ("20240301", 11, None, 2)]
+    expected = Counter(rows)
+    for r in [rows[0], rows[301], rows[303]]:
+        expected[r] -= 1
+    expected -= Counter({rows[-1]: 1, rows[-2]: 1})
+    assert Counter(tuple(r) for r in repeats.select(*spark.read.parquet(root).columns).collect()) == +expected
