@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,21 +56,26 @@ def split_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     Copies are rows of one file equal in every export column (NULL equal to
     NULL). Groups are counted with a map-side combined aggregate, which also
     picks each group's first row (smallest ``row_no``, then its place in the
-    stored Parquet table, so exact copies are told apart). Every row that is
-    not its group's first is returned through an anti-join on that unique
-    place, so a group holding a large share of all rows never lands in one
-    task. ``rows`` must be read straight from Parquet files.
+    stored Parquet table, so exact copies are told apart). Rows of groups with
+    copies are found with a semi-join on the (usually small) table of those
+    groups, then every row but each group's first is kept through an
+    anti-join on that unique place. A group holding a large share of all
+    rows is combined map-side and split by adaptive skew-join handling, never
+    gathered in one task. ``rows`` must be read straight from Parquet files.
     """
     placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
-    groups = placed.groupBy("path", *EXPORT_CONTENT).agg(
-        F.min(F.struct("row_no", "_file", "_index")).alias("_first"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    firsts = groups.select(F.col("_first._file").alias("_file"), F.col("_first._index").alias("_index"))
-    repeats = placed.join(firsts, ["_file", "_index"], "left_anti").drop("_file", "_index")
-    report = groups.where(F.col("copies") >= 2).select(
-        "path", F.col("_first.row_no").alias("first_row_no"), "record", "copies"
+    content = ["path", *EXPORT_CONTENT]
+    repeated = (
+        placed.groupBy(*content)
+        .agg(F.min(F.struct("row_no", "_file", "_index")).alias("_first"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
     )
+    keys = repeated.select(*[F.col(c).alias(f"_g_{c}") for c in content])
+    same = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in content]
+    in_groups = placed.join(keys, reduce(operator.and_, same), "left_semi")
+    firsts = repeated.select(F.col("_first._file").alias("_file"), F.col("_first._index").alias("_index"))
+    repeats = in_groups.join(firsts, ["_file", "_index"], "left_anti").drop("_file", "_index")
+    report = repeated.select("path", F.col("_first.row_no").alias("first_row_no"), "record", "copies")
     return report, repeats
 
 
