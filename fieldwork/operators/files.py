@@ -74,13 +74,26 @@ def daily_files(files: DataFrame) -> DataFrame:
     return _newest(dated, ["folder", "feed", "name_date"])
 
 
-def rows_of_files(chosen: DataFrame, export_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def rows_of_files(
+    chosen: DataFrame,
+    export_rows: DataFrame,
+    extra: tuple[str, ...] = (),
+    filter_limit: int = settings.PATH_FILTER_LIMIT,
+) -> DataFrame:
     """Export rows of the chosen files, with the feed of the file's name.
 
     ``chosen`` has one row per file, so the join fans out nothing; adaptive
-    execution broadcasts it when its measured size allows.
+    execution broadcasts it when its measured size allows. When at most
+    ``filter_limit`` files are chosen (the newest file per folder and feed,
+    say), their paths also go to the scan as a filter, so Parquet skips the
+    row groups of every other file instead of reading the whole history; the
+    check reads at most ``filter_limit + 1`` catalogue rows.
     """
     picked = chosen.select("path", F.col("feed").alias("_file_feed"), *extra)
+    if filter_limit > 0:
+        paths = [r["path"] for r in picked.select("path").limit(filter_limit + 1).collect()]
+        if len(paths) <= filter_limit:
+            export_rows = export_rows.where(F.col("path").isin(paths))
     return (
         export_rows.join(picked, "path")
         .drop("feed")
