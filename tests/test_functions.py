@@ -254,7 +254,7 @@ def test_late_files_match_pair_count(spark, seed):
     df = spark.createDataFrame(rows, "path string, modification_time timestamp, length long")
     got = {r["path"]: r["overtaken"] for r in files.late_files(df).collect()}
 
-    parsed = [(p, p.rsplit("/", 1)[0], fx_name(p), m) for p, m, _ in rows]
+    parsed = [(p, p.rsplit("/", 1)[0], feed_and_name_date(p), m) for p, m, _ in rows]
     expected = {}
     for p, folder, (feed, day), m in parsed:
         if day is None or m is None:
@@ -269,7 +269,7 @@ def test_late_files_match_pair_count(spark, seed):
     assert expected and got == expected
 
 
-def fx_name(path):
+def feed_and_name_date(path):
     m = re.fullmatch(r"(offline|online)_status_([0-9]{8})?.*\.xlsx", path.rsplit("/", 1)[1])
     if not m:
         return None, None
