@@ -274,3 +274,10 @@ def feed_and_name_date(path):
     if not m:
         return None, None
     return m.group(1), (dt.datetime.strptime(m.group(2), "%Y%m%d").date() if m.group(2) else None)
+
+
+def test_late_files_of_an_empty_catalogue(spark):
+    df = spark.createDataFrame([("r/f/notes.txt", dt.datetime(2024, 3, 1), 1)], "path string, modification_time timestamp, length long")
+    out = files.late_files(df)
+    assert out.columns == ["path", "folder", "feed", "name_date", "modification_time", "overtaken"]
+    assert out.collect() == []
