@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -29,6 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, so that driver and executors mean the same place."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = filesystem.makeQualified(target).toString()
+    return "file://" + uri.removeprefix("file:") if re.match("file:/(?!/)", uri) else uri
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
@@ -75,12 +84,22 @@ def ship_package(spark: SparkSession) -> None:
     digest = hashlib.sha1(data).hexdigest()[:16]
     from fieldwork.sources.workbooks import write_bytes
 
-    target = f"{shared_folder(spark)}/fieldwork/pyfiles/fieldwork-{digest}.zip"
+    target = f"{qualified(spark, shared_folder(spark))}/fieldwork/pyfiles/fieldwork-{digest}.zip"
     write_bytes(target, data)
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and read it back.
+
+    Later steps read the files instead of recomputing ``df``, also after a
+    lost executor, and joins on them can split a hot key.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

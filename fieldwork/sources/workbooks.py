@@ -13,6 +13,7 @@ import io
 import math
 import posixpath
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork import settings
-from fieldwork.session import ship_package
+from fieldwork.session import qualified, ship_package
 
 UNZIPPED_SCHEMA = "path string, member string, content binary, member_count int"
 EXPORT_ROW_SCHEMA = (
@@ -337,7 +338,7 @@ def write_bytes(path: str, data: bytes) -> None:
     filesystem, target = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
     parent = posixpath.dirname(target)
     filesystem.create_dir(parent, recursive=True)
-    partial = f"{parent}/.{posixpath.basename(target)}.partial"
+    partial = f"{parent}/.{posixpath.basename(target)}.{uuid.uuid4().hex}.partial"
     with filesystem.open_output_stream(partial) as stream:
         stream.write(data)
     filesystem.move(partial, target)
@@ -348,7 +349,7 @@ def write_files(named: DataFrame, root: str) -> DataFrame:
 
     Runs on executors, one file per row, and is lazy until the result is used.
     """
-    base = root.rstrip("/")
+    base = qualified(named.sparkSession, root.rstrip("/"))
 
     def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -367,7 +368,7 @@ def write_workbooks(df: DataFrame, root: str, by: tuple[str, ...], name: Column,
     within a group) under ``root``; a group is one workbook, so at most one
     sheet's worth of rows. Returns the written names and sizes.
     """
-    base = root.rstrip("/")
+    base = qualified(df.sparkSession, root.rstrip("/"))
     cols = list(columns)
 
     def encode(pdf: pd.DataFrame) -> pd.DataFrame:
