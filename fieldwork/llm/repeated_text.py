@@ -7,29 +7,34 @@ found exactly, in three steps:
 1. Every window is named by its anchor, the smallest hash of the 16-byte
    strings in it. Neighbouring windows mostly share an anchor, so a document
    is cut into a few stretches per hundred bytes, and equal windows always
-   have equal anchors. Anchors of only one document are done with.
-2. The stretches of the other anchors are dealt out by anchor. Each task joins
-   its stretches to one text, sorts its suffixes and expands the intervals of
-   the Burrows-Wheeler transform breadth first, one more byte in front each
-   time, which gives the common prefixes of neighbouring suffixes in
-   increasing order. It stops at ``length``: what is still together then are
-   equal windows, and the smallest document among them decides.
+   have equal anchors. Hashes of the stretches meet by anchor. Of equal
+   stretches all but that of the smallest document are covered; one whose
+   anchor no other document has is done with.
+2. What remains are different stretches with one anchor, which may share some
+   of their windows. Each task joins its stretches to one text, sorts its
+   suffixes and expands the intervals of the Burrows-Wheeler transform
+   breadth first, one more byte in front each time, which gives the common
+   prefixes of neighbouring suffixes in increasing order. It stops at
+   ``length``: what is still together then are equal windows, and the smallest
+   document among them decides.
 3. The covered stretches return to their documents.
 
-What many documents share is settled before each shuffle: a task passes on one
-witness of an anchor that several of its documents have, and of equal
-stretches only that of its smallest document.
+Before the first shuffle each task settles the equal stretches of its own
+documents, so that of a passage in very many documents few rows meet.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from fieldwork.session import ship_package
 
@@ -40,47 +45,52 @@ ANCHOR = 16
 _SLICE = 1 << 21
 _INDEX = 1 << 20
 
-_SEEN = "anchor bigint, doc_id bigint, kind int"
-_SHARED = "anchor bigint, doc_id bigint"
+_SEEN = "anchor bigint, content bigint, doc_id bigint, covered boolean"
+_WANTED = "doc_id bigint, content bigint, covered boolean"
 _STRETCHES = "anchor bigint, content binary, doc_id bigint, start bigint, stop bigint"
 _SPANS = "doc_id bigint, start bigint, stop bigint"
-_ONE, _SEVERAL, _WITNESS = 0, 1, 2
 
 
 def _table(schema: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [x.split()[0] for x in schema.split(", ")])
 
 
-def _anchor_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """The smallest hash of an anchor string in the window that starts at each byte."""
+def _string_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the anchor string that starts at each byte."""
     word = data.astype(np.uint64)
     for width in (1, 2, 4):
         word = word[:-width] << np.uint64(8 * width) | word[width:]
     left = word * np.uint64(0x9E3779B97F4A7C15)
     left ^= left >> np.uint64(29)
-    least = left[:-8] * np.uint64(0xBF58476D1CE4E5B9) + word[8:]
-    least ^= least >> np.uint64(32)
-    least *= np.uint64(0x94D049BB133111EB)
-    least ^= least >> np.uint64(31)
-    width, want = 1, length - ANCHOR + 1
-    while width < want:
-        step = min(width, want - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
-    return least.view(np.int64)
+    hashes = left[:-8] * np.uint64(0xBF58476D1CE4E5B9) + word[8:]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0x94D049BB133111EB)
+    return hashes ^ hashes >> np.uint64(31)
+
+
+@functools.lru_cache(maxsize=2)
+def _powers(size: int, inverse: bool) -> np.ndarray:
+    """Powers of an odd number, or of its inverse, modulo 2^64."""
+    base = 0xD6E8FEB86659FD93
+    return np.cumprod(np.full(size, pow(base, -1, 1 << 64) if inverse else base, np.uint64))
 
 
 def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor in texts that lie end to end at ``bounds``.
 
-    Returns each run's anchor, first window, end (the first window after it)
-    and text number. Texts shorter than a window have none.
+    Returns each run's anchor, a hash of its bytes, first window, end (the
+    first window after it) and text number. Texts shorter than a window have none.
     """
     starts, ends = bounds[:-1], bounds[1:] - length + 1
     texts = np.flatnonzero(ends > starts)
     if not len(texts):
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
-    anchors = _anchor_hashes(data, length)
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    hashes = _string_hashes(data)
+    anchors, width, want = hashes, 1, length - ANCHOR + 1
+    while width < want:
+        step = min(width, want - width)
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+        width += step
     first = np.ones(len(anchors), bool)
     first[1:] = anchors[1:] != anchors[:-1]
     first[starts[texts]] = True
@@ -89,18 +99,22 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
     inside = (owner >= 0) & (at < ends[texts][owner])
     follow = np.concatenate((at[1:], [len(anchors)]))[inside]
     at, owner = at[inside], owner[inside]
-    return anchors[at], at, np.minimum(follow, ends[texts][owner]), texts[owner]
+    stop = np.minimum(follow, ends[texts][owner])
+    # Sums of the strings' hashes times powers, made independent of the place.
+    room = 1 << max(len(hashes) - 1, _SLICE).bit_length()
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers(room, False)[: len(hashes)])))
+    content = (sums[stop + length - ANCHOR] - sums[at]) * _powers(room, True)[at]
+    content ^= content >> np.uint64(32)
+    return anchors[at].view(np.int64), content.view(np.int64), at, stop, texts[owner]
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Document ids, bytes and bounds of some texts of the batch at a time, smallest id first."""
-    batch = batch.sort_by("doc_id")
-    ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-    texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
+    """Row numbers, bytes and bounds of some texts of the batch at a time."""
+    texts = pa.array([_text(t) for t in batch["packed"]], pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
-    while at < len(ids):
+    while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _SLICE, side="right")) - 1)
         yield np.arange(at, to), data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
@@ -113,35 +127,45 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.sort_by("doc_id")
+        batch = batch.select(["doc_id", "packed"]).sort_by("doc_id")
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        found = [(s[0], ids[rows[s[3]]]) for rows, data, bounds in _slices(batch) if len((s := stretches(data, bounds, length))[0])]
-        if not found:
+        found = []
+        for rows, data, bounds in _slices(batch):
+            anchor, content, _, _, text = stretches(data, bounds, length)
+            found.append((anchor, content, ids[rows[text]]))
+        anchor, content, doc = (np.concatenate(x) for x in zip(*found)) if found else np.zeros((3, 0), np.int64)
+        if not len(anchor):
             continue
-        anchor, doc = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(anchor, kind="stable")  # documents stay in order
-        anchor, doc = anchor[order], doc[order]
+        order = np.argsort(content, kind="stable")  # documents stay in order
+        anchor, content, doc = anchor[order], content[order], doc[order]
         fresh = np.ones(len(anchor), bool)
-        fresh[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
-        anchor, doc = anchor[fresh], doc[fresh]
-        starts = _runs(anchor)
-        sizes = np.diff(starts)
-        kind = np.where(np.repeat(sizes > 1, sizes), _SEVERAL, _ONE).astype(np.int32)
-        yield _table(_SEEN, anchor, doc, kind)
-        witness = starts[:-1][sizes > 1]
-        yield _table(_SEEN, anchor[witness], doc[witness], np.full(len(witness), _WITNESS, np.int32))
+        fresh[1:] = (content[1:] != content[:-1]) | (doc[1:] != doc[:-1])
+        anchor, content, doc = anchor[fresh], content[fresh], doc[fresh]
+        covered = np.zeros(len(anchor), bool)
+        covered[1:] = content[1:] == content[:-1]
+        order = np.argsort(doc, kind="stable")  # neighbours compress better
+        yield _table(_SEEN, anchor[order], content[order], doc[order], covered[order])
 
 
-def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, those whose anchor several documents have."""
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by anchor, content and document, the covered stretches and those to be compared."""
     held: list[np.ndarray] = []
 
-    def settle(anchor: np.ndarray, doc: np.ndarray, kind: np.ndarray) -> pa.RecordBatch:
+    def settle(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, covered: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if covered.any():
+            yield _table(_WANTED, doc[covered], content[covered], covered[covered])
+        anchor, content, doc = anchor[~covered], content[~covered], doc[~covered]
+        if not len(anchor):
+            return
+        starts = _runs(content)
+        again = doc != np.repeat(doc[starts[:-1]], np.diff(starts))
+        yield _table(_WANTED, doc[again], content[again], again[again])
+        first = starts[:-1]  # of each stretch, in its smallest document
+        anchor, content, doc = anchor[first], content[first], doc[first]
         starts = _runs(anchor)
-        known = kind != _ONE
         apart = np.maximum.reduceat(doc, starts[:-1]) != np.minimum.reduceat(doc, starts[:-1])
-        shared = np.repeat(apart | np.logical_or.reduceat(known, starts[:-1]), np.diff(starts)) & (kind != _WITNESS)
-        return _table(_SHARED, anchor[shared], doc[shared])
+        compared = np.repeat(apart, np.diff(starts))
+        yield _table(_WANTED, doc[compared], content[compared], ~compared[compared])
 
     for batch in batches:
         rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
@@ -149,42 +173,38 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = [np.concatenate(x) for x in zip(held, rows)]
         cut = int(np.searchsorted(rows[0], rows[0][-1]))
         if cut:
-            yield settle(*(x[:cut] for x in rows))
+            yield from settle(*(x[:cut] for x in rows))
         held = [x[cut:] for x in rows]
     if held:
-        yield settle(*held)
+        yield from settle(*held)
 
 
 def _emit_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The stretches whose anchors are shared, and spans that an equal stretch of the batch covers."""
+    """The bytes of stretches to be compared, and the spans of covered ones."""
+    types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+    names = [x.split()[0] for x in _STRETCHES.split(", ")]
     for batch in batches:
-        batch = batch.sort_by("doc_id")
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        shared = batch["anchors"]
-        first: dict[bytes, int] = {}
+        batch = batch.filter(batch["covered"].is_valid())
+        ids, covered, compared = batch["doc_id"].to_pylist(), batch["covered"], batch["compared"]
         for rows, data, bounds in _slices(batch):
-            anchor, start, stop, text = stretches(data, bounds, length)
+            anchor, content, start, stop, text = stretches(data, bounds, length)
             out: list[list] = [[], [], [], [], []]
-            for number, (a, b) in enumerate(zip(*np.searchsorted(text, [np.arange(len(rows)), np.arange(1, len(rows) + 1)]))):
-                if a == b:
-                    continue
-                doc, base = int(ids[rows[number]]), int(bounds[number])
-                wanted = np.isin(anchor[a:b], shared[int(rows[number])].values.to_numpy())
-                whole = data[base : bounds[number + 1]].tobytes()
-                covered = None
-                for key, i, j in zip(anchor[a:b][wanted].tolist(), (start[a:b][wanted] - base).tolist(), (stop[a:b][wanted] - base + length - 1).tolist()):
-                    content = whole[i:j]
-                    if first.setdefault(content, doc) == doc:
-                        row = (key, content, doc, i, j)
-                    elif covered is not None and i <= out[4][covered]:
-                        out[4][covered] = j
-                        continue
-                    else:
-                        covered, row = len(out[0]), (None, None, doc, i, j)
-                    for column, value in zip(out, row):
-                        column.append(value)
-            types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-            names = [x.split()[0] for x in _STRETCHES.split(", ")]
+            edges = np.searchsorted(text, np.arange(len(rows) + 1))
+            for row, base, a, b in zip(rows.tolist(), bounds.tolist(), edges, edges[1:]):
+                first, end = start[a:b] - base, stop[a:b] - base + length - 1
+                gone = np.isin(content[a:b], covered[row].values.to_numpy())
+                if gone.any():
+                    first_gone, end_gone = first[gone], end[gone]
+                    fresh = np.flatnonzero(np.concatenate(([True], first_gone[1:] > end_gone[:-1])))
+                    last = np.concatenate((fresh[1:], [len(end_gone)])) - 1
+                    spans = (len(fresh) * [None], len(fresh) * [None], len(fresh) * [ids[row]], first_gone[fresh].tolist(), end_gone[last].tolist())
+                    for column, values in zip(out, spans):
+                        column += values
+                open_ = np.isin(content[a:b], compared[row].values.to_numpy())
+                places = first[open_].tolist(), end[open_].tolist()
+                pieces = [data[base + i : base + j].tobytes() for i, j in zip(*places)]
+                for column, values in zip(out, (anchor[a:b][open_].tolist(), pieces, len(pieces) * [ids[row]], *places)):
+                    column += values
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names)
 
 
@@ -277,7 +297,7 @@ def _index_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         yield settle()
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(packed: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte spans ``doc_id``, ``start``, ``stop`` that smaller documents have too; they may overlap."""
     if length < 2 * ANCHOR:
         raise ValueError(f"passages must have at least {2 * ANCHOR} bytes")
@@ -291,17 +311,30 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def index_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _index_stretches(batches, length)
 
-    ship_package(docs.sparkSession)
-    seen = docs.where("doc_id is not null").mapInArrow(emit_anchors, _SEEN)
-    # Rows known to be shared need not meet, so that a common passage's rows spread.
-    meet = F.when(F.col("kind") == _SEVERAL, F.xxhash64("anchor", "doc_id")).otherwise(F.col("anchor"))
-    shared = seen.repartition(meet).sortWithinPartitions("anchor").mapInArrow(_keep_shared, _SHARED)
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    found = docs.join(wanted, "doc_id").mapInArrow(emit_stretches, _STRETCHES)
+    # Stretches known to be covered need not meet, so that a common passage's rows spread.
+    key = F.when(F.col("covered"), F.xxhash64("content", "doc_id")).otherwise(F.col("anchor"))
+    seen = packed.mapInArrow(emit_anchors, _SEEN).repartition(key).sortWithinPartitions("anchor", "content", "doc_id")
+    kinds = (F.collect_list(F.when(kind, F.col("content"))).alias(name) for name, kind in (("covered", F.col("covered")), ("compared", ~F.col("covered"))))
+    wanted = seen.mapInArrow(_meet, _WANTED).groupBy("doc_id").agg(*kinds)
+    found = packed.join(wanted, "doc_id", "left").mapInArrow(emit_stretches, _STRETCHES)
     dealt = found.repartition(F.coalesce("anchor", F.xxhash64("doc_id", "start"))).sortWithinPartitions("anchor")
     return dealt.mapInArrow(index_stretches, _SPANS)
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the text as compressed UTF-8, which makes its shuffle smaller, and the ``other`` columns."""
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("_id"), F.struct(*others).alias("other"), "text")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if t is None else zlib.compress(t.encode(), 1) for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["_id"], batch["other"], pa.array(texts, pa.binary())], ["doc_id", "other", "packed"])
+
+    kind = StructField("other", rows.schema["other"].dataType)
+    return rows.mapInArrow(pack, StructType([StructField("doc_id", LongType()), kind, StructField("packed", BinaryType())]))
+
+
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     """What is left of the text without the spans, and the number of runs removed."""
     kept, at, runs = [], 0, 0
@@ -315,6 +348,19 @@ def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
+def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    """The packed documents with the ``spans`` to cut out of them."""
+    ship_package(docs.sparkSession)
+    packed = _packed(docs.where("doc_id is not null"))
+    spans = repeated_spans(packed, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    nameless = _packed(docs.where("doc_id is null")).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return packed.join(spans, "doc_id", "left").unionByName(nameless)
+
+
+def _text(packed: pa.Scalar) -> bytes:
+    return zlib.decompress(packed.as_py()) if packed.is_valid else b""
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Each document without the passages that documents with a smaller ``doc_id`` have too.
 
@@ -325,13 +371,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows give repeated results and don't remove each other's text. Rows
     without ``doc_id`` are left as they are. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     out = "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t.as_py() or "").encode() for t in batch["text"]]
+            texts = [_text(t) for t in batch["packed"]]
             left = [_cut(t, s.as_py()) for t, s in zip(texts, batch["spans"])]
             yield _table(
                 out,
@@ -343,7 +387,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 [hashlib.sha256(k).hexdigest() for k, _ in left],
             )
 
-    return docs.join(spans, "doc_id", "left").mapInArrow(cut, out)
+    return _with_spans(docs.select("doc_id", "text"), length).mapInArrow(cut, out)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -351,18 +395,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     All rows and other columns stay. A text that is repeated as a whole becomes empty, a NULL one stays.
     """
-    spans = repeated_spans(docs.select(F.col("doc_id").cast("bigint"), "text"), length).groupBy(F.col("doc_id").alias("_doc"))
-    joined = docs.join(spans.agg(F.collect_list(F.struct("start", "stop")).alias("_spans")), F.col("doc_id") == F.col("_doc"), "left")
-    at = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                t.as_py() if not t.is_valid or not s.is_valid else _cut(t.as_py().encode(), s.as_py())[0].decode("utf-8", "ignore")
-                for t, s in zip(batch.column(at), batch["_spans"])
-            ]
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(texts, columns[at].type)
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
-
-    return joined.select(*docs.columns, "_spans").mapInArrow(cut, docs.schema)
+            rows = zip(batch["packed"], batch["spans"])
+            texts = [_cut(_text(t), s.as_py())[0].decode("utf-8", "ignore") if t.is_valid else None for t, s in rows]
+            yield pa.RecordBatch.from_arrays([batch["other"], pa.array(texts, pa.string())], ["other", "text"])
+
+    joined = _with_spans(docs, length)
+    cleaned = joined.mapInArrow(cut, StructType([joined.schema["other"], StructField("text", StringType())]))
+    return cleaned.select(*(F.col("text") if c == "text" else F.col(f"other.`{c}`") for c in docs.columns))

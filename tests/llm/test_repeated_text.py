@@ -63,3 +63,12 @@ def test_odd_rows(spark):
     got = repeated_text.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (0, 0), (7, 0), (7, 0), (8, len(same))]
     assert repeated_text.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_cut_texts_keep_their_rows(spark):
+    same = "é passage that is well over fifty bytes long, for certain"
+    rows = [(1, same, "a"), (2, "x" + same + "ü", None), (3, None, "c"), (None, same, "d"), (4, same, "e")]
+    docs = spark.createDataFrame(rows, DOCS)
+    cleaned = repeated_text.without_repeats(docs)
+    assert cleaned.columns == docs.columns
+    assert sorted(map(tuple, cleaned.collect()), key=str) == sorted([(1, same, "a"), (2, "xü", None), (3, None, "c"), (None, same, "d"), (4, "", "e")], key=str)
