@@ -42,7 +42,7 @@ LENGTH = 50
 #: Bytes of an anchor string.
 ANCHOR = 16
 #: Bytes worked on at a time: a document's text, or stretches of whole anchors.
-_SLICE = 1 << 21
+_SLICE = 1 << 20
 _INDEX = 1 << 20
 
 _SEEN = "anchor bigint, content bigint, doc_id bigint, covered boolean"
@@ -223,7 +223,7 @@ def equal_windows(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         padded = padded[:-width] << np.uint64(8 * width) | padded[width:]
     keys, width = padded[:size], 8
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ordered = keys[order]
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])))
@@ -241,13 +241,19 @@ def equal_windows(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     parted = np.ones(size + 1, bool)
     parted[1:size] = head[1:] != head[:-1]
     together = np.flatnonzero(~parted)
+    low, high = behind[together - 1], behind[together]
+    beside = high == low + 1  # then one place tells whether they have parted
+    near, near_high = together[beside], high[beside]
+    wide, low, high = together[~beside], low[~beside], high[~beside]
     for _ in range(length - 1):
-        if not len(together):
-            break
         interval = np.cumsum(parted, dtype=np.int32)
-        apart = interval[behind[together - 1]] != interval[behind[together]]
-        parted[together[apart]] = True
-        together = together[~apart]
+        near_apart, wide_apart = parted[near_high], interval[low] != interval[high]
+        if not near_apart.any() and not wide_apart.any():
+            break
+        parted[near[near_apart]] = True
+        parted[wide[wide_apart]] = True
+        near, near_high = near[~near_apart], near_high[~near_apart]
+        wide, low, high = wide[~wide_apart], low[~wide_apart], high[~wide_apart]
     return order, parted[:size]
 
 
