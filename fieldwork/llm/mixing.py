@@ -111,29 +111,32 @@ def scale_to(weighted: DataFrame, keep: float) -> float:
     return factor
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_tokens`` and ``_draw``, a number from 0 to 1 that depends on ``doc_id`` and ``text`` only."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53))
+    return docs.withColumn("_tokens", tokens(F.col("text"))).withColumn("_draw", draw)
+
+
 def mixing_probabilities(
     docs: DataFrame, columns: Sequence[str] = MIXED, keep: float = KEEP, targets: dict[str, DataFrame] | None = None
 ) -> DataFrame:
-    """``docs`` with ``_tokens``, ``_probability`` and ``_kept``, whether the sample has the row.
+    """:func:`measured` documents with ``_probability`` and ``_kept``, whether the sample has the row.
 
-    ``docs`` must have the mixed columns and ``text``; NULL is a value like
-    any other. ``targets`` gives a table of shares for some or all columns,
-    the others are evened out. The draw depends on ``doc_id`` and ``text``
-    only, so repeated rows share it and a rerun repeats it. Empty texts have
-    no tokens and stay.
+    NULL is a value of the mixed columns like any other. ``targets`` gives a
+    table of shares for some or all columns, the others are evened out.
+    Repeated rows share their draw and a rerun repeats it. Empty texts have no
+    tokens and stay.
     """
     folder = run_folder(docs.sparkSession, "mixing")
-    measured = docs.withColumn("_tokens", tokens(F.col("text")))
-    cells = stored(measured.groupBy(*columns).agg(F.sum("_tokens").alias("tokens")), f"{folder}/cells")
+    cells = stored(docs.groupBy(*columns).agg(F.sum("_tokens").alias("tokens")), f"{folder}/cells")
     wanted = {c: stored((targets or {}).get(c) or even_targets(cells, c), f"{folder}/target-{i}") for i, c in enumerate(columns)}
     weighted = rake(cells, wanted, folder)
     chance = F.least(F.lit(1.0), F.col("weight") * scale_to(weighted, keep) / F.col("tokens"))
     rates = weighted.select(*(F.col(c).alias(f"_cell{i}") for i, c in enumerate(columns)), chance.alias("_probability"))
     same = [F.col(c).eqNullSafe(F.col(f"_cell{i}")) for i, c in enumerate(columns)]
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53))
     return (
-        measured.join(rates, same)
+        docs.join(rates, same)
         .drop(*(f"_cell{i}" for i in range(len(columns))))
         .withColumn("_probability", F.when(F.col("_tokens") > 0, F.col("_probability")).otherwise(1.0))
-        .withColumn("_kept", draw < F.col("_probability"))
+        .withColumn("_kept", F.col("_draw") < F.col("_probability"))
     )

@@ -33,6 +33,8 @@ _UNIGRAM, _BPE = 1, 2  # model types
 #: An unknown character scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
 _MEMORY = 1 << 20
+#: Texts whose words are sorted together.
+_TEXTS = 1000
 
 
 class Pieces:
@@ -54,7 +56,11 @@ class Pieces:
             raise ValueError("pieces must not reach over a space")
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == _UNKNOWN)
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
-        self.longest = max(map(len, self.ids), default=1)
+        # Lengths of the pieces that end in each two characters, longest first.
+        ends: dict[str, set[int]] = {}
+        for piece in self.ids:
+            ends.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
         self.worst = min(self.scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self.surface = [self._surface(p.piece, p.type) for p in model.pieces]
         self.beside: dict[tuple[str, str], bool] = {}
@@ -85,9 +91,10 @@ class Pieces:
     def _step(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
         """Best score of the word's first ``end`` characters, and the last piece."""
         best = None
-        for start in range(max(0, end - self.longest), end):
+        for size in (*self.lengths.get(word[max(0, end - 2) : end], ()), 1):
+            start = end - size
             piece = word[start:end]
-            if piece not in self.ids:
+            if start < 0 or piece not in self.ids:
                 continue
             if self.merges:
                 if self._stay_apart(states[start][1], piece) if start else self.merged(piece) == [piece]:
@@ -125,8 +132,9 @@ class Pieces:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The texts' ids."""
         split = [_WORDS(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > _MEMORY:
-            self.known.clear()
+        for memory in (self.known, self.beside):
+            if len(memory) > _MEMORY:
+                memory.clear()
         for word, found in self.segment(sorted({w for words in split for w in words if w not in self.known})):
             self.known[word] = np.array(found, np.int32).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
@@ -158,7 +166,8 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _pieces(data.value).encode([t or "" for t in batch["text"].to_pylist()])
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            found = [x for at in range(0, len(texts), _TEXTS) for x in _pieces(data.value).encode(texts[at : at + _TEXTS])]
             bounds = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found or [np.zeros(0, np.int32)])))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "pieces"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.llm import cover_tree, language_id, mixing, multi_index, pieces, repeated_text, simhash, token_files, toxicity
-from fieldwork.session import run_folder
+from fieldwork.session import run_folder, stored
 from fieldwork.sources.tables import read_table
 
 
@@ -41,7 +41,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability to be in the sample with evened-out sources, languages and topics, and the draw."""
     docs = read_table(spark, root, "documents").withColumn("topic", mixing.topic(F.col("text")))
-    mixed = mixing.mixing_probabilities(docs)
+    rows = mixing.measured(docs).select("doc_id", *mixing.MIXED, "_tokens", "_draw")
+    mixed = mixing.mixing_probabilities(stored(rows, f"{run_folder(spark, 'measured')}/documents"))
     return mixed.select(
         "doc_id", "source", "lang", "topic", F.col("_tokens").alias("tokens"), F.col("_probability").alias("probability"), F.col("_kept").alias("kept")
     )

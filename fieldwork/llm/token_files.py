@@ -2,7 +2,7 @@
 
 The documents' ids are laid end to end in the order of ``doc_id`` and cut into
 sequences of one length. Each file is in Arrow's random-access format: batches
-of a fixed-size-list column of ids and one of masks (1 for an id, 0 for the
+of a fixed-size-list column of ids and one of masks (true for an id, false for the
 filling of a file's last sequence), so any sequence can be mapped into memory
 without copying or decoding. Beside each file lies an index with the place of
 every document, which are a range of ``doc_id``.
@@ -30,6 +30,8 @@ BATCH = 64
 _FILES = "path string, first_id bigint, last_id bigint, documents bigint, tokens bigint"
 _INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 _MEMORY = 1 << 20
+#: Texts encoded at a time.
+_TEXTS = 500
 
 #: How the vocabulary's pre-tokenizer splits a text; no merge crosses a split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,20 +49,22 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __call__(self, text: str) -> np.ndarray:
-        """The ids of the whole text, as the library gives them."""
-        if any(token in text for token in self.special):
-            return np.frombuffer(self._ids(text), "<u4")
-        words = self.split(text)
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of the whole texts, as the library gives them."""
+        split = [self.split(t) for t in texts]
         if len(self.known) > _MEMORY:
             self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        new = list({w for words in split for w in words if w not in self.known})
+        if new:
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            edges = np.searchsorted(np.array(found.word_ids), np.arange(len(new) + 1)) * 4
+            ids = np.array(found.ids, "<u4").tobytes()
+            self.known.update(zip(new, (ids[i:j] for i, j in zip(edges.tolist(), edges[1:].tolist()))))
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        for number, text in enumerate(texts):
+            if any(token in text for token in self.special):  # these are found before a text is split
+                out[number] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return out
 
 
 @functools.lru_cache(maxsize=1)
@@ -71,10 +75,9 @@ def _encoder(data: bytes) -> Encoder:
 class SequenceWriter:
     """Writes ids as a file of equal-length sequences with masks."""
 
-    def __init__(self, sink, length: int):
+    def __init__(self, sink, length: int, kind: pa.DataType):
         self.length = length
-        lists = [pa.field("input_ids", pa.list_(pa.uint32(), length)), pa.field("mask", pa.list_(pa.uint8(), length))]
-        self.schema = pa.schema(lists)
+        self.schema = pa.schema([("input_ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.held: list[np.ndarray] = []
         self.size = 0
@@ -90,9 +93,9 @@ class SequenceWriter:
             self.held, self.size = [ids[whole:]], len(ids) - whole
 
     def _batch(self, ids: np.ndarray, used: int) -> None:
-        mask = (np.arange(len(ids)) < used).astype(np.uint8)
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids.astype(np.uint32), mask)]
-        self.file.write_batch(pa.record_batch([c.cast(f.type) for c, f in zip(columns, self.schema)], schema=self.schema))
+        columns = zip((ids, np.arange(len(ids)) < used), self.schema)
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x, f.type.value_type), type=f.type) for x, f in columns]
+        self.file.write_batch(pa.record_batch(lists, schema=self.schema))
 
     def close(self) -> None:
         if self.size:
@@ -111,10 +114,11 @@ class SequenceFile:
         self.length = self.file.schema.field("input_ids").type.list_size
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of one sequence."""
+        """Ids, a view of the file, and mask of one sequence."""
         batch = self.file.get_batch(number // BATCH)
         at = number % BATCH * self.length
-        return tuple(batch[c].values.to_numpy()[at : at + self.length] for c in ("input_ids", "mask"))
+        ids, mask = (batch[c].values.slice(at, self.length) for c in ("input_ids", "mask"))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
     def ids(self, start: int, count: int) -> np.ndarray:
         """``count`` ids from place ``start`` of the file on; a view unless they span batches."""
@@ -123,7 +127,7 @@ class SequenceFile:
         for number in range(start // size, -(-(start + count) // size)):
             values = self.file.get_batch(number)["input_ids"].values.to_numpy()
             parts.append(values[max(0, start - number * size) : start + count - number * size])
-        return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, np.uint32)])
+        return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int, length: int = SEQUENCE) -> DataFrame:
@@ -151,12 +155,15 @@ def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int, l
                 filesystem.create_dir(folder, recursive=True)
                 partial = f"{folder}/.{uuid.uuid4().hex}.partial"  # a task may run twice at a time
                 sink = filesystem.open_output_stream(partial)
-                writer = SequenceWriter(sink, length)
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id))
-                writer.write(ids)
-                rows.append((doc, place, len(ids)))
-                place += len(ids)
+                short = max(encode.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
+                writer = SequenceWriter(sink, length, pa.uint16() if short else pa.uint32())
+            for at in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                for doc, ids in zip(part["doc_id"].to_pylist(), encode([t or "" for t in part["text"].to_pylist()])):
+                    ids = np.append(ids, np.uint32(end_id))
+                    writer.write(ids)
+                    rows.append((doc, place, len(ids)))
+                    place += len(ids)
         if writer is None:
             return
         writer.close()
@@ -196,7 +203,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                 filesystem, inner = pafs.FileSystem.from_uri(f"{path}.index")
                 with filesystem.open_input_file(inner) as stream:
                     index = pa.ipc.open_file(stream).read_all()
-                sums = [zlib.crc32(file.ids(*at).astype("<u4", copy=False)) for at in zip(index["start"].to_pylist(), index["n_tokens"].to_pylist())]
+                sums = [zlib.crc32(file.ids(*at).astype("<u4")) for at in zip(index["start"].to_pylist(), index["n_tokens"].to_pylist())]
                 table = pa.table(
                     [index["doc_id"], pa.compute.add(index["start"], before), index["n_tokens"], pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
