@@ -28,7 +28,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics are evened out."""
-    mixed = mixing.mixing_probabilities(docs.withColumn("topic", mixing.topic(F.col("text"))))
+    mixed = mixing.mixing_probabilities(mixing.measured(docs.withColumn("topic", mixing.topic(F.col("text")))))
     return mixed.where("_kept").select(*docs.columns)
 
 
