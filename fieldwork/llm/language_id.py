@@ -153,7 +153,7 @@ def train(docs: DataFrame) -> Models:
                 found = [np.unique(strings(part)[0], return_counts=True) for _, part in _slices(texts)]
                 code, times = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(code)), pa.array(code.astype(np.int32)), pa.array(times)], ["lang", "code", "n"]
+                    [pa.array([lang] * len(code), pa.string()), pa.array(code.astype(np.int32)), pa.array(times)], ["lang", "code", "n"]
                 )
 
     ship_package(docs.sparkSession)

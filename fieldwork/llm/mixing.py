@@ -131,7 +131,7 @@ def mixing_probabilities(
     cells = stored(docs.groupBy(*columns).agg(F.sum("_tokens").alias("tokens")), f"{folder}/cells")
     wanted = {c: stored((targets or {}).get(c) or even_targets(cells, c), f"{folder}/target-{i}") for i, c in enumerate(columns)}
     weighted = rake(cells, wanted, folder)
-    chance = F.least(F.lit(1.0), F.col("weight") * scale_to(weighted, keep) / F.col("tokens"))
+    chance = F.least(F.lit(1.0), F.col("weight") * scale_to(weighted, keep) / F.greatest("tokens", F.lit(1)))
     rates = weighted.select(*(F.col(c).alias(f"_cell{i}") for i, c in enumerate(columns)), chance.alias("_probability"))
     same = [F.col(c).eqNullSafe(F.col(f"_cell{i}")) for i, c in enumerate(columns)]
     return (

@@ -79,7 +79,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int, share: fl
     ship_package(spark)
     folder = run_folder(spark, "multi-index")
     rows = usable(embeddings, zero=False)
-    total, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    total, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(2))).first()
     sample = matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()["embedding"], width)
     half = width // 2
     books = centroids(sample[:, :half], CENTROIDS), centroids(sample[:, half:], CENTROIDS, 1)
