@@ -14,8 +14,9 @@ from fieldwork import settings
 from fieldwork.functions import folder_of
 from fieldwork.operators import cleaning, files, ledger, reports
 from fieldwork.plans.common import newest_export_rows, repaired_newest, status_batch, tables
-from fieldwork.session import run_folder
+from fieldwork.session import publish_folder, run_folder
 from fieldwork.sources import sinks
+from fieldwork.sources.tables import SCHEMAS
 
 
 def latest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,9 +35,10 @@ def repair_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     t = tables(spark, sf_dir)
     repaired = repaired_newest(t)
-    out = run_folder(spark, "repair_exports")
+    out = publish_folder(spark, "repair_exports", sf_dir)
     sinks.publish_snapshot(repaired, f"{out}/repaired", settings.RUN_DATE)
-    published = spark.read.parquet(f"{out}/repaired").drop("snapshot_date")
+    today = F.col("snapshot_date") == F.lit(settings.RUN_DATE)
+    published = spark.read.parquet(f"{out}/repaired").where(today).drop("snapshot_date")
     day = settings.RUN_DATE.strftime("%Y%m%d")
     workbooks.write_workbooks(
         published.withColumn("folder", folder_of("path")),
@@ -83,7 +85,7 @@ def run_update(spark: SparkSession, sf_dir: str, mode: str = "refresh", job: str
     out = run_folder(spark, job)
     published = sinks.write_ledger(new, f"{out}/ledger")
     sinks.archive_snapshot(newest_export_rows(t), f"{out}/archive", settings.RUN_TS)
-    return spark.read.parquet(published).select(*ledger.LEDGER_COLUMNS)
+    return spark.read.schema(SCHEMAS["wave_ledger"]).parquet(published).select(*ledger.LEDGER_COLUMNS)
 
 
 def update_status_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:

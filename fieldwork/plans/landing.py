@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldwork import settings
 from fieldwork.functions import file_name, folder_of
 from fieldwork.plans.common import tables
-from fieldwork.session import run_folder
+from fieldwork.session import publish_folder
 from fieldwork.sources import workbooks
 
 
@@ -77,7 +77,7 @@ def stage_landing_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
         "content",
         F.length("content").cast("long").alias("length"),
     )
-    out = run_folder(spark, "stage_landing_exports") + "/staged"
+    out = publish_folder(spark, "stage_landing_exports", sf_dir) + "/staged"
     workbooks.write_files(
         staged.select(F.concat_ws("/", "folder", "staged_name").alias("name"), "content"), out
     ).count()

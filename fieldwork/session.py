@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -54,6 +55,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return folder
 
 
+def publish_folder(spark: SparkSession, job: str, tables: str) -> str:
+    """The one folder under the shared folder where ``job`` publishes for a table folder, so that a rerun replaces."""
+    tables_key = hashlib.sha1(qualified(spark, tables).encode()).hexdigest()[:16]
+    return f"{qualified(spark, shared_folder(spark))}/fieldwork/published/{job}/{tables_key}"
+
+
 _SHIPPED: set[int] = set()
 
 
@@ -63,7 +70,6 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run Python on executors (archives and workbooks)
     call this; the package travels as a zip through ``addPyFile``.
     """
-    import hashlib
     import io
     import zipfile
 

@@ -52,7 +52,3 @@ PANEL_ID_MISSING_TOKENS = ("", "NA", "N/A", "NULL", "None", "nan")
 ORDER_BUCKET_ROWS = 1 << 20
 # Buckets a NULL join key is salted over.
 NULL_KEY_SALT = 32
-
-# Most chosen files whose paths are also pushed to the export-row scan as a
-# filter; larger choices (whole histories) are joined without one.
-PATH_FILTER_LIMIT = 1000

@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, target = _fs(spark, path)
+    return fs.getFileStatus(target).isDirectory()
+
+
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     """Completed versions under ``root``, ascending."""
     fs, hroot = _fs(spark, root)
@@ -92,18 +97,12 @@ def publish_snapshot(df: DataFrame, root: str, snapshot_date: dt.date) -> None:
     overwrite, so a second publish on the same day replaces the first and
     other days stay.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            rebalanced(df.withColumn("snapshot_date", F.lit(snapshot_date).cast("date")), ("feed", "snapshot_date"))
-            .write.mode("overwrite")
-            .partitionBy("feed", "snapshot_date")
-            .parquet(root)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        rebalanced(df.withColumn("snapshot_date", F.lit(snapshot_date).cast("date")), ("feed", "snapshot_date"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("feed", "snapshot_date")
+        .parquet(root)
+    )
 
 
 def publish_by_name_date(df: DataFrame, root: str) -> None:
@@ -111,13 +110,7 @@ def publish_by_name_date(df: DataFrame, root: str) -> None:
 
     Dynamic partition overwrite replaces only the days present in ``df``.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rebalanced(df, ("feed", "name_date")).write.mode("overwrite").partitionBy("feed", "name_date").parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rebalanced(df, ("feed", "name_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed", "name_date").parquet(root)
 
 
 def archive_snapshot(df: DataFrame, root: str, archived_at: dt.datetime) -> None:
@@ -127,19 +120,13 @@ def archive_snapshot(df: DataFrame, root: str, archived_at: dt.datetime) -> None
     overwrite makes a retried run replace its own partition instead of adding
     a second copy, and earlier runs stay.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.withColumn("archived_at", F.lit(archived_at).cast("timestamp_ntz"))
-            .withColumn("archive_run", F.lit(archived_at.strftime("%Y%m%dT%H%M%S")))
-            .write.mode("overwrite")
-            .partitionBy("archive_run")
-            .parquet(root)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.withColumn("archived_at", F.lit(archived_at).cast("timestamp_ntz"))
+        .withColumn("archive_run", F.lit(archived_at.strftime("%Y%m%dT%H%M%S")))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("archive_run")
+        .parquet(root)
+    )
 
 
 def write_quarantine(df: DataFrame, root: str) -> None:

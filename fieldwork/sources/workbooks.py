@@ -39,6 +39,10 @@ _CHUNK_ROWS = 20_000
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_WHOLE = re.compile(r"^-?\d+$")
+# Characters that XML forbids stand in workbooks as _xHHHH_, and so does the first of a text that looks like it.
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+_FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
@@ -106,7 +110,7 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     except KeyError:
         return []
     root = ET.fromstring(data)
-    return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.findall(f"{_MAIN}si")]
+    return [_unescaped("".join(t.text or "" for t in si.iter(f"{_MAIN}t"))) for si in root.findall(f"{_MAIN}si")]
 
 
 def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
@@ -131,7 +135,7 @@ def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                     kind = c.get("t")
                     v = c.find(f"{_MAIN}v")
                     if kind == "inlineStr":
-                        value: object = "".join(t.text or "" for t in c.iter(f"{_MAIN}t"))
+                        value: object = _unescaped("".join(t.text or "" for t in c.iter(f"{_MAIN}t")))
                     elif v is None or v.text is None:
                         continue
                     elif kind == "s":
@@ -141,7 +145,7 @@ def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                     elif kind == "b":
                         value = v.text == "1"
                     else:
-                        value = float(v.text)
+                        value = int(v.text) if _WHOLE.match(v.text) else float(v.text)
                     cells[col] = value
                 elem.clear()
                 if cells:
@@ -167,6 +171,8 @@ def _as_int(value: object, where: str) -> int | None:
             number = float(value)
         except ValueError as err:
             raise ValueError(f"{where}: not a number: {value!r}") from err
+    elif isinstance(value, int):
+        return int(value)
     else:
         number = float(value)
     if not math.isfinite(number) or number != int(number):
@@ -270,9 +276,14 @@ def _cell_ref(col: int, row: int) -> str:
     return f"{letters}{row}"
 
 
+def _unescaped(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
 def _xml_text(text: str) -> str:
     return (
-        text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
+        _FORBIDDEN.sub(lambda m: f"_x{ord(m[0]):04X}_", text)
+        .replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
     )
 
 

@@ -35,13 +35,14 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path``, with the table's own schema.
 
-    ``path`` is a folder of Parquet files, or one ``.parquet`` file, in which
-    case its folder is watched for files of that name.
+    ``path`` is a folder of Parquet files, whatever its name, or one file, in
+    which case its folder is watched for files of that name. Files count
+    however old they are.
     """
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if not sinks.is_folder(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

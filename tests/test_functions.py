@@ -281,3 +281,10 @@ def test_late_files_of_an_empty_catalogue(spark):
     out = files.late_files(df)
     assert out.columns == ["path", "folder", "feed", "name_date", "modification_time", "overtaken"]
     assert out.collect() == []
+
+
+def test_workbooks_keep_long_numbers_and_any_character():
+    """The texts are made up for the test."""
+    rows = [["n", "t"], [12345678901234567, "a\x01b_x0041_ <&>"], [-3, "\x0b"]]
+    cells = [list(c.values()) for _, c in workbooks.iter_sheet_rows(make_workbook(rows))]
+    assert cells == rows

@@ -51,16 +51,13 @@ def test_export_scan_reads_only_needed_columns(spark, sf001):
     assert re.search(r"ReadSchema: struct<path:string,id_temp:string,ID:string>", plan)
 
 
-def test_newest_files_reach_the_export_scan_as_a_path_filter(spark, sf001):
+def test_few_and_many_files_are_read_by_one_plan(spark, sf001):
     from fieldwork.operators import files
 
     t = Tables(spark, sf001)
-    newest = files.latest_snapshot(t.export_files)
-    paths = sorted(r["path"] for r in newest.collect())
-    assert re.search(r"PushedFilters: \[In\(path, \[", plan_of(files.rows_of_files(newest, t.export_rows)))
-    assert all(p in plan_of(files.rows_of_files(newest, t.export_rows)) for p in paths)
-    whole = plan_of(files.rows_of_files(files.daily_files(t.export_files), t.export_rows, filter_limit=1))
-    assert "In(path" not in whole
+    for chosen in (files.latest_snapshot(t.export_files), files.daily_files(t.export_files)):
+        plan = plan_of(files.rows_of_files(chosen, t.export_rows))
+        assert "In(path" not in plan and re.search(r"Join.*path", plan)
 
 
 def test_upsert_shuffles_are_bounded(spark, sf001):

@@ -87,3 +87,19 @@ def test_quarantine_keeps_one_row_per_group_of_copies(spark):
         expected[r] -= 1
     expected -= Counter({rows[-1]: 1, rows[-2]: 1})
     assert Counter(tuple(r) for r in repeats.select(*spark.read.parquet(root).columns).collect()) == +expected
+
+
+def test_a_rerun_replaces_what_was_published(spark, sf001):
+    from fieldwork.plans import daily, landing
+    from fieldwork.session import publish_folder
+
+    for job, name in ((daily.repair_exports, "repair_exports"), (landing.stage_landing_exports, "stage_landing_exports")):
+        counts = [job(spark, sf001).count() for _ in range(2)]
+        folder = publish_folder(spark, name, sf001).removeprefix("file://")
+        books = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".xlsx")]
+        paths = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".xlsx")]
+        assert counts[0] == counts[1] and len(books) == len(set(paths)) > 0
+        if name == "repair_exports":
+            assert spark.read.parquet(f"{folder}/repaired").count() == counts[0]
+        else:
+            assert len(books) == counts[0]

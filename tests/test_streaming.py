@@ -13,7 +13,7 @@ from fieldwork import settings
 from fieldwork.operators import files, history, runs
 from fieldwork.sources import sinks
 from fieldwork.sources.tables import Tables
-from fieldwork.streaming import ingest, progress, runlog
+from fieldwork.streaming import ingest, progress, runlog, state
 from tests.compare import multiset
 
 
@@ -99,3 +99,16 @@ def test_ingest_applies_each_file_once(spark, sf001):
     )
     assert sinks.list_versions(spark, roots["ledger_root"]) == versions
     assert multiset(second.collect()) == multiset(first.collect())
+
+
+def test_table_folders_and_old_files_are_read(spark, sf001):
+    """A table stored as a folder of several files, one of them a month older than the rest."""
+    t = Tables(spark, sf001)
+    table = os.path.join(tempfile.mkdtemp(prefix="folder-"), "task_log.parquet")
+    t.task_log.repartition(3).write.parquet(table)
+    old = sorted(n for n in os.listdir(table) if n.endswith(".parquet"))[1]
+    month_ago = dt.datetime.now().timestamp() - 30 * 86400
+    os.utime(os.path.join(table, old), (month_ago, month_ago))
+    seen = []
+    state.run_available(state.file_stream(spark, table, 1), lambda batch, _: seen.append(batch.count()), tempfile.mkdtemp(prefix="seen-"))
+    assert len(seen) == 3 and sum(seen) == t.task_log.count()
