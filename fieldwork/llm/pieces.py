@@ -16,6 +16,7 @@ merges' result.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -135,7 +136,7 @@ class Pieces:
         for memory in (self.known, self.beside):
             if len(memory) > _MEMORY:
                 memory.clear()
-        for word, found in self.segment(sorted({w for words in split for w in words if w not in self.known})):
+        for word, found in self.segment(sorted(set(itertools.chain.from_iterable(split)).difference(self.known))):
             self.known[word] = np.array(found, np.int32).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 

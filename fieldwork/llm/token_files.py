@@ -11,6 +11,7 @@ every document, which are a range of ``doc_id``.
 from __future__ import annotations
 
 import functools
+import itertools
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -54,7 +55,7 @@ class Encoder:
         split = [self.split(t) for t in texts]
         if len(self.known) > _MEMORY:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
+        new = list(set(itertools.chain.from_iterable(split)).difference(self.known))
         if new:
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             edges = np.searchsorted(np.array(found.word_ids), np.arange(len(new) + 1)) * 4
