@@ -8,7 +8,6 @@ from fieldwork.functions.columns import (
     export_name_date,
     file_name,
     folder_of,
-    is_missing_cell,
     normalize_panel_id,
     normalize_part_code,
     parse_completion_ts,
@@ -25,7 +24,6 @@ __all__ = [
     "export_name_date",
     "file_name",
     "folder_of",
-    "is_missing_cell",
     "normalize_panel_id",
     "normalize_part_code",
     "parse_completion_ts",

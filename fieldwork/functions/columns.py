@@ -114,12 +114,6 @@ def export_name_date(path: Column | str) -> Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
-def is_missing_cell(text: Column | str) -> Column:
-    """True for a workbook cell text that readers treat as missing."""
-    x = _col(text)
-    return x.isNull() | x.isin(*settings.MISSING_TOKENS)
-
-
 def count_where(cond: Column, name: str) -> Column:
     """Rows for which ``cond`` is true, as a BIGINT (0 on no rows)."""
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("long").alias(name)

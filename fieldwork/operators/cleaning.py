@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fieldwork import settings
 from fieldwork.functions import backfill_id, completion_date, normalize_panel_id, parse_completion_ts
@@ -58,44 +57,18 @@ BATCH_COLUMNS = (
     "completed_on",
 )
 
-# Export column names and their names in the status batch.
-BATCH_RENAMES = {
-    "id_temp": "respondent_id",
-    "PPRespID": "panel_id",
-    "SampleSource": "sample_source",
-    "EndPartCode": "part_code",
-    "date": "completed_at",
-}
-
-
-def conform_columns(df: DataFrame, schema: StructType) -> DataFrame:
-    """Keep and order the schema's columns; an absent column becomes typed NULL."""
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str] = BATCH_RENAMES) -> DataFrame:
-    """Rename export columns to their status-batch names."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def drop_missing_ids(df: DataFrame, id_col: str = "id_temp") -> DataFrame:
-    """Drop rows without a respondent ID."""
-    return df.where(F.col(id_col).isNotNull())
-
-
-def keep_invited(export: DataFrame, invited: DataFrame, id_col: str = "id_temp") -> DataFrame:
-    """Rows whose respondent ID is on the invitation list (exact text).
-
-    A semi join: an ID listed twice does not duplicate rows.
-    """
-    ids = invited.select(F.col("respondent_id").alias("_invited_id"))
-    return export.join(ids, F.col(id_col) == F.col("_invited_id"), "left_semi")
+# What the status batch needs of a repaired row: its place and the columns that are typed.
+NUMBERED_COLUMNS = (
+    "path",
+    "row_no",
+    "sheet_row_no",
+    "id_temp",
+    "PPRespID",
+    "SampleSource",
+    "status",
+    "EndPartCode",
+    "date",
+)
 
 
 def null_key_salts(df: DataFrame) -> int:
@@ -111,8 +84,10 @@ def null_key_salts(df: DataFrame) -> int:
     return max(settings.NULL_KEY_SALT, partitions)
 
 
-def enrich_with_sample(export: DataFrame, sample: DataFrame, salt_buckets: int | None = None) -> DataFrame:
-    """Join export rows to the same feed's sample-sheet rows on ``ID``.
+def enrich_with_sample(
+    export: DataFrame, sample: DataFrame, salt_buckets: int | None = None, within: Sequence[str] = ("feed",)
+) -> DataFrame:
+    """Join export rows to the sample-sheet rows of the same feed (the columns ``within``) on ``ID``.
 
     Matching is exact and NULL matches NULL; unmatched rows vanish and each
     matching sheet row yields one row. Rows without an ID can be a large share
@@ -130,7 +105,7 @@ def enrich_with_sample(export: DataFrame, sample: DataFrame, salt_buckets: int |
     )
     every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
     sheet = sample.select(
-        F.col("feed"),
+        *within,
         F.col("ID").isNull().alias("_no_id"),
         F.coalesce(F.col("ID"), F.lit("")).alias("_id_key"),
         F.explode(F.when(F.col("ID").isNull(), every_salt).otherwise(F.array(F.lit(0).cast("long")))).alias("_salt"),
@@ -139,17 +114,20 @@ def enrich_with_sample(export: DataFrame, sample: DataFrame, salt_buckets: int |
         "PPRespID",
         "IsTest",
     )
-    return left.join(sheet, ["feed", "_no_id", "_id_key", "_salt"]).drop("_no_id", "_id_key", "_salt")
+    return left.join(sheet, [*within, "_no_id", "_id_key", "_salt"]).drop("_no_id", "_id_key", "_salt")
 
 
-def repair_exports(rows: DataFrame, sample: DataFrame) -> DataFrame:
+def repair_exports(
+    rows: DataFrame, sample: DataFrame, within: Sequence[str] = ("feed",), extra: Sequence[str] = ()
+) -> DataFrame:
     """Backfill ``id_temp`` from ``ID`` and enrich rows from the sample sheet.
 
     ``rows`` are export rows carrying ``path`` and ``feed``. The join key is
-    ``ID``, not the backfilled ``id_temp``.
+    ``ID``, not the backfilled ``id_temp``, among rows that agree on
+    ``within``. ``extra`` names further columns of ``rows`` to keep.
     """
     backfilled = rows.withColumn("id_temp", backfill_id("id_temp", "ID"))
-    return enrich_with_sample(backfilled, sample).select(*REPAIRED_COLUMNS)
+    return enrich_with_sample(backfilled, sample, within=within).select(*REPAIRED_COLUMNS, *extra)
 
 
 def unmatched_rows(rows: DataFrame, sample: DataFrame) -> DataFrame:
@@ -195,12 +173,15 @@ def split_by_invitation(repaired: DataFrame, invite_list: DataFrame, wave: str)
 def union_feeds(kept: DataFrame, order: Sequence[str] = ("path", "row_no", "sheet_row_no")) -> DataFrame:
     """Stack the feeds, offline first, and number the rows from 0 as ``seq``."""
     ranked = kept.withColumn("_feed_rank", F.when(F.col("feed") == "offline", 0).otherwise(1))
-    return number_rows(ranked, ["_feed_rank", "path"], list(order[1:]), "seq").drop("_feed_rank")
+    return number_rows(ranked, ["_feed_rank", *order]).drop("_feed_rank")
 
 
 def type_batch(numbered: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Typed status-batch columns of numbered repaired rows (plus ``extra`` columns)."""
-    completed_at = parse_completion_ts("date")
+    """Typed status-batch columns of numbered repaired rows (plus ``extra`` columns).
+
+    A completion time that came as a time (``date_time``) is taken as it is.
+    """
+    completed_at = parse_completion_ts("date", "date_time" if "date_time" in numbered.columns else None)
     return numbered.select(
         "seq",
         F.col("id_temp").alias("respondent_id"),
@@ -222,4 +203,5 @@ def prepare_status_batch(repaired: DataFrame, invite_list: DataFrame, wave: str
     row, and types the batch columns.
     """
     kept, _ = split_by_invitation(repaired, invite_list, wave)
-    return type_batch(union_feeds(kept))
+    times = [c for c in ("date_time",) if c in kept.columns]
+    return type_batch(union_feeds(kept.select("feed", *NUMBERED_COLUMNS, *times)))

@@ -153,7 +153,10 @@ def replay_batches(
     )
     kept, _ = cleaning.split_by_invitation(repaired, invite_list, wave)
     ranked = kept.withColumn("_feed_rank", F.when(F.col("feed") == "offline", 0).otherwise(1))
-    numbered = number_rows(ranked, ["name_date", "_feed_rank", "path"], ["row_no", "sheet_row_no"], "seq")
+    numbered = number_rows(
+        ranked.select("name_date", "_feed_rank", *cleaning.NUMBERED_COLUMNS),
+        ["name_date", "_feed_rank", "path", "row_no", "sheet_row_no"],
+    )
     run_time = F.make_timestamp_ntz(
         F.year("name_date"),
         F.month("name_date"),
@@ -269,3 +272,38 @@ def cumulative_report(per_label_day: DataFrame, days: DataFrame) -> DataFrame:
 def name_dates(daily: DataFrame) -> DataFrame:
     """Distinct name dates that have a daily file in some folder and feed."""
     return daily.select("name_date").distinct()
+
+
+def status_periods(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """One row per period in which a respondent's status and part code stayed the same.
+
+    A period is a longest run of successive daily files that hold the
+    respondent unchanged; a file without the respondent ends it. ``valid_to``
+    is the next daily file's date, NULL for the current state. Windows run
+    over one folder's days or one respondent's days, both bounded by the
+    calendar; repeated rows within a file are reduced before.
+    """
+    by_day = Window.partitionBy("folder", "feed").orderBy("name_date")
+    days = daily.select(
+        "folder", "feed", "path", "name_date",
+        F.row_number().over(by_day).alias("_day"), F.lead("name_date").over(by_day).alias("_next_date"),
+    )
+    rows = files.rows_of_files(days, export_rows, extra=("folder", "name_date", "_day", "_next_date"))
+    respondent = ["folder", "feed", "record"]
+    last = F.max(F.struct("row_no", "status", "EndPartCode"))
+    states = rows.groupBy(*respondent, "_day", "name_date", "_next_date").agg(last.alias("_last")).select(
+        *respondent, "_day", "name_date", "_next_date", "_last.status", F.col("_last.EndPartCode").alias("part_code")
+    )
+    in_time = Window.partitionBy(*respondent).orderBy("_day")
+    goes_on = (
+        (F.lag("_day").over(in_time) == F.col("_day") - 1)
+        & F.lag("status").over(in_time).eqNullSafe(F.col("status"))
+        & F.lag("part_code").over(in_time).eqNullSafe(F.col("part_code"))
+    )
+    started = states.withColumn("_starts", F.when(goes_on, 0).otherwise(1))
+    periods = started.withColumn("_period", F.sum("_starts").over(in_time))
+    return periods.groupBy(*respondent, "_period", "status", "part_code").agg(
+        F.min("name_date").alias("valid_from"),
+        F.max_by("_next_date", "_day").alias("valid_to"),
+        F.count(F.lit(1)).alias("files"),
+    ).select(*respondent, "valid_from", "valid_to", "status", "part_code", "files")

@@ -65,13 +65,6 @@ def skip_test(mode: str) -> Column:
     return F.col("has_previous") & F.coalesce(same, F.lit(False))
 
 
-def stamp_audit(df: DataFrame, wave: str, run_ts: dt.datetime) -> DataFrame:
-    """Add the wave and the write time of an update run."""
-    return df.withColumns(
-        {"wave": F.lit(wave), "updated_at": F.lit(run_ts).cast("timestamp_ntz")}
-    )
-
-
 def stored_rows(ledger: DataFrame, wave: str) -> DataFrame:
     """Ledger rows of one wave."""
     return ledger.where(F.col("wave") == wave)

@@ -4,8 +4,8 @@ Two computations of the update job depend on row order: the dense ``seq`` of
 the status batch and the comparison of each row with the previous row of the
 same respondent. A plain ``Window.orderBy`` or ``Window.partitionBy(key)``
 would put a whole table, or a whole hot key, into one task. The helpers here
-split the work so that no task holds more than one file's rows or one ordered
-bucket of a key.
+split the work so that no task holds more than one range of the order or one
+ordered bucket of a key.
 """
 
 from __future__ import annotations
@@ -16,36 +16,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork import settings
+from fieldwork.session import run_folder, stored
 
 
-def number_rows(
-    df: DataFrame,
-    segments: Sequence[str],
-    within: Sequence[Column | str],
-    name: str = "seq",
-) -> DataFrame:
-    """Number rows densely from 0 in the order (``segments``, ``within``).
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataFrame:
+    """Number rows densely from 0 by the columns ``order``.
 
-    One window per segment (for the status batch a segment is one export file)
-    ranks the rows and counts them; the segment offsets are a running sum over
-    the small per-segment table, which reads the same shuffle output as the
-    rows. A segment is at most one workbook, whose sheet holds at most
-    1,048,576 rows.
+    The rows are sorted over all tasks by ranges of ``order`` and written once
+    with their place in their range; each range then starts where the ranges
+    before it end. Only that sum, over one row per range, is in one task,
+    however many rows or files there are.
     """
-    segs = list(segments)
-    inside = Window.partitionBy(*segs).orderBy(*within)
-    ranked = df.withColumns(
-        {"_rank": F.row_number().over(inside), "_segment_rows": F.count(F.lit(1)).over(Window.partitionBy(*segs))}
-    )
-    sizes = ranked.groupBy(*segs).agg(F.max("_segment_rows").alias("_segment_rows"))
-    before = Window.orderBy(*segs).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *segs, F.coalesce(F.sum("_segment_rows").over(before), F.lit(0)).cast("long").alias("_segment_offset")
-    )
+    placed = stored(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()),
+        run_folder(df.sparkSession, "numbered") + "/rows",
+    ).withColumns({"_range": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     return (
-        ranked.join(offsets, segs)
-        .withColumn(name, (F.col("_segment_offset") + F.col("_rank") - 1).cast("long"))
-        .drop("_segment_offset", "_rank", "_segment_rows")
+        placed.join(starts, "_range").withColumn(name, F.col("_start") + F.col("_place")).drop("_range", "_place", "_start")
     )
 
 

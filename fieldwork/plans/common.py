@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldwork import settings
 from fieldwork.operators import cleaning, files, history
-from fieldwork.session import materialize
 from fieldwork.sources.tables import Tables
 
 
@@ -21,18 +20,18 @@ def repaired_newest(t: Tables) -> DataFrame:
 
 
 def status_batch(t: Tables, wave: str = settings.CURRENT_WAVE) -> DataFrame:
-    """The ordered, typed status batch of the newest exports, computed once.
+    """The ordered, typed status batch of the newest exports.
 
-    The upsert reads the batch several times (ordering, previous rows,
-    folding), so it is checkpointed rather than recomputed from the exports.
+    Its numbered rows are written once, so that the several reads of the
+    upsert (ordering, previous rows, folding) don't repair the exports again.
     """
-    return materialize(cleaning.prepare_status_batch(repaired_newest(t), t.invite_list, wave))
+    return cleaning.prepare_status_batch(repaired_newest(t), t.invite_list, wave)
 
 
 def replay_batches(t: Tables, wave: str = settings.CURRENT_WAVE) -> DataFrame:
-    """Every day's status batch of the export history, in replay order, computed once."""
+    """Every day's status batch of the export history, in replay order; its numbered rows are written once."""
     daily = files.daily_files(t.export_files)
-    return materialize(history.replay_batches(daily, t.export_rows, t.sample_sheet, t.invite_list, wave))
+    return history.replay_batches(daily, t.export_rows, t.sample_sheet, t.invite_list, wave)
 
 
 def tables(spark: SparkSession, sf_dir: str) -> Tables:

@@ -146,9 +146,12 @@ def test_respondents_counted(spark: SparkSession, sf_dir: str) -> DataFrame:
 def uninvited_online_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repaired online rows the update drops as uninvited, per respondent ID."""
     t = tables(spark, sf_dir)
-    _, dropped = cleaning.split_by_invitation(repaired_newest(t), t.invite_list, settings.CURRENT_WAVE)
-    return dropped.groupBy("id_temp").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("path").alias("files")
+    online = repaired_newest(t).where(F.col("feed") == "online")
+    # Counted before the join, so that an ID shared by very many rows enters it once per file.
+    per_file = online.groupBy("id_temp", "path").agg(F.count(F.lit(1)).alias("_rows"))
+    flagged = cleaning.flag_invited(per_file, t.invite_list, settings.CURRENT_WAVE)
+    return flagged.where(~F.col("_invited")).groupBy("id_temp").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("files")
     )
 
 
@@ -165,14 +168,14 @@ def panel_id_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = ledger.stored_rows(t.wave_ledger, settings.CURRENT_WAVE).select(
         "respondent_id", F.col("panel_id").alias("stored_panel_id")
     )
-    pairs = status_batch(t).join(stored, "respondent_id").where(
-        F.col("panel_id").isNotNull()
-        & F.col("stored_panel_id").isNotNull()
-        & (F.col("panel_id") != F.col("stored_panel_id"))
+    incoming = (
+        status_batch(t).where(F.col("panel_id").isNotNull())
+        .groupBy("respondent_id", "panel_id").agg(F.count(F.lit(1)).alias("_rows"))
     )
+    pairs = incoming.join(stored, "respondent_id").where(F.col("panel_id") != F.col("stored_panel_id"))
     return pairs.groupBy("respondent_id", "stored_panel_id").agg(
         F.array_sort(F.collect_set("panel_id")).alias("batch_panel_ids"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("_rows").alias("rows"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldwork import settings
 from fieldwork.operators import cleaning, files, history, models
 from fieldwork.plans.common import replay_batches, tables
-from fieldwork.session import materialize, run_folder
+from fieldwork.session import materialize, run_folder, stored
 from fieldwork.sources import sinks
 
 PROGRESS_COLUMNS = (
@@ -50,6 +50,13 @@ def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.transitions(files.daily_files(t.export_files), t.export_rows)
 
 
+def status_history_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily exports as a compact history table: one row per period of unchanged status."""
+    t = tables(spark, sf_dir)
+    periods = history.status_periods(files.daily_files(t.export_files), t.export_rows)
+    return stored(periods, run_folder(spark, "status_history_periods") + "/periods")
+
+
 def _timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = tables(spark, sf_dir)
     return history.timeline(files.daily_files(t.export_files), t.export_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldwork import settings
 from fieldwork.functions import file_name, folder_of
 from fieldwork.plans.common import tables
-from fieldwork.session import publish_folder
+from fieldwork.session import publish_folder, run_folder, stored
 from fieldwork.sources import workbooks
 
 
@@ -21,15 +21,13 @@ def read_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed export rows of every landed workbook's first sheet.
 
     Workbooks missing a required column give no rows; they are listed in a
-    validation table written beside the run, so one bad file does not stop
-    the others.
+    table written beside the run, as are broken archives, so one bad file does
+    not stop the others.
     """
-    unzipped = workbooks.unzip_exports(tables(spark, sf_dir).landing_files)
-    report = workbooks.validate_workbooks(unzipped)
-    report.where(~F.col("valid")).write.mode("overwrite").parquet(
-        run_folder(spark, "read_workbooks") + "/invalid_workbooks"
-    )
-    return workbooks.read_workbooks(unzipped)
+    out = run_folder(spark, "read_workbooks")
+    decoded = stored(workbooks.read_archives(tables(spark, sf_dir).landing_files), f"{out}/decoded")
+    workbooks.archive_problems(decoded).write.parquet(f"{out}/invalid_workbooks")
+    return workbooks.sound_rows(decoded).drop("date_time")
 
 
 def workbook_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,8 +63,8 @@ def stage_landing_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
         chosen.withColumnRenamed("source_path", "path"), "path"
     )
     day = settings.RUN_DATE.strftime("%Y%m%d")
-    unzipped = workbooks.unzip_exports(picked.select("path", "content")).join(
-        picked.select("path", "folder", "feed"), "path"
+    unzipped = stored(workbooks.unzip_exports(picked), run_folder(spark, "stage_landing_exports") + "/unzipped").join(
+        chosen.withColumnRenamed("source_path", "path"), "path"
     )
     staged = unzipped.select(
         "folder",

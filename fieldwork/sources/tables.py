@@ -16,6 +16,9 @@ TABLES = (
     "task_log",
     "task_rules",
     "holiday_calendar",
+    "intake_archives",
+    "intake_samples",
+    "reissued_ids",
 )
 
 
@@ -39,6 +42,9 @@ SCHEMAS = {
     "task_log": "event_no bigint, log_id string, task_id int, status int, message string, logged_at timestamp_ntz",
     "task_rules": "gate string, rule string, task_id int, allowed array<int>",
     "holiday_calendar": "holiday date, name string",
+    "intake_archives": "path string, modification_time timestamp, length bigint, content binary",
+    "intake_samples": "path string, modification_time timestamp, length bigint, content binary",
+    "reissued_ids": "change_no bigint, old_id string, new_id string, changed_on date",
 }
 
 

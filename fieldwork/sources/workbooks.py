@@ -9,13 +9,16 @@ The output schemas are declared here and never inferred per file.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import math
 import posixpath
 import re
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork import settings
+from fieldwork.functions import file_name
 from fieldwork.session import qualified, ship_package
 
 UNZIPPED_SCHEMA = "path string, member string, content binary, member_count int"
@@ -34,7 +38,15 @@ VALIDATION_SCHEMA = (
     "path string, member string, missing_columns array<string>, extra_columns array<string>, "
     "valid boolean, data_rows bigint"
 )
-INTEGER_COLUMNS = ("record", "status", "EndPartCode")
+ARCHIVE_ROW_SCHEMA = EXPORT_ROW_SCHEMA + ", date_time string, missing_columns array<string>, problem string"
+SAMPLE_ROW_SCHEMA = (
+    "path string, feed string, row_no bigint, ID string, SampleSource string, PPRespID string, IsTest int"
+)
+INTEGER_COLUMNS = ("record", "status", "EndPartCode", "IsTest")
+# Sheets of a sample workbook and the feed each one describes.
+SAMPLE_SHEETS = {"Online": "online", "Offline": "offline"}
+SAMPLE_COLUMNS = ("ID", "SampleSource", "PPRespID", "IsTest")
+SHEET_ROWS = 1_048_576
 _CHUNK_ROWS = 20_000
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -44,6 +56,36 @@ _WHOLE = re.compile(r"^-?\d+$")
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 _FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+# Built-in number formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a custom number format that stand for themselves: quoted, escaped, padding, colours and conditions.
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
+# What reading a file that broke off or lacks a part raises.
+_BROKEN = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError)
+
+
+class DateCell(float):
+    """The number of a cell that its format shows as a date or a time."""
+
+    day_zero = dt.datetime(1899, 12, 30)
+
+    def time(self) -> dt.datetime:
+        """The date and time shown, rounded to the second."""
+        return self.day_zero + dt.timedelta(seconds=round(self * 86400))
+
+
+class DateCell1904(DateCell):
+    """The same in a workbook that counts its days from 1904."""
+
+    day_zero = dt.datetime(1904, 1, 1)
+
+
+class MissingColumns(ValueError):
+    """A sheet's header lacks the required columns ``names``."""
+
+    def __init__(self, names: list[str]):
+        super().__init__(f"missing columns: {', '.join(names)}")
+        self.names = names
 
 
 def first_member(content: bytes) -> tuple[str, bytes, int]:
@@ -62,22 +104,29 @@ def unzip_exports(landing: DataFrame) -> DataFrame:
     """
 
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {"path": [], "member": [], "content": [], "member_count": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    name, data, count = first_member(content)
-                except (zipfile.BadZipFile, ValueError) as err:
-                    raise ValueError(f"cannot open archive {path}: {err}") from err
-                out["path"].append(path)
-                out["member"].append(name)
-                out["content"].append(data)
-                out["member_count"].append(count)
-            yield pd.DataFrame(out)
+        for path, content in _files(batches):
+            try:
+                name, data, count = first_member(content)
+            except (zipfile.BadZipFile, ValueError) as err:
+                raise ValueError(f"cannot open archive {path}: {err}") from err
+            yield pd.DataFrame({"path": [path], "member": [name], "content": [data], "member_count": [count]})
 
     ship_package(landing.sparkSession)
-    zips = landing.where(F.col("path").endswith(".zip")).select("path", "content")
-    return zips.mapInPandas(unzip, UNZIPPED_SCHEMA)
+    return _dealt(zip_files(landing)).mapInPandas(unzip, UNZIPPED_SCHEMA)
+
+
+def zip_files(listing: DataFrame) -> DataFrame:
+    return listing.where(F.col("path").endswith(".zip"))
+
+
+def _dealt(listing: DataFrame) -> DataFrame:
+    """Paths and contents, spread so that a task holds about one partition size of file bytes."""
+    return listing.select("path", "content").hint("rebalance")
+
+
+def _files(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    for pdf in batches:
+        yield from zip(pdf["path"], pdf["content"])
 
 
 def _column_index(letters: str) -> int:
@@ -87,21 +136,45 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _first_sheet_name(book: zipfile.ZipFile) -> str:
-    try:
-        wb = ET.fromstring(book.read("xl/workbook.xml"))
-        sheet = wb.find(f"{_MAIN}sheets/{_MAIN}sheet")
-        rid = sheet.get(f"{_REL}id")
-        rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels.findall(f"{_PKG_REL}Relationship"):
-            if rel.get("Id") == rid:
-                target = rel.get("Target")
-                if target.startswith("/"):
-                    return target.lstrip("/")
-                return posixpath.normpath(posixpath.join("xl", target))
-    except KeyError:
-        pass
-    return "xl/worksheets/sheet1.xml"
+def _sheet_part(book: zipfile.ZipFile, name: str | None) -> str:
+    """The part that holds the sheet ``name``, or the first sheet."""
+    if "xl/workbook.xml" not in book.namelist() and name is None:
+        return "xl/worksheets/sheet1.xml"
+    sheets = ET.fromstring(book.read("xl/workbook.xml")).findall(f"{_MAIN}sheets/{_MAIN}sheet")
+    rid = next((s.get(f"{_REL}id") for s in sheets if name in (None, s.get("name"))), None)
+    if rid is None:
+        raise ValueError(f"workbook has no sheet {name or ''}")
+    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall(f"{_PKG_REL}Relationship") if r.get("Id") == rid)
+    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show dates or times."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    styles = ET.fromstring(book.read("xl/styles.xml"))
+    dates = _DATE_FORMATS | {
+        int(f.get("numFmtId"))
+        for f in styles.findall(f"{_MAIN}numFmts/{_MAIN}numFmt")
+        if re.search("[dmyhs]", _FORMAT_LITERAL.sub("", f.get("formatCode")), re.IGNORECASE)
+    }
+    cells = styles.findall(f"{_MAIN}cellXfs/{_MAIN}xf")
+    return {str(i) for i, xf in enumerate(cells) if int(xf.get("numFmtId") or 0) in dates}
+
+
+def _date_kind(book: zipfile.ZipFile) -> type[DateCell]:
+    if "xl/workbook.xml" not in book.namelist():
+        return DateCell
+    properties = ET.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    since_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    return DateCell1904 if since_1904 else DateCell
+
+
+def _text(item: ET.Element) -> str:
+    """A text item's own text or that of its formatted runs, without reading aids."""
+    runs = item.findall(f"{_MAIN}t") + item.findall(f"{_MAIN}r/{_MAIN}t")
+    return _unescaped("".join(t.text or "" for t in runs))
 
 
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
@@ -110,17 +183,20 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     except KeyError:
         return []
     root = ET.fromstring(data)
-    return [_unescaped("".join(t.text or "" for t in si.iter(f"{_MAIN}t"))) for si in root.findall(f"{_MAIN}si")]
+    return [_text(si) for si in root.findall(f"{_MAIN}si")]
 
 
-def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
-    """(sheet row number, {column index: value}) of the first sheet's rows with a cell.
+def iter_sheet_rows(content: bytes, name: str | None = None) -> Iterator[tuple[int, dict[int, object]]]:
+    """(sheet row number, {column index: value}) of the rows with a cell in the sheet ``name``, or the first sheet.
 
-    Text cells give ``str``, numeric cells ``float``, booleans ``bool``.
+    Text cells give ``str``, numeric cells ``int`` or ``float``, those shown as
+    a date or time :class:`DateCell`, booleans ``bool``.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
-        with book.open(_first_sheet_name(book)) as sheet:
+        dates = _date_styles(book)
+        date_kind = _date_kind(book)
+        with book.open(_sheet_part(book, name)) as sheet:
             row_no = 0
             for _, elem in ET.iterparse(sheet, events=("end",)):
                 if elem.tag != f"{_MAIN}row":
@@ -135,7 +211,8 @@ def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                     kind = c.get("t")
                     v = c.find(f"{_MAIN}v")
                     if kind == "inlineStr":
-                        value: object = _unescaped("".join(t.text or "" for t in c.iter(f"{_MAIN}t")))
+                        inline = c.find(f"{_MAIN}is")
+                        value: object = "" if inline is None else _text(inline)
                     elif v is None or v.text is None:
                         continue
                     elif kind == "s":
@@ -144,6 +221,8 @@ def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                         value = v.text
                     elif kind == "b":
                         value = v.text == "1"
+                    elif c.get("s") in dates:
+                        value = date_kind(v.text)
                     else:
                         value = int(v.text) if _WHOLE.match(v.text) else float(v.text)
                     cells[col] = value
@@ -189,54 +268,114 @@ def _header(cells: dict[int, object]) -> dict[str, int]:
     return names
 
 
+def _sheet_chunks(
+    path: str, content: bytes, required: tuple[str, ...], sheet: str | None = None
+) -> Iterator[pd.DataFrame]:
+    """A sheet's ``required`` columns as typed rows, in frames of bounded size.
+
+    Row 1 is the header, matched exactly; other columns are ignored. Empty
+    cells and missing tokens are NULL. ``date_time`` is the time of a ``date``
+    cell that is formatted as one. Raises :class:`MissingColumns`.
+    """
+    rows = iter_sheet_rows(content, sheet)
+    row_no, cells = next(rows, (0, {}))
+    header = _header(cells) if row_no == 1 else {}
+    missing = sorted(set(required) - set(header))
+    if missing:
+        raise MissingColumns(missing)
+    out: dict[str, list] = {c: [] for c in ("path", "row_no", *required, "date_time")}
+    for row_no, cells in rows:
+        out["path"].append(path)
+        out["row_no"].append(row_no - 1)
+        for name in required:
+            value = cells.get(header[name])
+            if value is not None:
+                value = _as_int(value, f"{path} row {row_no} {name}") if name in INTEGER_COLUMNS else _as_text(value)
+            out[name].append(value)
+        date = cells.get(header["date"]) if "date" in header else None
+        out["date_time"].append(str(date.time()) if isinstance(date, DateCell) else None)
+        if len(out["path"]) >= _CHUNK_ROWS:
+            yield _typed(out)
+            out = {c: [] for c in out}
+    if out["path"]:
+        yield _typed(out)
+
+
 def read_workbooks(unzipped: DataFrame) -> DataFrame:
     """Typed export rows of each workbook's first sheet.
 
-    Row 1 is the header, matched exactly; other columns are ignored. A
-    workbook that lacks a required column yields no rows (see
-    :func:`validate_workbooks`). Empty cells and missing tokens are NULL.
+    A workbook that lacks a required column yields no rows (see
+    :func:`validate_workbooks`).
     """
-    required = settings.EXPORT_COLUMNS
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rows = iter_sheet_rows(content)
-                header = None
-                out: dict[str, list] = {c: [] for c in ("path", "row_no", *required)}
-                for row_no, cells in rows:
-                    if header is None:
-                        header = _header(cells) if row_no == 1 else {}
-                        if row_no == 1:
-                            if any(c not in header for c in required):
-                                break
-                            continue
-                        break
-                    out["path"].append(path)
-                    out["row_no"].append(row_no - 1)
-                    for name in required:
-                        value = cells.get(header[name])
-                        if name in INTEGER_COLUMNS:
-                            out[name].append(None if value is None else _as_int(value, f"{path} row {row_no} {name}"))
-                        else:
-                            out[name].append(None if value is None else _as_text(value))
-                    if len(out["path"]) >= _CHUNK_ROWS:
-                        yield _typed(out)
-                        out = {c: [] for c in out}
-                if out["path"]:
-                    yield _typed(out)
+        for path, content in _files(batches):
+            try:
+                for chunk in _sheet_chunks(path, content, settings.EXPORT_COLUMNS):
+                    yield chunk.drop(columns="date_time")
+            except MissingColumns:
+                continue
 
     ship_package(unzipped.sparkSession)
     return unzipped.select("path", "content").mapInPandas(decode, EXPORT_ROW_SCHEMA)
 
 
+def read_archives(listing: DataFrame) -> DataFrame:
+    """Export rows and problems of every ``.zip`` file of a binary file listing, in one pass.
+
+    Rows are those of the first member's first sheet, with ``date_time``. An
+    archive that is broken or lacks required columns has a row with
+    ``problem`` (and ``missing_columns``) instead; a sheet that breaks off may
+    have rows beside it, which :func:`sound_rows` leaves out.
+    """
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path, content in _files(batches):
+            empty = {c: [None] for c in ("row_no", *settings.EXPORT_COLUMNS, "date_time")}
+            try:
+                for chunk in _sheet_chunks(path, first_member(content)[1], settings.EXPORT_COLUMNS):
+                    yield chunk.assign(missing_columns=None, problem=None)
+            except MissingColumns as err:
+                yield _typed({"path": [path], **empty}).assign(missing_columns=[err.names], problem=str(err))
+            except _BROKEN as err:
+                yield _typed({"path": [path], **empty}).assign(missing_columns=None, problem=f"broken: {err}")
+
+    ship_package(listing.sparkSession)
+    return _dealt(zip_files(listing)).mapInPandas(decode, ARCHIVE_ROW_SCHEMA)
+
+
+def archive_problems(decoded: DataFrame) -> DataFrame:
+    """The archives that :func:`read_archives` could not use, and why."""
+    return decoded.where(F.col("problem").isNotNull()).select("path", "missing_columns", "problem")
+
+
+def sound_rows(decoded: DataFrame) -> DataFrame:
+    """The export rows of archives without a problem."""
+    rows = decoded.where(F.col("problem").isNull()).drop("missing_columns", "problem")
+    return rows.join(archive_problems(decoded).select("path"), "path", "left_anti")
+
+
+def read_sample_workbooks(listing: DataFrame) -> DataFrame:
+    """The sample frame of every ``sample_frame.xlsx`` in a binary file listing.
+
+    Each feed has its own sheet, found by name. A missing sheet or column is
+    an error, since a repair without its sample would lose respondents.
+    """
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path, content in _files(batches):
+            for sheet, feed in SAMPLE_SHEETS.items():
+                for chunk in _sheet_chunks(path, content, SAMPLE_COLUMNS, sheet):
+                    yield chunk.drop(columns="date_time").assign(feed=feed)
+
+    ship_package(listing.sparkSession)
+    books = listing.where(file_name("path") == "sample_frame.xlsx")
+    return _dealt(books).mapInPandas(decode, SAMPLE_ROW_SCHEMA)
+
+
 def _typed(out: dict[str, list]) -> pd.DataFrame:
-    pdf = pd.DataFrame(out)
-    for c in ("row_no", "record"):
-        pdf[c] = pdf[c].astype("Int64")
-    for c in ("status", "EndPartCode"):
-        pdf[c] = pdf[c].astype("Int32")
-    return pdf
+    kinds = {"row_no": "Int64", "record": "Int64", "status": "Int32", "EndPartCode": "Int32", "IsTest": "Int32"}
+    return pd.DataFrame(out).astype({c: kind for c, kind in kinds.items() if c in out})
 
 
 def validate_workbooks(unzipped: DataFrame) -> DataFrame:
@@ -346,7 +485,7 @@ def write_bytes(path: str, data: bytes) -> None:
     """
     from pyarrow import fs as pafs
 
-    filesystem, target = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    filesystem, target = pafs.FileSystem.from_uri(quote(path if "://" in path else "file://" + path, safe=":/@"))
     parent = posixpath.dirname(target)
     filesystem.create_dir(parent, recursive=True)
     partial = f"{parent}/.{posixpath.basename(target)}.{uuid.uuid4().hex}.partial"
@@ -372,12 +511,18 @@ def write_files(named: DataFrame, root: str) -> DataFrame:
     return named.select("name", "content").mapInPandas(put, "name string, length bigint")
 
 
+def check_sheet_rows(name: str, rows: int) -> None:
+    """Fail when a sheet cannot hold a header and ``rows`` rows."""
+    if rows >= SHEET_ROWS:
+        raise ValueError(f"{name}: {rows} rows do not fit a sheet of {SHEET_ROWS} rows with its header")
+
+
 def write_workbooks(df: DataFrame, root: str, by: tuple[str, ...], name: Column, columns: tuple[str, ...], order_by: tuple[str, ...]) -> DataFrame:
     """Write one workbook per group of ``by``, rows in ``order_by`` order.
 
     Each group becomes one file named by ``name`` (evaluated per row, equal
-    within a group) under ``root``; a group is one workbook, so at most one
-    sheet's worth of rows. Returns the written names and sizes.
+    within a group) under ``root``. A group with more rows than a sheet can
+    hold is an error. Returns the written names and sizes.
     """
     base = qualified(df.sparkSession, root.rstrip("/"))
     cols = list(columns)
@@ -385,6 +530,7 @@ def write_workbooks(df: DataFrame, root: str, by: tuple[str, ...], name: Column,
     def encode(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(list(order_by), kind="mergesort")
         target = pdf["_name"].iloc[0]
+        check_sheet_rows(target, len(pdf))
         data = encode_workbook(pdf[cols].astype(object).where(pdf[cols].notna(), None))
         write_bytes(f"{base}/{target}", data)
         return pd.DataFrame({"name": [target], "length": [len(data)]})
