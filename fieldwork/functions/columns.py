@@ -13,7 +13,7 @@ from fieldwork import settings
 
 # month/day/year hour:minute, one or two digits per field, four for the year.
 # \z anchors at the very end: Java's $ would also accept a trailing newline.
-_COMPLETION_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+_COMPLETION_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} +[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,15 +32,21 @@ def parse_completion_ts(text: Column | str, native: Column | str | None = None)
     collapsed; blank, padded, seconds, ISO and impossible dates give NULL. A
     cell that a reader already decoded as a date-time (``native``) is kept.
     """
-    t = F.regexp_replace(_col(text), " {2,}", " ")
+    t = _col(text)
+    day, time = F.substring_index(t, " ", 1), F.substring_index(t, " ", -1)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _COMPLETION_TIME, i).cast("int")
+    def part(of: Column, mark: str, i: int) -> Column:
+        return F.split_part(of, F.lit(mark), F.lit(i)).cast("int")
 
     parsed = F.when(
         t.rlike(_COMPLETION_TIME),
         F.try_make_timestamp_ntz(
-            years=part(3), months=part(1), days=part(2), hours=part(4), mins=part(5), secs=F.lit(0)
+            years=part(day, "/", 3),
+            months=part(day, "/", 1),
+            days=part(day, "/", 2),
+            hours=part(time, ":", 1),
+            mins=part(time, ":", 2),
+            secs=F.lit(0),
         ),
     )
     if native is None:

@@ -133,10 +133,9 @@ def exact_lower_median(values: DataFrame, by: str, value: str) -> DataFrame:
 
 
 def repair_history(export_files: DataFrame, export_rows: DataFrame, sample: DataFrame) -> DataFrame:
-    """The repair (ID backfill and sample join) applied to every export file."""
-    cat = files.export_catalogue(export_files).select("path", "feed")
-    rows = files.rows_of_files(cat, export_rows)
-    return cleaning.repair_exports(rows, sample)
+    """The repair (ID backfill and sample join) applied to every export file, with its ``name_date``."""
+    rows = files.rows_of_files(files.export_catalogue(export_files), export_rows, extra=("name_date",))
+    return cleaning.repair_exports(rows, sample, extra=("name_date",))
 
 
 def replay_batches(

@@ -30,11 +30,8 @@ def repair_export_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repair applied to every export file, published by feed and name date."""
     t = tables(spark, sf_dir)
     repaired = history.repair_history(t.export_files, t.export_rows, t.sample_sheet)
-    dated = repaired.join(
-        files.export_catalogue(t.export_files).select("path", "name_date"), "path"
-    )
     out = run_folder(spark, "repair_export_history") + "/repaired"
-    sinks.publish_by_name_date(dated, out)
+    sinks.publish_by_name_date(repaired, out)
     return spark.read.parquet(out).select(*cleaning.REPAIRED_COLUMNS)
 
 
