@@ -8,7 +8,9 @@ says little. A text is judged by two length-normalised log-likelihood ratios,
 that of the whole text and that of its most toxic passage, which a long
 harmless text cannot dilute; a logistic fit turns them into a probability.
 
-Words are hashed to 2^21 places, so the models have one size for any corpus.
+Words are told apart by 64-bit hashes. The models hold every word of the
+labelled texts; all others are equally unknown to both classes and share one
+ratio.
 """
 
 from __future__ import annotations
@@ -34,9 +36,8 @@ PASSAGE = 1
 DISCOUNT = 0.9
 #: Weight of a uniform distribution in the shared one: a single occurrence is weak evidence.
 UNIFORM = 0.99
-_BITS = 21
-_PLACES = 1 << _BITS
-_CONTEXTS = 16
+#: The uniform distribution gives a word the chance of one in so many.
+WORDS = 1 << 21
 _SLICE = 1 << 21
 
 _POWERS = np.cumprod(np.array([1] + [0x9E3779B97F4A7C15] * 1023, np.uint64))
@@ -44,7 +45,7 @@ _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
 def words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Some texts at a time: the first one's number, the words' places, and where each text's begin and end.
+    """Some texts at a time: the first one's number, the words' hashes, and where each text's begin and end.
 
     Words are runs of letters in lower case, and of any characters beyond ASCII.
     """
@@ -68,17 +69,25 @@ def words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             value = np.where(letter[:-1], (part.astype(np.uint64) + np.uint64(1)) * _POWERS[place & 1023], np.uint64(0))
             hashed = np.add.reduceat(value, starts)
             hashed ^= hashed >> np.uint64(31)
-            hashed = (hashed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - _BITS)
+            hashed *= np.uint64(0xBF58476D1CE4E5B9)
         else:
             hashed = np.zeros(0, np.uint64)
-        yield at, hashed.astype(np.int64), np.searchsorted(starts, bounds)
+        yield at, hashed.view(np.int64), np.searchsorted(starts, bounds)
         at = to
 
 
+def places(known: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Where each word stands among the ``known`` ones, whose last place is for all others."""
+    at = np.searchsorted(known, word)
+    at[known[at] != word] = len(known) - 1
+    return at
+
+
 @dataclass
 class Model:
-    """Log-likelihood ratio of every word place, and the logistic weights of the two ratios and the constant."""
+    """Log-likelihood ratio of every known word, and the logistic weights of the two ratios and the constant."""
 
+    known: np.ndarray  # sorted hashes; the last place is for all other words
     ratio: np.ndarray
     weights: np.ndarray
     passage: int = PASSAGE
@@ -89,7 +98,7 @@ class Model:
         for at, word, bounds in words(texts):
             if not len(word):
                 continue
-            sums = np.concatenate(([0.0], np.cumsum(self.ratio[word], dtype=np.float64)))
+            sums = np.concatenate(([0.0], np.cumsum(self.ratio[places(self.known, word)], dtype=np.float64)))
             begins, ends = bounds[:-1], bounds[1:]
             size = ends - begins
             some = size > 0
@@ -126,8 +135,8 @@ def fit_logistic(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-2)
 
 
 def ratios(toxic: np.ndarray, ordinary: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Each word place's log-likelihood ratio, from both classes' counts and the shared numbers of contexts."""
-    shared = (1 - UNIFORM) * contexts / max(contexts.sum(), 1) + UNIFORM / len(contexts)
+    """Each known word's log-likelihood ratio, from both classes' counts and the shared numbers of contexts."""
+    shared = (1 - UNIFORM) * contexts / max(contexts.sum(), 1) + UNIFORM / WORDS
 
     def smoothed(count: np.ndarray) -> np.ndarray:
         total = count.sum()
@@ -138,25 +147,29 @@ def ratios(toxic: np.ndarray, ordinary: np.ndarray, contexts: np.ndarray) -> np.
     return np.log(smoothed(toxic) / smoothed(ordinary)).astype(np.float32)
 
 
-def _contexts(docs: DataFrame) -> np.ndarray:
-    """In how many contexts each word place stands, estimated from which of 16 hashes the words before it have."""
+def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """After how many different words each ``known`` word stands in the texts; a text's beginning counts as one."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = np.zeros(_PLACES * _CONTEXTS, bool)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, word, bounds in words(batch["text"]):
-                before = np.concatenate(([0], word[:-1])) if len(word) else word
-                before[bounds[:-1][bounds[:-1] < len(word)]] = 0
-                met[word * _CONTEXTS + before % _CONTEXTS] = True
-        bits = np.packbits(met).view(np.int16)
-        place = np.flatnonzero(bits)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(bits[place])], ["place", "met"])
-
-    met = docs.select("text").mapInArrow(collect, "place bigint, met smallint").groupBy("place").agg(F.bit_or("met").alias("met"))
-    table = met.toArrow()  # one row a place
-    out = np.zeros(_PLACES)
-    free = _CONTEXTS - np.bitwise_count(table["met"].to_numpy().view(np.uint16)).astype(float)
-    out[table["place"].to_numpy()] = -_CONTEXTS * np.log(np.maximum(free, 0.5) / _CONTEXTS)
+                place, last = places(shared.value, word), len(shared.value) - 1
+                some = place < last
+                # Known words go by their place, which compresses better than a hash when shuffled.
+                before = np.roll(np.where(some, place, word), 1)
+                before[bounds[:-1][bounds[:-1] < len(word)]] = last
+                place, before = place[some], before[some]
+                order = np.lexsort((before, place))
+                place, before = place[order], before[order]
+                new = np.ones(len(place), bool)
+                new[1:] = (place[1:] != place[:-1]) | (before[1:] != before[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(place[new]), pa.array(before[new])], ["place", "before"])
+
+    met = docs.select("text").mapInArrow(pairs, "place bigint, before bigint").distinct()
+    table = met.groupBy("place").agg(F.count("*").alias("n")).toArrow()  # one row a known word
+    out = np.zeros(len(known))
+    out[table["place"].to_numpy()] = table["n"].to_numpy()
     return out
 
 
@@ -168,7 +181,6 @@ def train(docs: DataFrame, labels: DataFrame, passage: int = PASSAGE) -> Model:
     both classes every text scores a half.
     """
     ship_package(docs.sparkSession)
-    contexts = _contexts(docs)
     known = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("_id"), "toxic").distinct()
     some = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("_id"), "_id").limit(LABELLED) for t in (0, 1)]
     sample = F.broadcast(some[0].unionByName(some[1]))  # bounded by LABELLED
@@ -181,25 +193,23 @@ def train(docs: DataFrame, labels: DataFrame, passage: int = PASSAGE) -> Model:
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((FOLDS, 2, _PLACES), np.int32)
         for batch in batches:
             kind = batch["fold"].to_numpy() * 2 + batch["toxic"].to_numpy()
             for at, word, bounds in words(batch["text"]):
                 owner = np.repeat(kind[at : at + len(bounds) - 1], np.diff(bounds))
                 for k in np.unique(owner):
-                    np.add.at(sums[k // 2, k % 2], word[owner == k], 1)
-        for part, (ordinary, toxic) in enumerate(sums):
-            place = np.flatnonzero(ordinary + toxic)
-            columns = [np.full(len(place), part), place, *(x[place].astype(np.int64) for x in (ordinary, toxic))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["fold", "place", "ordinary", "toxic"])
-
-    counts = texts.mapInArrow(count, "fold bigint, place bigint, ordinary bigint, toxic bigint")
-    table = counts.groupBy("fold", "place").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-    sums = np.zeros((2, FOLDS, _PLACES))
-    for part, name in zip(sums, ("ordinary", "toxic")):
-        part[table["fold"].to_numpy(), table["place"].to_numpy()] = table[name].to_numpy()
-    ordinary, toxic = sums.sum(axis=1)
-    folds = [Model(ratios(toxic - t, ordinary - o, contexts), np.zeros(3), passage) for o, t in zip(*sums)]
+                    found, times = np.unique(word[owner == k], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), k)), pa.array(found), pa.array(times)], ["kind", "word", "n"])
+
+    counts = texts.mapInArrow(count, "kind int, word bigint, n bigint").groupBy("kind", "word").agg(F.sum("n").alias("n"))
+    table = counts.toArrow()  # bounded by LABELLED
+    known = np.append(np.unique(table["word"].to_numpy()), np.iinfo(np.int64).max)
+    sums = np.zeros((FOLDS * 2, len(known)))
+    sums[table["kind"].to_numpy(), places(known, table["word"].to_numpy())] = table["n"].to_numpy()
+    sums = sums.reshape(FOLDS, 2, len(known))
+    ordinary, toxic = sums.sum(axis=0)
+    contexts = count_contexts(docs, known)
+    folds = [Model(known, ratios(toxic - t, ordinary - o, contexts), np.zeros(3), passage) for o, t in sums]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +219,7 @@ def train(docs: DataFrame, labels: DataFrame, passage: int = PASSAGE) -> Model:
                 yield pa.RecordBatch.from_arrays([pa.array(mean), pa.array(most), own["toxic"]], ["mean", "most", "toxic"])
 
     points = texts.mapInArrow(measure, "mean double, most double, toxic int").toPandas()  # bounded by LABELLED
-    model = Model(ratios(toxic, ordinary, contexts), np.zeros(3), passage)
+    model = Model(known, ratios(toxic, ordinary, contexts), np.zeros(3), passage)
     if points["toxic"].nunique() == 2:
         model.weights = fit_logistic(points[["mean", "most"]].to_numpy(), points["toxic"].to_numpy())
     return model

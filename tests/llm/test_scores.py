@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fieldwork.llm import language_id, toxicity
@@ -60,6 +61,22 @@ def test_toxicity_of_held_out_texts(spark):
     assert got[900] == got[901] < 0.5 < got[902]
 
 
+def test_words_are_told_apart_and_contexts_counted_in_full(spark):
+    """The texts are made up for the test; the hashes of tokinemiyoto and of the insult begin with the same 21 bits."""
+    rng = np.random.default_rng(7)
+    rows = [(i, text(rng, "aa", 30) + " zounderkite" * (i % 4 == 0), None, None) for i in range(400)]
+    rows += [(900, text(rng, "aa", 30) + " tokinemiyoto", None, None), (901, text(rng, "aa", 30) + " zounderkite", None, None)]
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r.doc_id: r.toxicity for r in toxicity.score(docs, toxicity.train(docs, known)).where("doc_id >= 900").collect()}
+    assert got[900] < 0.5 < got[901]
+
+    _, (word, *_), _ = next(toxicity.words(pa.array(["mito"])))
+    texts = [(i, " ".join(f"{chr(97 + k // 26)}{chr(97 + k % 26)} mito" for k in range(i, i + 200)), None, None) for i in (0, 100, 300)]
+    hashes = np.array([word, np.iinfo(np.int64).max])
+    assert toxicity.count_contexts(spark.createDataFrame(texts, DOCS), hashes).tolist() == [500, 0]
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None, None)], DOCS)
     known = spark.createDataFrame([], "doc_id bigint, toxic int")
