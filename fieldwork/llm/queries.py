@@ -4,10 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import cover_tree, language_id, mixing, multi_index, pieces, repeated_text, simhash, token_files, toxicity
+from fieldwork.llm import (
+    cover_tree,
+    filter_audit,
+    item_search,
+    language_id,
+    mixing,
+    multi_index,
+    pieces,
+    repeated_text,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from fieldwork.session import run_folder, stored
 from fieldwork.sources.tables import read_table
 
@@ -81,3 +94,34 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read_table(spark, root, "documents")
     return token_files.read_documents(token_files.write_token_files(docs, run_folder(spark, "token-files"), tokenizer, end_id=2))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens, and whether they exceed a context of 1,024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return item_search.best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), 10)
+
+
+def quality_filters() -> dict[str, Column]:
+    """When a document fails: A under 200 words, B under half of them different, C over 2 % capitals, D markup characters."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"([^\x20\x09-\x0D]+)"), F.lit(1))
+    capitals = F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))
+    return {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * capitals > 2 * F.length(text),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality filters and the removal of copies do in every order, for each source."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return filter_audit.interactions(docs, labels, "source", quality_filters(), "E", run_folder(spark, "filter-audit"))
