@@ -11,9 +11,8 @@ from fieldwork.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are less likely toxic than not, by a model learned from the ``labels``."""
-    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < 0.5).drop("toxicity")
+    """Documents that are less likely toxic than not, by a model learned from the ``labels``; empty texts stay."""
+    return toxicity.without_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,9 +33,12 @@ _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # piece types of the model format
 _UNIGRAM, _BPE = 1, 2  # model types
 #: An unknown character scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
-_MEMORY = 1 << 20
+#: Memory for words seen before and for pieces that stay beside each other, in bytes a worker each.
+_MEMORY = 64 << 20
+#: What an entry takes beside its characters.
+_ENTRY = 200
 #: Texts whose words are sorted together.
-_TEXTS = 1000
+_TEXTS = 250
 
 
 class Pieces:
@@ -63,15 +66,9 @@ class Pieces:
             ends.setdefault(piece[-2:], set()).add(len(piece))
         self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
         self.worst = min(self.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self.surface = [self._surface(p.piece, p.type) for p in model.pieces]
         self.beside: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _surface(piece: str, kind: int) -> bytes:
-        if kind == _BYTE:
-            return bytes([int(piece[3:5], 16)])
-        return piece.replace(MARK, " ").encode() if kind == _NORMAL else " ⁇ ".encode() if kind == _UNKNOWN else b""
+        self.room = _MEMORY
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging the best pair, the first of equals, leaves at last."""
@@ -133,13 +130,31 @@ class Pieces:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The texts' ids."""
         split = [_WORDS(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        for memory in (self.known, self.beside):
-            if len(memory) > _MEMORY:
-                memory.clear()
+        if self.room < 0:
+            self.known.clear()
+            self.room = _MEMORY
+        if len(self.beside) > _MEMORY // _ENTRY:
+            self.beside.clear()
         for word, found in self.segment(sorted(set(itertools.chain.from_iterable(split)).difference(self.known))):
             self.known[word] = np.array(found, np.int32).tobytes()
+            self.room -= _ENTRY + len(word) + 4 * len(found)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
+
+class Surfaces:
+    """What each piece reads as; all that decoding needs of a model."""
+
+    def __init__(self, data: bytes):
+        from sentencepiece import sentencepiece_model_pb2
+
+        self.surface = [self._surface(p.piece, p.type) for p in sentencepiece_model_pb2.ModelProto.FromString(data).pieces]
+
+    @staticmethod
+    def _surface(piece: str, kind: int) -> bytes:
+        if kind == _BYTE:
+            return bytes([int(piece[3:5], 16)])
+        return piece.replace(MARK, " ").encode() if kind == _NORMAL else " ⁇ ".encode() if kind == _UNKNOWN else b""
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no UTF-8 give replacement characters."""
         text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -151,6 +166,11 @@ def _pieces(data: bytes) -> Pieces:
     return Pieces(data)
 
 
+@functools.lru_cache(maxsize=1)
+def _surfaces(data: bytes) -> Surfaces:
+    return Surfaces(data)
+
+
 def _shared(df: DataFrame, model: str):
     ship_package(df.sparkSession)
     with open(model, "rb") as file:
@@ -167,11 +187,12 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            found = [x for at in range(0, len(texts), _TEXTS) for x in _pieces(data.value).encode(texts[at : at + _TEXTS])]
-            bounds = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found or [np.zeros(0, np.int32)])))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "pieces"])
+            for at in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                found = _pieces(data.value).encode([t or "" for t in part["text"].to_pylist()])
+                bounds = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "pieces"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, pieces array<int>")
 
@@ -182,8 +203,10 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = _pieces(data.value)
-            texts = [own.decode(x.values.to_numpy() if x.is_valid else np.zeros(0, int)) for x in batch["pieces"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            own = _surfaces(data.value)
+            for at in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                texts = [own.decode(x.values.to_numpy() if x.is_valid else np.zeros(0, int)) for x in part["pieces"]]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id bigint, pieces array<int>, decoded string")

@@ -38,7 +38,8 @@ DISCOUNT = 0.9
 UNIFORM = 0.99
 #: The uniform distribution gives a word the chance of one in so many.
 WORDS = 1 << 21
-_SLICE = 1 << 21
+#: Bytes of text taken apart at a time; the arrays for it take about 70 times as much.
+_SLICE = 1 << 17
 
 _POWERS = np.cumprod(np.array([1] + [0x9E3779B97F4A7C15] * 1023, np.uint64))
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -238,6 +239,18 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
 
 
+def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is toxic with a probability below ``limit``; whatever columns they have."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch["text"]) < limit))
+
+    ship_package(docs.sparkSession)
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id``, ``held_out`` and ``toxicity`` of every document.
 

@@ -68,8 +68,12 @@ def test_words_are_told_apart_and_contexts_counted_in_full(spark):
     rows += [(900, text(rng, "aa", 30) + " tokinemiyoto", None, None), (901, text(rng, "aa", 30) + " zounderkite", None, None)]
     known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
     docs = spark.createDataFrame(rows, DOCS)
-    got = {r.doc_id: r.toxicity for r in toxicity.score(docs, toxicity.train(docs, known)).where("doc_id >= 900").collect()}
+    model = toxicity.train(docs, known)
+    got = {r.doc_id: r.toxicity for r in toxicity.score(docs, model).where("doc_id >= 900").collect()}
     assert got[900] < 0.5 < got[901]
+    kept = toxicity.without_toxic(docs.withColumn("toxicity", F.lit("clash")), model)
+    assert kept.columns == [*docs.columns, "toxicity"]
+    assert [r.doc_id for r in kept.where("doc_id >= 900").collect()] == [900]
 
     _, (word, *_), _ = next(toxicity.words(pa.array(["mito"])))
     texts = [(i, " ".join(f"{chr(97 + k // 26)}{chr(97 + k % 26)} mito" for k in range(i, i + 200)), None, None) for i in (0, 100, 300)]
