@@ -2,6 +2,8 @@
 
 from fieldwork.functions.columns import (
     backfill_id,
+    clock_seconds,
+    clock_time,
     completion_date,
     count_where,
     export_feed,
@@ -18,6 +20,8 @@ from fieldwork.functions.columns import (
 
 __all__ = [
     "backfill_id",
+    "clock_seconds",
+    "clock_time",
     "completion_date",
     "count_where",
     "export_feed",

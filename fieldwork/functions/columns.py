@@ -6,6 +6,8 @@ it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,6 +84,17 @@ def normalize_part_code(code: Column | str) -> Column:
     return F.when(_col(code) == 1, F.lit(1))
 
 
+def clock_time(value: dt.datetime) -> Column:
+    """A wall-clock time as a zone-less literal, whatever zones this process and the session are in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def clock_seconds(ts: Column | str) -> Column:
+    """Seconds of a zone-less time since 1970 on the same clock, so that differences ignore the session's zone."""
+    x = _col(ts)
+    return F.unix_date(F.to_date(x)) * 86400.0 + F.hour(x) * 3600 + F.minute(x) * 60 + F.date_part(F.lit("SECOND"), x)
+
+
 def snapshot_name(prefix: Column | str, ts: Column | str, archived: bool = False) -> Column:
     """Dated file name of a snapshot.
 

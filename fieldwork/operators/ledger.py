@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork import settings
-from fieldwork.functions import normalize_part_code
+from fieldwork.functions import clock_time, normalize_part_code
 from fieldwork.operators.ordering import with_previous
 
 LEDGER_COLUMNS = (
@@ -214,6 +214,6 @@ def upsert_status(
     stored = stored_rows(ledger, wave)
     others = ledger.where(~F.col("wave").eqNullSafe(F.lit(wave)))
     folded = fold_into_ledger(
-        stored, batch, wave, F.lit(run_ts).cast("timestamp_ntz"), mode=mode, bucket_rows=bucket_rows
+        stored, batch, wave, clock_time(run_ts), mode=mode, bucket_rows=bucket_rows
     )
     return others.select(*LEDGER_COLUMNS).unionByName(folded.select(*LEDGER_COLUMNS))

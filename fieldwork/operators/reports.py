@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork import settings
-from fieldwork.functions import count_where, vendor_status_counts
+from fieldwork.functions import clock_time, count_where, vendor_status_counts
 
 COUNT_COLUMNS = ("completed", "disqualified", "over_quota", "in_progress", "part_one_only")
 TOTAL_LABEL = "Total"
@@ -35,7 +35,7 @@ def filter_wave(ledger: DataFrame, wave: str = settings.CURRENT_WAVE) -> DataFra
 
 def updated_after(df: DataFrame, cutoff: dt.datetime = settings.PANEL_CUTOFF, col: str = "LastUpdateDate") -> DataFrame:
     """Rows updated strictly after ``cutoff``; a NULL time is dropped."""
-    return df.where(F.col(col) > F.lit(cutoff).cast("timestamp_ntz"))
+    return df.where(F.col(col) > clock_time(cutoff))
 
 
 def classify_channel(segment: Column | str = "SegmentName", survey_type: Column | str = "SurveyType") -> Column:

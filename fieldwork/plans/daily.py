@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork import settings
-from fieldwork.functions import folder_of
+from fieldwork.functions import clock_time, folder_of
 from fieldwork.operators import cleaning, files, ledger, reports
 from fieldwork.plans.common import newest_export_rows, repaired_newest, status_batch, tables
 from fieldwork.session import publish_folder, run_folder
@@ -119,7 +119,7 @@ def ledger_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     new = ledger.upsert_status(stored, status_batch(t), settings.CURRENT_WAVE, settings.RUN_TS)
     old = stored.select("wave", "respondent_id", F.col("status").alias("_old_status"), F.lit(True).alias("_known"))
     joined = new.join(old, ["wave", "respondent_id"], "left")
-    run_ts = F.lit(settings.RUN_TS).cast("timestamp_ntz")
+    run_ts = clock_time(settings.RUN_TS)
     change = (
         F.when(F.col("_known").isNull(), F.lit("inserted"))
         .when(F.col("updated_at") == run_ts, F.lit("rewritten"))

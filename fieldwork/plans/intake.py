@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork import settings
-from fieldwork.functions import folder_of, snapshot_name
+from fieldwork.functions import clock_time, folder_of, snapshot_name
 from fieldwork.operators import cleaning, ledger
 from fieldwork.plans.common import tables
 from fieldwork.plans.landing import newest_archives
@@ -49,7 +49,7 @@ def ingest_archives_to_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     published = sinks.write_ledger(new, f"{out}/ledger")
 
     processed = workbooks.unzip_exports(archives.join(rejected, "path", "left_anti")).join(chosen, "path")
-    name = snapshot_name(F.concat("feed", F.lit("_status")), F.lit(settings.RUN_TS), archived=True)
+    name = snapshot_name(F.concat("feed", F.lit("_status")), clock_time(settings.RUN_TS), archived=True)
     workbooks.write_files(
         processed.select(F.concat_ws("/", "folder", F.lit("history"), name).alias("name"), "content"), f"{out}/archive"
     ).count()

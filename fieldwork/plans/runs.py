@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork import settings
+from fieldwork.functions import clock_seconds
 from fieldwork.operators import runs
 from fieldwork.plans.common import tables
 from fieldwork.session import run_folder
@@ -56,9 +57,7 @@ def task_run_durations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per task: closed runs, their mean and longest duration, and the failure share."""
     state = runs.started_runs(runs.run_log_state(tables(spark, sf_dir).task_log))
     closed = state.where(F.col("status").isin(settings.RUN_STATUS_SUCCEEDED, settings.RUN_STATUS_FAILED))
-    seconds = (F.unix_micros(F.col("last_logged_at").cast("timestamp")) - F.unix_micros(
-        F.col("started_at").cast("timestamp")
-    )) / F.lit(1_000_000.0)
+    seconds = clock_seconds("last_logged_at") - clock_seconds("started_at")
     return closed.withColumn("_seconds", seconds).groupBy("task_id").agg(
         F.count(F.lit(1)).alias("closed_runs"),
         F.avg("_seconds").alias("mean_seconds"),

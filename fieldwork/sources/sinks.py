@@ -14,6 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.functions import clock_time
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -121,7 +123,7 @@ def archive_snapshot(df: DataFrame, root: str, archived_at: dt.datetime) -> None
     a second copy, and earlier runs stay.
     """
     (
-        df.withColumn("archived_at", F.lit(archived_at).cast("timestamp_ntz"))
+        df.withColumn("archived_at", clock_time(archived_at))
         .withColumn("archive_run", F.lit(archived_at.strftime("%Y%m%dT%H%M%S")))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("archive_run")

@@ -93,7 +93,7 @@ def first_member(content: bytes) -> tuple[str, bytes, int]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         entries = archive.infolist()
         if not entries:
-            raise ValueError("archive has no entries")
+            raise zipfile.BadZipFile("archive has no entries")
         return entries[0].filename, archive.read(entries[0]), len(entries)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork import settings
+from fieldwork.functions import clock_time
 from fieldwork.operators import cleaning, files, ledger
 from fieldwork.streaming import state
 
@@ -68,7 +69,7 @@ def incremental_status_ingest(
         new, processed = apply_files(batch, export_rows, sample, invite_list, stored, wave, now())
         state.write_after(new.select(*ledger.LEDGER_COLUMNS), ledger_root, batch_id, partition_by=("wave",))
         (
-            processed.withColumn("archived_at", F.lit(now()).cast("timestamp_ntz"))
+            processed.withColumn("archived_at", clock_time(now()))
             .write.mode("overwrite")
             .parquet(f"{archive_root.rstrip('/')}/batch={batch_id:012d}")
         )
