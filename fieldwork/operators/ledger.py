@@ -18,6 +18,7 @@ share of rows never lands in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -194,6 +195,64 @@ def fold_into_ledger(
     )
 
 
+def row_changes(
+    stored: DataFrame | Sequence[DataFrame],
+    batch: DataFrame,
+    wave: str = settings.CURRENT_WAVE,
+    run_ts: dt.datetime = settings.RUN_TS,
+    mode: str = "refresh",
+    bucket_rows: int = settings.ORDER_BUCKET_ROWS,
+) -> DataFrame:
+    """The ledger rows that :func:`upsert_status` inserts or rewrites, and nothing else.
+
+    ``stored`` has at most one row per respondent of the wave; it may come in
+    layers, of which the first with a respondent counts. ``change`` is
+    ``insert`` or ``update``; the other columns are the whole row after the
+    update. Only the batch's own rows are put in order: the stored row decides
+    about a respondent's first batch row alone, so it is looked up afterwards,
+    by one join on ``respondent_id`` that can use the ledger's buckets.
+    """
+    values = F.struct("status", "part_code", "completed_at", "completed_on")
+    flagged = _flag_skips(batch, mode, bucket_rows)
+    folded = flagged.groupBy("respondent_id").agg(
+        F.min_by(F.struct("panel_id", "sample_source", values.alias("values")), F.col("seq")).alias("_first"),
+        F.max_by(values, F.when(F.col("has_previous") & ~F.col("skipped"), F.col("seq"))).alias("_later"),
+    )
+    layers = [stored] if isinstance(stored, DataFrame) else stored
+    joined, row = folded, F.struct("panel_id", "sample_source", "status", "part_code")
+    for number, layer in enumerate(layers):
+        joined = joined.join(layer.select("respondent_id", row.alias(f"_layer{number}")), "respondent_id", "left")
+    joined = joined.withColumn("_stored", F.coalesce(*[f"_layer{number}" for number in range(len(layers))]))
+    is_known, first = F.col("_stored").isNotNull(), F.col("_first.values")
+    compared = joined.withColumns(
+        {
+            "has_previous": is_known,
+            "status": first["status"],
+            "part_code": first["part_code"],
+            "prev_status": F.col("_stored.status"),
+            "prev_part_code": F.col("_stored.part_code"),
+        }
+    )
+    last = F.coalesce(F.col("_later"), F.when(~skip_test(mode), first))
+    return compared.select(
+        F.when(is_known, "update").otherwise("insert").alias("change"),
+        "respondent_id",
+        *[F.when(is_known, F.col("_stored")[c]).otherwise(F.col("_first")[c]).alias(c) for c in ("panel_id", "sample_source")],
+        last.alias("_last"),
+    ).where(F.col("_last").isNotNull()).select(
+        "change",
+        "respondent_id",
+        "panel_id",
+        "sample_source",
+        F.col("_last.status").alias("status"),
+        normalize_part_code("_last.part_code").alias("part_code"),
+        F.col("_last.completed_at").alias("completed_at"),
+        F.col("_last.completed_on").alias("completed_on"),
+        clock_time(run_ts).alias("updated_at"),
+        F.lit(wave).alias("wave"),
+    )
+
+
 def upsert_status(
     ledger: DataFrame,
     batch: DataFrame,

@@ -16,7 +16,8 @@ from fieldwork.operators import cleaning, files, ledger, reports
 from fieldwork.plans.common import newest_export_rows, repaired_newest, status_batch, tables
 from fieldwork.session import publish_folder, run_folder
 from fieldwork.sources import sinks
-from fieldwork.sources.tables import SCHEMAS
+from fieldwork.sources.ledger_store import LedgerStore
+from fieldwork.sources.tables import SCHEMAS, table_path
 
 
 def latest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,6 +99,23 @@ def update_status_ledger_on_change(spark: SparkSession, sf_dir: str) -> DataFram
     return run_update(spark, sf_dir, "on_change", "update_status_ledger_on_change")
 
 
+def ledger_row_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The update as single-row inserts and updates: only changed rows are written.
+
+    The stored ledger becomes the first version of a ledger store without
+    being copied. The changes are published together, and the processed
+    exports are archived only then, so a failed update leaves both as they were.
+    """
+    t = tables(spark, sf_dir)
+    out = run_folder(spark, "ledger_row_changes")
+    store = LedgerStore(spark, f"{out}/ledger")
+    store.adopt(table_path(sf_dir, "wave_ledger"))
+    batch = status_batch(t)
+    changes = store.update(settings.CURRENT_WAVE, lambda stored: ledger.row_changes(stored, batch))
+    sinks.archive_snapshot(newest_export_rows(t), f"{out}/archive", settings.RUN_TS)
+    return changes.select("change", *ledger.LEDGER_COLUMNS)
+
+
 def vendor_totals_after_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily run end to end: repair, batch, upsert, publish, then the wave's totals.
 

@@ -1,11 +1,13 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
 Each ``sql/NAME.sql`` file computes the result of the job ``NAME`` over the
-tables registered as views under their own names.
+tables registered as views under their own names. ``{NAME}`` in a file stands
+for the SQL of the job ``NAME``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,7 +17,8 @@ def names() -> list[str]:
 
 
 def sql_for(name: str) -> str:
-    return (resources.files("fieldwork.plans") / "sql" / f"{name}.sql").read_text()
+    text = (resources.files("fieldwork.plans") / "sql" / f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda other: sql_for(other[1]), text)
 
 
 # Jobs whose result equals another job's, so they share its SQL: each stream,
