@@ -7,12 +7,17 @@ the row scan only touches the chosen files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork import settings
 from fieldwork.functions import export_feed, export_name_date, folder_of
 
+#: Stands for the date of a file whose name has none.
+UNDATED = dt.date(1900, 1, 1)
+
 
 def export_catalogue(files: DataFrame) -> DataFrame:
     """Catalogue rows of export workbooks, with feed and date read from the name.
@@ -74,12 +79,23 @@ def daily_files(files: DataFrame) -> DataFrame:
     return _newest(dated, ["folder", "feed", "name_date"])
 
 
+def history_day(path: str = "path") -> Column:
+    """The folder of the partitioned history that a file's rows belong to: its name date, or a fixed early day."""
+    return F.coalesce(export_name_date(path), F.lit(UNDATED))
+
+
 def rows_of_files(chosen: DataFrame, export_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Export rows of the chosen files, with the feed of the file's name.
 
     ``chosen`` has one row per file, so the join fans out nothing; adaptive
-    execution broadcasts it when its measured size allows.
+    execution broadcasts it when its measured size allows. If the rows are a
+    history in folders by feed and name date, only the folders of the chosen
+    files are read: their feeds and days, which the calendar bounds, prune the
+    scan while the job runs.
     """
+    if "name_date" in export_rows.columns:
+        days = chosen.where(F.col("feed").isin(*settings.FEEDS)).select("feed", history_day().alias("name_date")).distinct()
+        export_rows = export_rows.join(F.broadcast(days), ["feed", "name_date"], "left_semi").drop("name_date")
     picked = chosen.select("path", F.col("feed").alias("_file_feed"), *extra)
     return (
         export_rows.join(picked, "path")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork import settings
+from fieldwork.functions import export_feed
 from fieldwork.operators import cleaning, files, history, models
 from fieldwork.plans.common import replay_batches, tables
 from fieldwork.session import materialize, run_folder, stored
@@ -26,6 +27,20 @@ PROGRESS_COLUMNS = (
 )
 
 
+def partition_export_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the export rows in folders by feed and name date; returns each folder's files and rows.
+
+    The daily jobs take the stored table in place of ``export_rows`` and then
+    read the folders of the newest files only, however long the history is.
+    """
+    rows = tables(spark, sf_dir).export_rows.withColumns({"feed": export_feed("path"), "name_date": files.history_day()})
+    out = run_folder(spark, "partition_export_history") + "/export_rows.parquet"
+    sinks.publish_by_name_date(rows.where(F.col("feed").isNotNull()), out)
+    return spark.read.parquet(out).groupBy("feed", "name_date").agg(
+        F.count_distinct("path").alias("files"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def repair_export_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repair applied to every export file, published by feed and name date."""
     t = tables(spark, sf_dir)
