@@ -30,6 +30,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(target).isDirectory()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _fs(spark, path)
+    return fs.exists(target)
+
+
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     """Completed versions under ``root``, ascending."""
     fs, hroot = _fs(spark, root)
@@ -47,6 +52,12 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version:012d}"
 
 
+def remove_version(spark: SparkSession, root: str, version: int) -> None:
+    """Remove a version that the calling run wrote itself and that nothing reads any more."""
+    fs, target = _fs(spark, version_path(root, version))
+    fs.delete(target, True)
+
+
 def rebalanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Group rows by the output partition columns before a partitioned write.
 

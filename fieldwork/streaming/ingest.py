@@ -60,14 +60,14 @@ def incremental_status_ingest(
     ``clock`` gives each micro-batch's write time (defaults to the wall clock).
     """
     now = clock or dt.datetime.now
+    versions = state.VersionedState(spark, ledger_root, partition_by=("wave",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        stored = state.read_before(session, ledger_root, batch_id)
+        stored = versions.before(batch_id)
         if stored is None:
             stored = base_ledger
         new, processed = apply_files(batch, export_rows, sample, invite_list, stored, wave, now())
-        state.write_after(new.select(*ledger.LEDGER_COLUMNS), ledger_root, batch_id, partition_by=("wave",))
+        versions.write(new.select(*ledger.LEDGER_COLUMNS), batch_id)
         (
             processed.withColumn("archived_at", clock_time(now()))
             .write.mode("overwrite")
@@ -75,5 +75,5 @@ def incremental_status_ingest(
         )
 
     state.run_available(state.file_stream(spark, catalogue_source, max_files_per_trigger), handle, checkpoint)
-    current = state.read_current(spark, ledger_root)
+    current = versions.current()
     return (current if current is not None else base_ledger).select(*ledger.LEDGER_COLUMNS)

@@ -47,19 +47,19 @@ def stream_fieldwork_progress(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the progress stream over every row available; return the current report."""
+    versions = state.VersionedState(spark, counts_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         new = file_counts(batch)
-        prior = state.read_before(session, counts_root, batch_id)
+        prior = versions.before(batch_id)
         if prior is not None:
             touched = new.select("path")
             kept = prior.join(touched, "path", "left_anti")
             new = kept.unionByName(merge_counts(prior.join(touched, "path", "left_semi").unionByName(new)))
-        state.write_after(new, counts_root, batch_id)
+        versions.write(new, batch_id)
 
     state.run_available(state.file_stream(spark, rows_source, max_files_per_trigger), handle, checkpoint)
-    current = state.read_current(spark, counts_root)
+    current = versions.current()
     if current is None:
         current = spark.createDataFrame([], COUNT_SCHEMA)
     return progress_report(catalogue, current)

@@ -1,14 +1,15 @@
 """Run-log state and daily task outcomes maintained as events stream in.
 
-Every event is kept: there is no watermark, because a late event (or one
-logged before its run's start) still changes its run. Each micro-batch folds
-its events per log ID into partial states, which merge with the stored state
-by the same associative rules as the batch fold (earliest task event, earliest
-start, latest event, event count).
+Spark's own streaming aggregation keeps the state of every run in its state
+store. In update mode a micro-batch returns the runs that it touched, and only
+those are written. Every event counts: there is no watermark, because a late
+event (or one logged before its run's start) still changes its run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,93 +17,45 @@ from fieldwork.operators import runs
 from fieldwork.streaming import state
 
 STATE_SCHEMA = (
-    "log_id string, task_event_no bigint, task_id int, started_at timestamp_ntz, last_event_no bigint, "
-    "status int, message string, last_logged_at timestamp_ntz, events bigint"
+    "log_id string, task_id int, started_at timestamp_ntz, status int, message string, last_logged_at timestamp_ntz, events bigint"
 )
 
 
-def partial_states(events: DataFrame) -> DataFrame:
-    """Mergeable per-run summaries of a set of events."""
-    has_task = F.col("task_id").isNotNull()
-    return events.groupBy("log_id").agg(
-        F.min(F.when(has_task, F.col("event_no"))).alias("task_event_no"),
-        F.min_by("task_id", F.when(has_task, F.col("event_no"))).alias("task_id"),
+def run_states(events: DataFrame) -> DataFrame:
+    """One state for each run, by aggregates that a stream can carry on from micro-batch to micro-batch."""
+    folded = events.groupBy("log_id").agg(
+        F.min_by("task_id", F.when(F.col("task_id").isNotNull(), F.col("event_no"))).alias("task_id"),
         F.min(F.when(runs.is_start_event(), F.col("logged_at"))).alias("started_at"),
-        F.max("event_no").alias("last_event_no"),
         F.max_by(F.struct("status", "message", "logged_at"), F.col("event_no")).alias("_last"),
         F.count(F.lit(1)).alias("events"),
-    ).select(
-        "log_id",
-        "task_event_no",
-        "task_id",
-        "started_at",
-        "last_event_no",
-        F.col("_last.status").alias("status"),
-        F.col("_last.message").alias("message"),
-        F.col("_last.logged_at").alias("last_logged_at"),
-        "events",
     )
+    last = [F.col("_last.status").alias("status"), F.col("_last.message").alias("message"), F.col("_last.logged_at").alias("last_logged_at")]
+    return folded.select("log_id", "task_id", "started_at", *last, "events")
 
 
-def merge_states(states: DataFrame) -> DataFrame:
-    """Merge several partial states of the same runs into one state per run."""
-    return states.groupBy("log_id").agg(
-        F.min("task_event_no").alias("task_event_no"),
-        F.min_by("task_id", "task_event_no").alias("task_id"),
-        F.min("started_at").alias("started_at"),
-        F.max("last_event_no").alias("last_event_no"),
-        F.max_by(F.struct("status", "message", "last_logged_at"), F.col("last_event_no")).alias("_last"),
-        F.sum("events").cast("long").alias("events"),
-    ).select(
-        "log_id",
-        "task_event_no",
-        "task_id",
-        "started_at",
-        "last_event_no",
-        F.col("_last.status").alias("status"),
-        F.col("_last.message").alias("message"),
-        F.col("_last.last_logged_at").alias("last_logged_at"),
-        "events",
-    )
-
+def current_states(spark: SparkSession, state_root: str) -> DataFrame:
+    """The state of every run so far."""
+    return state.read_changes(spark, state_root, "log_id", STATE_SCHEMA).select(*runs.RUN_STATE_COLUMNS)
 
-def as_run_state(states: DataFrame) -> DataFrame:
-    """The public run-state columns of stored states."""
-    return states.select(*runs.RUN_STATE_COLUMNS)
 
+def _follow(
+    spark: SparkSession, source: str, state_root: str, checkpoint: str, files: int | None, then: Callable[[int], None] = lambda batch_id: None
+) -> None:
+    """Write the runs that each micro-batch touches, and call ``then`` after each."""
 
-def upsert_batch(spark: SparkSession, events: DataFrame, state_root: str, batch_id: int) -> DataFrame:
-    """Fold one micro-batch into the run-state table and publish the new version.
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        state.write_changes(touched, state_root, batch_id)
+        then(batch_id)
 
-    Only runs touched by the batch are merged; untouched runs are carried
-    over unchanged (an upsert by log ID).
-    """
-    touched = partial_states(events)
-    prior = state.read_before(spark, state_root, batch_id)
-    if prior is None:
-        merged = merge_states(touched)
-    else:
-        keys = touched.select("log_id")
-        kept = prior.join(keys, "log_id", "left_anti")
-        changed = merge_states(prior.join(keys, "log_id", "left_semi").unionByName(touched))
-        merged = kept.unionByName(changed)
-    state.write_after(merged, state_root, batch_id)
-    return state.read_before(spark, state_root, batch_id + 1)
+    state.run_available(run_states(state.file_stream(spark, source, files)), handle, checkpoint, mode="update")
 
 
 def stream_run_log_state(
     spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the run-log stream over everything available; return the current run states."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, batch, state_root, batch_id)
-
-    state.run_available(state.file_stream(spark, source, max_files_per_trigger), handle, checkpoint)
-    current = state.read_current(spark, state_root)
-    if current is None:
-        current = spark.createDataFrame([], STATE_SCHEMA)
-    return as_run_state(current)
+    _follow(spark, source, state_root, checkpoint, max_files_per_trigger)
+    return current_states(spark, state_root)
 
 
 def stream_task_daily_outcomes(
@@ -115,17 +68,14 @@ def stream_task_daily_outcomes(
 ) -> DataFrame:
     """Keep run states and the per-task, per-day outcomes current as events arrive.
 
-    After each micro-batch the outcomes are re-derived from the run states
-    (one row per run, far smaller than the events) and published as a new
-    version beside them.
+    After each micro-batch the outcomes (a row for each task and day) are
+    derived from the run states and published as a new version.
     """
+    outcomes = state.VersionedState(spark, outcome_root)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = upsert_batch(batch.sparkSession, batch, state_root, batch_id)
-        state.write_after(runs.daily_outcomes(as_run_state(current)), outcome_root, batch_id)
+    def publish(batch_id: int) -> None:
+        outcomes.write(runs.daily_outcomes(current_states(spark, state_root)), batch_id)
 
-    state.run_available(state.file_stream(spark, source, max_files_per_trigger), handle, checkpoint)
-    current = state.read_current(spark, outcome_root)
-    if current is None:
-        return runs.daily_outcomes(as_run_state(spark.createDataFrame([], STATE_SCHEMA)))
-    return current
+    _follow(spark, source, state_root, checkpoint, max_files_per_trigger, publish)
+    current = outcomes.current()
+    return current if current is not None else runs.daily_outcomes(current_states(spark, state_root))

@@ -44,10 +44,30 @@ def test_run_log_state_resumes(spark, sf001):
     release(work)
     resumed = runlog.stream_run_log_state(spark, live, state_root, ckpt, max_files_per_trigger=1)
     assert multiset(resumed.collect()) == multiset(runs.run_log_state(t.task_log).collect())
-    versions = sinks.list_versions(spark, state_root)
+    batches = [spark.read.parquet(f"{state_root}/batch={i}") for i in range(len(os.listdir(state_root)))]
     again = runlog.stream_run_log_state(spark, live, state_root, ckpt)
-    assert sinks.list_versions(spark, state_root) == versions
+    assert len(os.listdir(state_root)) == len(batches) == 3
     assert multiset(again.collect()) == multiset(resumed.collect())
+    # Each micro-batch wrote the runs of its own events and no others.
+    parts = sorted((spark.read.parquet(os.path.join(live, n)) for n in os.listdir(live) if n.endswith(".parquet")), key=lambda p: p.agg(F.min("event_no")).first()[0])
+    assert [sorted(r[0] for r in b.select("log_id").collect()) for b in batches] == [
+        sorted(r[0] for r in p.select("log_id").distinct().collect()) for p in parts
+    ]
+
+
+def test_old_versions_of_the_same_run_go(spark, tmp_path):
+    def one(value):
+        return spark.createDataFrame([(value,)], "v int")
+
+    root = str(tmp_path / "state")
+    state.VersionedState(spark, root).write(one(0), 0)
+    later = state.VersionedState(spark, root)
+    for batch in range(1, 8):
+        assert later.before(batch).first().v == batch - 1
+        later.write(one(batch), batch)
+        later.write(one(batch), batch)  # a replay
+    assert sinks.list_versions(spark, root) == [1, 6, 7, 8]  # the first is another run's
+    assert later.current().first().v == 7
 
 
 def test_task_outcomes_resume(spark, sf001):
