@@ -142,6 +142,26 @@ def order_report(df: DataFrame, label: str = "label", day: str | None = "day") -
     return df.withColumn("position", report_position(label, day))
 
 
+def totals_and_days(rows: DataFrame, label: str, day: str, counts: Sequence[Column], name: str) -> DataFrame:
+    """The sections ``{name}_totals`` and ``{name}_daily`` from one pass over ``rows``.
+
+    Grouping sets count per label and day, per label, and in all. They have no
+    row for the whole of an empty input, so the counts of no rows are added to it.
+    """
+    keyed = rows.withColumns({"label": F.col(label), "day": F.col(day)})
+    sets = keyed.groupingSets([["label", "day"], ["label"], []], "label", "day").agg(F.grouping_id().alias("level"), *counts)
+    nothing = rows.limit(0).agg(*counts)
+    none = [F.lit(None).cast(sets.schema[c].dataType).alias(c) for c in ("label", "day")]
+    complete = sets.unionByName(nothing.select(*none, F.lit(3).cast("bigint").alias("level"), *COUNT_COLUMNS))
+    summed = complete.groupBy("level", "label", "day").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    return summed.select(
+        F.when(F.col("level") == 0, f"{name}_daily").otherwise(f"{name}_totals").alias("section"),
+        F.when(F.col("level") == 3, TOTAL_LABEL).otherwise(F.col("label")).alias("label"),
+        "day",
+        *COUNT_COLUMNS,
+    )
+
+
 def status_report(
     ledger: DataFrame,
     status: DataFrame,
@@ -150,18 +170,8 @@ def status_report(
     cutoff: dt.datetime = settings.PANEL_CUTOFF,
 ) -> DataFrame:
     """The four reports in mail order: panel totals, vendor totals, panel daily, vendor daily."""
-    classified = join_segments(status, segments, cutoff)
-    day_null = F.lit(None).cast("date").alias("day")
-    sections = [
-        ("panel_totals", panel_totals(classified).select("label", day_null, *COUNT_COLUMNS)),
-        ("vendor_totals", vendor_totals(ledger, wave).select("label", day_null, *COUNT_COLUMNS)),
-        ("panel_daily", panel_daily_counts(classified).select("label", "day", *COUNT_COLUMNS)),
-        ("vendor_daily", vendor_daily_counts(ledger, wave).select("label", "day", *COUNT_COLUMNS)),
-    ]
-    out = None
-    for name, df in sections:
-        part = df.withColumn("section", F.lit(name))
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("position", report_position("label", "day", by=["section"])).select(
-        "section", "position", "label", "day", *COUNT_COLUMNS
+    panel = totals_and_days(join_segments(status, segments, cutoff), "channel", "CompletionDate", panel_status_counts(), "panel")
+    vendor = totals_and_days(filter_wave(ledger, wave), "sample_source", "completed_on", vendor_status_counts(), "vendor")
+    return panel.unionByName(vendor).select(
+        "section", report_position("label", "day", by=["section"]).alias("position"), "label", "day", *COUNT_COLUMNS
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions import clock_time
 
+#: Size of a compacted archive file.
+ARCHIVE_FILE_BYTES = 256 << 20
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -142,6 +144,40 @@ def archive_snapshot(df: DataFrame, root: str, archived_at: dt.datetime) -> None
     )
 
 
+def _months(root: str) -> str:
+    return f"{root.rstrip('/')}_months"
+
+
+def compact_archive(spark: SparkSession, root: str, month: str, file_bytes: int = ARCHIVE_FILE_BYTES) -> int:
+    """Write a past month (``yyyyMM``) of the archive anew in files of about ``file_bytes``; returns their number.
+
+    The month's runs stay where they are, but :func:`read_archive` no longer
+    opens them, so the storage's own clean-up may take them. Runs of a month
+    that is compacted already are not looked at again; compact it once it is over.
+    """
+    fs, runs = _fs(spark, root)
+    size = sum(fs.getContentSummary(s.getPath()).getLength() for s in fs.listStatus(runs) if s.getPath().getName().startswith(f"archive_run={month}"))
+    files = max(1, -(-size // file_bytes))
+    rows = spark.read.parquet(root).where(F.col("archive_run").startswith(month))
+    target = f"{_months(root)}/archive_month={month}"
+    rows.repartition(files).write.mode("errorifexists").parquet(target)
+    return files
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived row: compacted months from their own files, all else from the runs."""
+    runs = spark.read.parquet(root)
+    if not exists(spark, _months(root)):
+        return runs
+    fs, months = _fs(spark, _months(root))
+    done = [s.getPath() for s in fs.listStatus(months) if fs.exists(s.getPath().suffix("/_SUCCESS"))]
+    if not done:
+        return runs
+    names = [path.getName().removeprefix("archive_month=") for path in done]
+    compacted = spark.read.parquet(*[path.toString() for path in done])
+    return runs.where(~F.substring("archive_run", 1, 6).isin(names)).unionByName(compacted.select(runs.columns))
+
+
 def write_quarantine(df: DataFrame, root: str) -> None:
     """Write set-aside rows to a quarantine table, replacing an earlier run's."""
     df.write.mode("overwrite").parquet(root)

@@ -30,6 +30,24 @@ def test_archive_retry_does_not_duplicate(spark):
     assert spark.read.parquet(root).count() == 4
 
 
+def test_compacted_months_have_few_files(spark, tmp_path):
+    root = str(tmp_path / "archive")
+    for day in range(1, 7):
+        rows = spark.createDataFrame([(day, i) for i in range(50)], "day int, v int").repartition(3)
+        sinks.archive_snapshot(rows, root, dt.datetime(2024, 2 + day // 5, day, 6))
+    before = sinks.read_archive(spark, root)
+    want, columns = sorted(map(tuple, before.collect())), before.columns
+    assert len(before.inputFiles()) == 18
+    assert sinks.compact_archive(spark, root, "202402") == 1
+    after = sinks.read_archive(spark, root)
+    assert (after.columns, sorted(map(tuple, after.collect()))) == (columns, want)
+    opened = after.where("day < 5").select("v")
+    assert len([f for f in opened.inputFiles() if "archive_month" in f]) == 1
+    sinks.archive_snapshot(spark.createDataFrame([(9, 9)], "day int, v int"), root, dt.datetime(2024, 4, 1))
+    assert sinks.read_archive(spark, root).count() == len(want) + 1
+    assert sinks.compact_archive(spark, root, "202403", file_bytes=1000) > 1
+
+
 def test_ledger_versions_are_new_folders(spark):
     root = tempfile.mkdtemp(prefix="ledger-") + "/l"
     df = spark.createDataFrame([("a", "Wave 8")], "respondent_id string, wave string")
