@@ -40,6 +40,11 @@ UNIFORM = 0.99
 WORDS = 1 << 21
 #: Bytes of text taken apart at a time; the arrays for it take about 70 times as much.
 _SLICE = 1 << 17
+#: Pairs of words that a task packs at a time.
+_HELD = 1 << 21
+#: Stored bytes of text whose pairs are counted together, and the most shards, for inputs of unknown size.
+_SHARD = 8 << 20
+_SHARDS = 1 << 20
 
 _POWERS = np.cumprod(np.array([1] + [0x9E3779B97F4A7C15] * 1023, np.uint64))
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -148,27 +153,79 @@ def ratios(toxic: np.ndarray, ordinary: np.ndarray, contexts: np.ndarray) -> np.
     return np.log(smoothed(toxic) / smoothed(ordinary)).astype(np.float32)
 
 
+class Pairs:
+    """Pairs of a known word's place and the word before it as single numbers, packed for a shuffle.
+
+    A pair is the place and a hash of the word before in 60 bits, multiplied
+    by an odd number, which spreads the pairs of a common word and loses
+    nothing. Sorted numbers are close to each other, so of their differences,
+    laid out byte by byte, the upper bytes are all zero and compress away.
+    """
+
+    BITS = 60
+    _MASK = np.uint64((1 << BITS) - 1)
+    _SPREAD = 0x9E3779B97F4A7C15
+
+    def __init__(self, known: int, shards: int):
+        self.hash_bits = np.uint64(self.BITS - known.bit_length())
+        self.edges = np.array([(i << self.BITS) // shards for i in range(shards + 1)], np.uint64)
+
+    def numbers(self, place: np.ndarray, before: np.ndarray) -> np.ndarray:
+        hashed = before.view(np.uint64) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64) - self.hash_bits
+        return (place.astype(np.uint64) << self.hash_bits | hashed) * np.uint64(self._SPREAD) & self._MASK
+
+    def places(self, numbers: np.ndarray) -> np.ndarray:
+        back = np.uint64(pow(self._SPREAD, -1, 1 << 64))
+        return ((numbers * back & self._MASK) >> self.hash_bits).astype(np.int64)
+
+    def packed(self, numbers: np.ndarray) -> pa.RecordBatch:
+        """The different numbers, a row for each range of them that a task will count."""
+        numbers = np.unique(numbers)
+        cuts = np.searchsorted(numbers, self.edges)
+        shards = np.flatnonzero(np.diff(cuts))
+        parts = (np.diff(numbers[cuts[i] : cuts[i + 1]], prepend=self.edges[i]) for i in shards)
+        data = [np.ascontiguousarray(part.view(np.uint8).reshape(-1, 8).T).tobytes() for part in parts]
+        return pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(data, pa.binary())], ["shard", "pairs"])
+
+    def unpacked(self, shard: int, data: bytes) -> np.ndarray:
+        steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+        return self.edges[shard] + np.cumsum(steps, dtype=np.uint64)
+
+
 def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
-    """After how many different words each ``known`` word stands in the texts; a text's beginning counts as one."""
+    """After how many different words each ``known`` word stands in the texts; a text's beginning counts as one.
+
+    Different pairs of words are counted in shards that all words share
+    evenly, as many as the size of the texts asks for.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(known)
+    size = int(str(docs.select("text")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    pairs = Pairs(len(known), min(max(1, size // _SHARD), _SHARDS))
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
             for _, word, bounds in words(batch["text"]):
-                place, last = places(shared.value, word), len(shared.value) - 1
-                some = place < last
-                # Known words go by their place, which compresses better than a hash when shuffled.
-                before = np.roll(np.where(some, place, word), 1)
-                before[bounds[:-1][bounds[:-1] < len(word)]] = last
-                place, before = place[some], before[some]
-                order = np.lexsort((before, place))
-                place, before = place[order], before[order]
-                new = np.ones(len(place), bool)
-                new[1:] = (place[1:] != place[:-1]) | (before[1:] != before[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(place[new]), pa.array(before[new])], ["place", "before"])
-
-    met = docs.select("text").mapInArrow(pairs, "place bigint, before bigint").distinct()
-    table = met.groupBy("place").agg(F.count("*").alias("n")).toArrow()  # one row a known word
+                place = places(shared.value, word)
+                before = np.roll(word, 1)
+                before[bounds[:-1][bounds[:-1] < len(word)]] = 0
+                some = place < len(shared.value) - 1
+                held.append(pairs.numbers(place[some], before[some]))
+                count += len(held[-1])
+                if count >= _HELD:
+                    yield pairs.packed(np.concatenate(held))
+                    held, count = [], 0
+        if count:
+            yield pairs.packed(np.concatenate(held))
+
+    def counted(table: pa.Table) -> pa.Table:
+        rows = zip(table["shard"].to_pylist(), table["pairs"].to_pylist())
+        place, n = np.unique(pairs.places(np.unique(np.concatenate([pairs.unpacked(*row) for row in rows]))), return_counts=True)
+        return pa.table({"place": place, "n": n})
+
+    shards = docs.select("text").mapInArrow(met, "shard bigint, pairs binary").groupBy("shard")
+    sums = shards.applyInArrow(counted, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    table = sums.toArrow()  # one row a known word
     out = np.zeros(len(known))
     out[table["place"].to_numpy()] = table["n"].to_numpy()
     return out
