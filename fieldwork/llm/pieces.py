@@ -18,6 +18,7 @@ from __future__ import annotations
 import functools
 import itertools
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,9 @@ _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # piece types of the model format
 _UNIGRAM, _BPE = 1, 2  # model types
 #: An unknown character scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
+_NONE = float("-inf")  # score of what is no piece
 #: Memory for words seen before and for pieces that stay beside each other, in bytes a worker each.
-_MEMORY = 64 << 20
+_MEMORY = 80 << 20
 #: What an entry takes beside its characters.
 _ENTRY = 200
 #: Texts whose words are sorted together.
@@ -72,34 +74,46 @@ class Pieces:
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging the best pair, the first of equals, leaves at last."""
-        parts = list(text)
+        parts, score = list(text), self.scores.get
         while True:
-            pairs = [(-self.scores[p], i) for i, p in enumerate(map("".join, zip(parts, parts[1:]))) if p in self.scores]
-            if not pairs:
+            pairs = [score(a + b, _NONE) for a, b in zip(parts, parts[1:])]
+            best = max(pairs, default=_NONE)
+            if best == _NONE:
                 return parts
-            at = min(pairs)[1]
+            at = pairs.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        found = self.beside.get((left, right))
-        if found is None:
-            found = self.beside[left, right] = self.merged(left + right) == [left, right]
+        found = self.beside[left, right] = self.merged(left + right) == ([left, right] if left else [right])
         return found
 
-    def _step(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
-        """Best score of the word's first ``end`` characters, and the last piece."""
-        best = None
-        for size in (*self.lengths.get(word[max(0, end - 2) : end], ()), 1):
-            start = end - size
-            piece = word[start:end]
-            if start < 0 or piece not in self.ids:
-                continue
-            if self.merges:
-                if self._stay_apart(states[start][1], piece) if start else self.merged(piece) == [piece]:
-                    return 0.0, piece
-            elif best is None or states[start][0] + self.scores[piece] > best[0]:
-                best = states[start][0] + self.scores[piece], piece
-        return best or (states[end - 1][0] + self.worst, word[end - 1])
+    def _follow_merges(self, word: str, lasts: list[str]) -> None:
+        """Add the last piece of each further prefix, as the merges leave it beside the last piece before it."""
+        known, lengths, ids = self.beside.get, self.lengths.get, self.ids
+        for end in range(len(lasts), len(word) + 1):
+            for size in lengths(word[end - 2 : end] if end > 1 else word[:1], ()):
+                if size > end:
+                    continue
+                piece = word[end - size : end]
+                if piece in ids:
+                    left = lasts[end - size]
+                    apart = known((left, piece))
+                    if apart or apart is None and self._stay_apart(left, piece):
+                        break
+            else:
+                piece = word[end - 1]
+            lasts.append(piece)
+
+    def _follow_scores(self, word: str, lasts: list[str], best: list[float]) -> None:
+        """Add the last piece of each further prefix's best pieces, and their score."""
+        for end in range(len(lasts), len(word) + 1):
+            found = best[end - 1] + self.worst, word[end - 1]
+            for size in (*self.lengths.get(word[max(0, end - 2) : end], ()), 1):
+                piece = word[end - size : end]
+                if size <= end and piece in self.ids:
+                    found = max(found, (best[end - size] + self.scores[piece], piece), key=lambda f: f[0])
+            best.append(found[0])
+            lasts.append(found[1])
 
     def _numbers(self, piece: str) -> list[int]:
         if piece in self.ids:
@@ -108,24 +122,25 @@ class Pieces:
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
         """Each word's ids; the words must be sorted."""
-        last, states = "", [(0.0, "")]
+        previous, lasts, best, ids = "", [""], [0.0], self.ids
         for word in words:
             if self.merges and word.startswith(2 * MARK):  # pieces of spaces all score the same, so the place decides
                 yield word, [i for p in self.merged(word) for i in self._numbers(p)]
                 continue
-            shared = 0
-            for a, b in zip(last, word):
-                if a != b:
-                    break
-                shared += 1
-            del states[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                states.append(self._step(word, end, states))
-            last, found, end = word, [], len(word)
+            shared = next((i for i, (a, b) in enumerate(zip(previous, word)) if a != b), min(len(previous), len(word)))
+            del lasts[shared + 1 :]
+            if self.merges:
+                self._follow_merges(word, lasts)
+            else:
+                del best[shared + 1 :]
+                self._follow_scores(word, lasts, best)
+            previous, found, end = word, [], len(word)
             while end:
-                found.append(states[end][1])
-                end -= len(found[-1])
-            yield word, [i for p in reversed(found) for i in self._numbers(p)]
+                piece = lasts[end]
+                found += (ids[piece],) if piece in ids else reversed(self._numbers(piece))
+                end -= len(piece)
+            found.reverse()
+            yield word, found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The texts' ids."""
@@ -136,7 +151,7 @@ class Pieces:
         if len(self.beside) > _MEMORY // _ENTRY:
             self.beside.clear()
         for word, found in self.segment(sorted(set(itertools.chain.from_iterable(split)).difference(self.known))):
-            self.known[word] = np.array(found, np.int32).tobytes()
+            self.known[word] = array("i", found).tobytes()
             self.room -= _ENTRY + len(word) + 4 * len(found)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 

@@ -41,9 +41,9 @@ from fieldwork.session import ship_package
 LENGTH = 50
 #: Bytes of an anchor string.
 ANCHOR = 16
-#: Bytes worked on at a time: a document's text, or stretches of whole anchors.
-_SLICE = 1 << 20
-_INDEX = 1 << 20
+#: Bytes worked on at a time: a document's text, or stretches of whole anchors. The arrays take about 100 times as much.
+_SLICE = 1 << 18
+_INDEX = 1 << 18
 
 _SEEN = "anchor bigint, content bigint, doc_id bigint, covered boolean"
 _WANTED = "doc_id bigint, content bigint, covered boolean"
