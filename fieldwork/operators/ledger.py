@@ -195,6 +195,34 @@ def fold_into_ledger(
     )
 
 
+def row_fates(stored: DataFrame, batch: DataFrame, mode: str = "refresh", bucket_rows: int = settings.ORDER_BUCKET_ROWS) -> DataFrame:
+    """``seq`` and ``fate`` of every batch row: skipped, overwritten by a later row, or applied."""
+    columns = ["respondent_id", "seq", "status", "part_code"]
+    rows = stored.withColumn("seq", F.lit(-1).cast("long")).select(columns).unionByName(batch.select(columns))
+    flagged = _flag_skips(rows, mode, bucket_rows)
+    last = flagged.where(~F.col("skipped")).groupBy("respondent_id").agg(F.max("seq").alias("_last"))
+    fate = F.when(F.col("skipped"), "skipped").when(F.col("seq") < F.col("_last"), "overwritten").otherwise("applied")
+    return flagged.where("seq >= 0").join(last, "respondent_id").select("seq", fate.alias("fate"))
+
+
+def differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Respondents whose ``stored`` and ``expected`` ledger rows disagree, and in which columns; update times aside."""
+    columns = sorted({*LEDGER_COLUMNS} - {"respondent_id", "updated_at", "wave"})
+    sides = [df.select("respondent_id", F.struct(*columns).alias(name)) for df, name in ((stored, "_stored"), (expected, "_expected"))]
+    both = sides[0].join(sides[1], "respondent_id", "full")
+    differ = F.array(*[F.when(~F.col("_stored")[c].eqNullSafe(F.col("_expected")[c]), c) for c in columns])
+    one_sided = F.col("_stored").isNull() | F.col("_expected").isNull()
+    finding = F.when(F.col("_stored").isNull(), "missing").when(F.col("_expected").isNull(), "unexplained").otherwise("different")
+    found = both.select(
+        "respondent_id",
+        finding.alias("finding"),
+        F.when(one_sided, F.array().cast("array<string>")).otherwise(F.filter(differ, lambda c: c.isNotNull())).alias("differing"),
+        F.col("_stored.status").alias("stored_status"),
+        F.col("_expected.status").alias("expected_status"),
+    )
+    return found.where((F.col("finding") != "different") | (F.size("differing") > 0))
+
+
 def row_changes(
     stored: DataFrame | Sequence[DataFrame],
     batch: DataFrame,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +62,53 @@ def mailing_list(new: DataFrame, before: DataFrame, not_started: DataFrame) -> D
     ).where(F.col("reason").isNotNull())
     silent = not_started.select("respondent_id").distinct().join(new, "respondent_id", "left_anti")
     return known.unionByName(silent.withColumn("reason", F.lit("not_started")), allowMissingColumns=True)
+
+
+def incentives(new: DataFrame, before: DataFrame, people: DataFrame) -> DataFrame:
+    """One incentive for each person with a new complete, whichever of their IDs has it.
+
+    ``new`` and ``before`` are one wave's ledger after and before the update,
+    ``people`` has each ``respondent_id``'s ``person_id``. A person with a
+    complete before the update was paid then. The earliest complete is paid.
+    """
+    done = F.col("status") == settings.STATUS_COMPLETED
+    paid = before.where(done).select("respondent_id").join(people, "respondent_id").select("person_id")
+    completes = new.where(done).join(people, "respondent_id").join(paid, "person_id", "left_anti")
+    order = F.struct(F.col("completed_at").isNull(), "completed_at", "respondent_id")
+    row = F.struct("respondent_id", "panel_id", "sample_source", "completed_at")
+    first = completes.groupBy("person_id").agg(F.min_by(row, order).alias("_row"), F.count_distinct("respondent_id").alias("completes"))
+    return first.select("person_id", "_row.*", "completes")
+
+
+def dispositions(new: DataFrame, sample: DataFrame, invited: DataFrame, exported: DataFrame) -> DataFrame:
+    """What became of everyone who was sampled or invited or is in the wave's ledger ``new``.
+
+    ``sample`` is the sample sheet, ``invited`` has the wave's
+    ``respondent_id``, ``exported`` every ``respondent_id`` of an export row.
+    All facts about an ID meet in one aggregate, so an ID on very many export
+    rows costs one row a task.
+    """
+    yes = F.lit(True)
+    facts = [
+        sample.select(F.col("ID").alias("respondent_id"), yes.alias("sampled"), F.struct("row_no", "SampleSource").alias("sheet")),
+        invited.select("respondent_id", yes.alias("invited")),
+        exported.select("respondent_id", yes.alias("exported")),
+        new.select("respondent_id", F.struct("status", "part_code", "sample_source").alias("ledger")),
+    ]
+    known = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts).where("respondent_id is not null")
+    flags = [F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in ("sampled", "invited", "exported")]
+    person = known.groupBy("respondent_id").agg(*flags, F.min("sheet").alias("sheet"), F.max("ledger").alias("ledger"))
+    status, part = F.col("ledger.status"), F.col("ledger.part_code")
+    disposition = (
+        F.when(F.col("ledger").isNull(), F.when(F.col("exported"), "not_recorded").otherwise("not_started"))
+        .when(status == settings.STATUS_COMPLETED, "completed")
+        .when(status == settings.STATUS_DISQUALIFIED, "disqualified")
+        .when(status == settings.STATUS_OVER_QUOTA, "over_quota")
+        .when((status == settings.STATUS_PARTIAL) & (part == 1), "part_one_only")
+        .when((status == settings.STATUS_PARTIAL) & part.isNull(), "in_progress")
+        .otherwise("unknown")
+    )
+    source = F.when(F.col("ledger").isNull(), F.col("sheet.SampleSource")).otherwise(F.col("ledger.sample_source"))
+    return person.where(F.col("sampled") | F.col("invited") | F.col("ledger").isNotNull()).select(
+        "respondent_id", "sampled", "invited", source.alias("sample_source"), disposition.alias("disposition")
+    )

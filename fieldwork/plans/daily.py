@@ -14,7 +14,7 @@ from fieldwork import settings
 from fieldwork.functions import clock_time, folder_of
 from fieldwork.operators import cleaning, files, ledger, reports
 from fieldwork.plans.common import newest_export_rows, repaired_newest, status_batch, tables
-from fieldwork.session import publish_folder, run_folder
+from fieldwork.session import publish_folder, run_folder, stored
 from fieldwork.sources import sinks
 from fieldwork.sources.ledger_store import LedgerStore
 from fieldwork.sources.tables import SCHEMAS, table_path
@@ -116,6 +116,28 @@ def ledger_row_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return changes.select("change", *ledger.LEDGER_COLUMNS)
 
 
+def trace_export_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of every row of the newest exports on the way to the ledger.
+
+    The repaired rows are written once, since their numbering, the skip test
+    and the result all start from them.
+    """
+    t = tables(spark, sf_dir)
+    place = ["path", "row_no", "sheet_row_no"]
+    newest = newest_export_rows(t)
+    repaired = cleaning.flag_invited(cleaning.repair_exports(newest, t.sample_sheet), t.invite_list, settings.CURRENT_WAVE)
+    reason = F.when(F.col("id_temp").isNull(), "no_id").when((F.col("feed") == "online") & ~F.col("_invited"), "not_invited")
+    repaired = stored(repaired.withColumn("fate", reason), f"{run_folder(spark, 'trace_export_rows')}/repaired")
+    left_out = repaired.where(F.col("fate").isNotNull()).select(*place, "feed", F.col("id_temp").alias("respondent_id"), "fate")
+    kept = repaired.where(F.col("fate").isNull()).select("feed", *cleaning.NUMBERED_COLUMNS)
+    batch = cleaning.type_batch(cleaning.union_feeds(kept), extra=(*place, "feed"))
+    fates = ledger.row_fates(ledger.stored_rows(t.wave_ledger, settings.CURRENT_WAVE), batch)
+    unmatched = cleaning.unmatched_rows(newest, t.sample_sheet).select(
+        "path", "row_no", F.lit(None).cast("long").alias("sheet_row_no"), "feed", F.col("id_temp").alias("respondent_id"), F.lit("no_sample_row").alias("fate")
+    )
+    return batch.join(fates, "seq").select(*place, "feed", "respondent_id", "fate").unionByName(left_out).unionByName(unmatched)
+
+
 def vendor_totals_after_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily run end to end: repair, batch, upsert, publish, then the wave's totals.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldwork import settings
 from fieldwork.functions import export_feed
-from fieldwork.operators import cleaning, files, history, models
+from fieldwork.operators import cleaning, files, history, ledger, models
 from fieldwork.plans.common import replay_batches, tables
 from fieldwork.session import materialize, run_folder, stored
 from fieldwork.sources import sinks
@@ -113,6 +113,16 @@ def replay_snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.replay(t.wave_ledger, replay_batches(t), settings.CURRENT_WAVE)
 
 
+def reconcile_stored_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the stored ledger differs from a replay of the exports up to its last update."""
+    t = tables(spark, sf_dir)
+    stored_rows = ledger.stored_rows(t.wave_ledger, settings.CURRENT_WAVE)
+    last = stored_rows.agg(F.to_date(F.max("updated_at"))).first()[0]
+    batches = replay_batches(t).where(F.col("name_date") <= F.lit(last).cast("date"))  # none if nothing is stored
+    expected = history.replay(t.wave_ledger, batches, settings.CURRENT_WAVE).where(F.col("wave") == settings.CURRENT_WAVE)
+    return ledger.differences(stored_rows.dropDuplicates(["respondent_id"]), expected)
+
+
 def daily_report_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vendor totals as they would have read after each replayed day."""
     t = tables(spark, sf_dir)

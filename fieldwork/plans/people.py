@@ -9,7 +9,8 @@ from fieldwork import settings
 from fieldwork.functions import normalize_panel_id
 from fieldwork.operators import ledger, people
 from fieldwork.plans import audits, daily
-from fieldwork.plans.common import tables
+from fieldwork.plans.common import status_batch, tables
+from fieldwork.sources.tables import Tables
 
 
 def link_respondent_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,3 +44,23 @@ def respondent_mailing_list(spark: SparkSession, sf_dir: str) -> DataFrame:
         ledger.stored_rows(tables(spark, sf_dir).wave_ledger, settings.CURRENT_WAVE),
         audits.invited_never_started(spark, sf_dir),
     )
+
+
+def _updated_wave(t: Tables) -> DataFrame:
+    """The current wave's ledger rows after the daily update."""
+    return ledger.stored_rows(ledger.upsert_status(t.wave_ledger, status_batch(t)), settings.CURRENT_WAVE)
+
+
+def pay_incentives_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The incentives to pay after the daily update: one for each person with a new complete."""
+    t = tables(spark, sf_dir)
+    who = link_respondent_ids(spark, sf_dir).select("respondent_id", "person_id")
+    return people.incentives(_updated_wave(t), ledger.stored_rows(t.wave_ledger, settings.CURRENT_WAVE), who)
+
+
+def wave_dispositions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Final disposition of everyone sampled or invited, also of those who never started."""
+    t = tables(spark, sf_dir)
+    invited = t.invite_list.where(F.col("wave") == settings.CURRENT_WAVE)
+    exported = t.export_rows.select(F.explode(F.array("id_temp", "ID")).alias("respondent_id"))
+    return people.dispositions(_updated_wave(t), t.sample_sheet, invited, exported)
