@@ -142,12 +142,15 @@ class Pieces:
             found.reverse()
             yield word, found
 
+    def forget_words(self) -> None:
+        self.known.clear()
+        self.room = _MEMORY
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The texts' ids."""
         split = [_WORDS(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if self.room < 0:
-            self.known.clear()
-            self.room = _MEMORY
+            self.forget_words()
         if len(self.beside) > _MEMORY // _ENTRY:
             self.beside.clear()
         for word, found in self.segment(sorted(set(itertools.chain.from_iterable(split)).difference(self.known))):
@@ -208,6 +211,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
                 bounds = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "pieces"])
+        _pieces(data.value).forget_words()  # the worker lives on and serves other steps
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, pieces array<int>")
 

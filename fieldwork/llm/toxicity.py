@@ -40,6 +40,8 @@ UNIFORM = 0.99
 WORDS = 1 << 21
 #: Bytes of text taken apart at a time; the arrays for it take about 70 times as much.
 _SLICE = 1 << 17
+#: Texts put in lower case at a time.
+_TEXTS = 500
 #: Pairs of words that a task packs at a time.
 _HELD = 1 << 21
 #: Stored bytes of text whose pairs are counted together, and the most shards, for inputs of unknown size.
@@ -55,6 +57,12 @@ def words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
     Words are runs of letters in lower case, and of any characters beyond ASCII.
     """
+    for row in range(0, len(texts), _TEXTS):
+        for at, hashed, bounds in _words(texts.slice(row, _TEXTS)):
+            yield row + at, hashed, bounds
+
+
+def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     lower = pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")).cast(pa.large_binary())
     if not len(lower):
         return
@@ -156,13 +164,13 @@ def ratios(toxic: np.ndarray, ordinary: np.ndarray, contexts: np.ndarray) -> np.
 class Pairs:
     """Pairs of a known word's place and the word before it as single numbers, packed for a shuffle.
 
-    A pair is the place and a hash of the word before in 60 bits, multiplied
+    A pair is the place and a hash of the word before in 56 bits, multiplied
     by an odd number, which spreads the pairs of a common word and loses
     nothing. Sorted numbers are close to each other, so of their differences,
     laid out byte by byte, the upper bytes are all zero and compress away.
     """
 
-    BITS = 60
+    BITS = 56  # some 36 are left for the hash, which confuses one word in a thousand after 10^8 others
     _MASK = np.uint64((1 << BITS) - 1)
     _SPREAD = 0x9E3779B97F4A7C15
 
