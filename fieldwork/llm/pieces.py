@@ -195,6 +195,26 @@ def _shared(df: DataFrame, model: str):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _TEXTS):
+            part = batch.slice(at, _TEXTS)
+            found = _pieces(model).encode([t or "" for t in part["text"].to_pylist()])
+            bounds = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found)))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "pieces"])
+    _pieces(model).forget_words()  # the worker lives on and serves other steps
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own = _surfaces(model)
+        for at in range(0, batch.num_rows, _TEXTS):
+            part = batch.slice(at, _TEXTS)
+            texts = [own.decode(x.values.to_numpy() if x.is_valid else np.zeros(0, int)) for x in part["pieces"]]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+
+
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id`` and ``pieces``, the whole text's ids, of every row.
 
@@ -202,30 +222,20 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     A NULL or empty text has no pieces. Other columns are ignored.
     """
     data = _shared(docs, model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(at, _TEXTS)
-                found = _pieces(data.value).encode([t or "" for t in part["text"].to_pylist()])
-                bounds = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "pieces"])
-        _pieces(data.value).forget_words()  # the worker lives on and serves other steps
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, pieces array<int>")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return texts.mapInArrow(lambda batches: _encoded(batches, data.value), "doc_id bigint, pieces array<int>")
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its ``pieces``; NULL pieces give an empty text."""
     data = _shared(encoded, model)
+    ids = encoded.select("doc_id", "pieces")
+    return ids.mapInArrow(lambda batches: _decoded(batches, data.value), "doc_id bigint, pieces array<int>, decoded string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = _surfaces(data.value)
-            for at in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(at, _TEXTS)
-                texts = [own.decode(x.values.to_numpy() if x.is_valid else np.zeros(0, int)) for x in part["pieces"]]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
-    return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id bigint, pieces array<int>, decoded string")
+def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`, in one pass, so that no second set of workers starts."""
+    data = _shared(docs, model)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    both = lambda batches: _decoded(_encoded(batches, data.value), data.value)
+    return texts.mapInArrow(both, "doc_id bigint, pieces array<int>, decoded string")

@@ -75,7 +75,7 @@ def text_pieces(spark: SparkSession, root: str) -> DataFrame:
 def encoded_pieces(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``pieces``, ``n_pieces`` and the CRC-32 of the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = pieces.decode(pieces.encode(docs, model), model)
+    decoded = pieces.encode_and_decode(docs, model)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
 
 

@@ -46,7 +46,9 @@ def test_pieces_are_the_librarys(spark, folder):
     path = os.path.join(folder, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
-    for row in pieces.decode(pieces.encode(docs, path), path).collect():
+    rows = pieces.decode(pieces.encode(docs, path), path).collect()
+    assert rows == pieces.encode_and_decode(docs, path).collect()
+    for row in rows:
         text = TEXTS[row.doc_id] or ""
         assert row.pieces == library.encode(text)
         assert row.decoded == text.replace("▁", " ")
