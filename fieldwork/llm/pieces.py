@@ -36,7 +36,7 @@ _UNIGRAM, _BPE = 1, 2  # model types
 _UNKNOWN_PENALTY = 10.0
 _NONE = float("-inf")  # score of what is no piece
 #: Memory for words seen before and for pieces that stay beside each other, in bytes a worker each.
-_MEMORY = 80 << 20
+_MEMORY = 48 << 20
 #: What an entry takes beside its characters.
 _ENTRY = 200
 #: Texts whose words are sorted together.

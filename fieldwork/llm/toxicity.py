@@ -43,9 +43,9 @@ _SLICE = 1 << 17
 #: Texts put in lower case at a time.
 _TEXTS = 500
 #: Pairs of words that a task packs at a time.
-_HELD = 1 << 21
+_HELD = 1 << 20
 #: Stored bytes of text whose pairs are counted together, and the most shards, for inputs of unknown size.
-_SHARD = 8 << 20
+_SHARD = 2 << 20
 _SHARDS = 1 << 20
 
 _POWERS = np.cumprod(np.array([1] + [0x9E3779B97F4A7C15] * 1023, np.uint64))
