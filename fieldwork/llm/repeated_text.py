@@ -19,7 +19,12 @@ found exactly, in three steps:
    document among them decides.
 3. The covered stretches return to their documents.
 
-Before the first shuffle each task settles the equal stretches of its own
+An anchor with over ``CROWD`` different stretches, as of a line that very many
+documents have in different surroundings, would make step 2 one task's work.
+Its stretches are cut down to single windows, which are equal as a whole or
+not at all, so that they spread over all tasks by their hashes.
+
+Before each shuffle a task settles the equal stretches and windows of its own
 documents, so that of a passage in very many documents few rows meet.
 """
 
@@ -44,10 +49,14 @@ ANCHOR = 16
 #: Bytes worked on at a time: a document's text, or stretches of whole anchors. The arrays take about 100 times as much.
 _SLICE = 1 << 18
 _INDEX = 1 << 18
+#: Different stretches that one anchor may have before they are cut to windows.
+CROWD = 2048
 
 _SEEN = "anchor bigint, content bigint, doc_id bigint, covered boolean"
-_WANTED = "doc_id bigint, content bigint, covered boolean"
-_STRETCHES = "anchor bigint, content binary, doc_id bigint, start bigint, stop bigint"
+_WANTED = "doc_id bigint, content bigint, fate int"
+#: What happens to a stretch.
+_FATES = ("covered", "compared", "cut")
+_STRETCHES = "anchor bigint, window bigint, content binary, doc_id bigint, start bigint, stop bigint"
 _SPANS = "doc_id bigint, start bigint, stop bigint"
 
 
@@ -147,48 +156,92 @@ def _emit_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield _table(_SEEN, anchor[order], content[order], doc[order], covered[order])
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, content and document, the covered stretches and those to be compared."""
-    held: list[np.ndarray] = []
+def _meet(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by anchor, content and document, what happens to which stretches.
 
-    def settle(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, covered: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if covered.any():
-            yield _table(_WANTED, doc[covered], content[covered], covered[covered])
-        anchor, content, doc = anchor[~covered], content[~covered], doc[~covered]
-        if not len(anchor):
+    Held are the different stretches of one anchor, and of a crowded one only the last.
+    """
+    held = np.zeros((3, 0), np.int64)
+    crowded = None
+
+    def fate(name: str, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if rows.shape[1]:
+            yield _table(_WANTED, rows[2], rows[1], np.full(rows.shape[1], _FATES.index(name), np.int32))
+
+    def settle(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if not rows.shape[1]:
             return
-        starts = _runs(content)
-        again = doc != np.repeat(doc[starts[:-1]], np.diff(starts))
-        yield _table(_WANTED, doc[again], content[again], again[again])
-        first = starts[:-1]  # of each stretch, in its smallest document
-        anchor, content, doc = anchor[first], content[first], doc[first]
-        starts = _runs(anchor)
-        apart = np.maximum.reduceat(doc, starts[:-1]) != np.minimum.reduceat(doc, starts[:-1])
-        compared = np.repeat(apart, np.diff(starts))
-        yield _table(_WANTED, doc[compared], content[compared], ~compared[compared])
+        edges = _runs(rows[0])
+        sizes, starts = np.diff(edges), edges[:-1]
+        cut = (sizes > crowd) | (rows[0, starts] == crowded if crowded is not None else False)
+        apart = np.maximum.reduceat(rows[2], starts) != np.minimum.reduceat(rows[2], starts)
+        yield from fate("cut", rows[:, np.repeat(cut, sizes)])
+        yield from fate("compared", rows[:, np.repeat(apart & ~cut, sizes)])
 
     for batch in batches:
-        rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if held:
-            rows = [np.concatenate(x) for x in zip(held, rows)]
-        cut = int(np.searchsorted(rows[0], rows[0][-1]))
-        if cut:
-            yield from settle(*(x[:cut] for x in rows))
-        held = [x[cut:] for x in rows]
-    if held:
-        yield from settle(*held)
+        *columns, covered = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        rows = np.stack(columns)
+        yield from fate("covered", rows[:, covered])
+        rows = np.concatenate((held, rows[:, ~covered]), axis=1)
+        if not rows.shape[1]:
+            continue
+        fresh = np.ones(rows.shape[1], bool)
+        fresh[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+        first = rows[:, fresh]  # each stretch in its smallest document
+        yield from fate("covered", rows[:, rows[2] != first[2, np.cumsum(fresh) - 1]])
+        last = _runs(first[0])[-2]
+        yield from settle(first[:, :last])
+        held = first[:, last:]
+        if held.shape[1] > crowd or held[0, 0] == crowded:
+            crowded = held[0, 0]
+            yield from fate("cut", held[:, :-1])
+            held = held[:, -1:]
+    yield from settle(held)
+
+
+def _window_hashes(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the window that starts at each place."""
+    strings = _string_hashes(data)
+    out = np.zeros(len(places), np.uint64)
+    for at in (*range(0, length - ANCHOR, ANCHOR), length - ANCHOR):
+        out = (out ^ out >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93) + strings[places + at]
+    return out.view(np.int64)
+
+
+def _joined(doc: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of windows; windows that follow one another make one span."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    fresh = np.ones(len(doc), bool)
+    fresh[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+    end = np.append(fresh[1:], True)[: len(doc)]
+    return doc[fresh], start[fresh], start[end] + length
+
+
+def _later_windows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows (anchor, window, doc, start) in order, which begin a window, and which have a smaller document before them."""
+    fresh = np.ones(rows.shape[1], bool)
+    fresh[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+    return fresh, rows[2] != rows[2, np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
 
 
 def _emit_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of stretches to be compared, and the spans of covered ones."""
-    types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+    """The bytes of stretches to be compared, the windows of those to be cut, and the spans of covered ones."""
+    types = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
     names = [x.split()[0] for x in _STRETCHES.split(", ")]
+
+    def table(*columns) -> pa.RecordBatch:
+        size = max(len(c) for c in columns if c is not None)
+        return pa.RecordBatch.from_arrays([pa.nulls(size, t) if c is None else pa.array(c, t) for c, t in zip(columns, types)], names)
+
     for batch in batches:
         batch = batch.filter(batch["covered"].is_valid())
-        ids, covered, compared = batch["doc_id"].to_pylist(), batch["covered"], batch["compared"]
+        ids, covered, compared, cut = batch["doc_id"].to_pylist(), *(batch[name] for name in _FATES)
+        windows = [np.zeros((4, 0), np.int64)]
         for rows, data, bounds in _slices(batch):
             anchor, content, start, stop, text = stretches(data, bounds, length)
             out: list[list] = [[], [], [], [], []]
+            single = np.zeros(len(text), bool)
             edges = np.searchsorted(text, np.arange(len(rows) + 1))
             for row, base, a, b in zip(rows.tolist(), bounds.tolist(), edges, edges[1:]):
                 first, end = start[a:b] - base, stop[a:b] - base + length - 1
@@ -205,7 +258,22 @@ def _emit_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
                 pieces = [data[base + i : base + j].tobytes() for i, j in zip(*places)]
                 for column, values in zip(out, (anchor[a:b][open_].tolist(), pieces, len(pieces) * [ids[row]], *places)):
                     column += values
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names)
+                if len(cut[row].values):
+                    single[a:b] = np.isin(content[a:b], cut[row].values.to_numpy())
+            yield table(out[0], None, *out[1:])
+            if single.any():
+                sizes = (stop - start)[single]
+                places = np.arange(sizes.sum()) + np.repeat(start[single] - np.cumsum(sizes) + sizes, sizes)
+                own = np.repeat(text[single], sizes)
+                doc = np.array(ids, np.int64)[rows[own]]
+                windows.append(np.stack((np.repeat(anchor[single], sizes), _window_hashes(data, places, length), doc, places - bounds[own])))
+        found = np.concatenate(windows, axis=1)
+        if found.shape[1]:
+            found = found[:, np.lexsort((found[2], found[1], found[0]))]
+            fresh, later = _later_windows(found)
+            yield table(None, None, None, *_joined(*found[2:, later], length))
+            anchor, window, doc, start = found[:, fresh]
+            yield table(anchor, window, None, doc, start, start + length)
 
 
 def equal_windows(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -279,9 +347,10 @@ def _covered(rows: list[tuple[bytes, int, int]], length: int) -> Iterator[tuple[
 
 
 def _index_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Covered spans of stretches that are sorted by anchor; spans already known pass."""
+    """Covered spans of stretches and windows that are sorted by anchor, window and document; spans already known pass."""
     held: list[tuple[bytes, int, int]] = []
     size, last = 0, None
+    before = np.zeros((4, 0), np.int64)  # the window last seen, in its smallest document
 
     def settle() -> pa.RecordBatch:
         spans = np.array(list(_covered(held, length)), np.int64).reshape(-1, 3)
@@ -291,7 +360,14 @@ def _index_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         known = batch.filter(batch["anchor"].is_null())
         if known.num_rows:
             yield known.select(["doc_id", "start", "stop"])
-        rest = batch.filter(batch["anchor"].is_valid())
+        single = batch.filter(batch["window"].is_valid())
+        if single.num_rows:
+            rows = np.stack([single[c].to_numpy() for c in ("anchor", "window", "doc_id", "start")])
+            rows = np.concatenate((before, rows), axis=1)
+            fresh, later = _later_windows(rows)
+            yield _table(_SPANS, *_joined(*rows[2:, later], length))
+            before = rows[:, [np.flatnonzero(fresh)[-1]]]
+        rest = batch.filter(batch["content"].is_valid())
         for anchor, *row in zip(*(rest[c].to_pylist() for c in ("anchor", "content", "doc_id", "start"))):
             if size > _INDEX and anchor != last:
                 yield settle()
@@ -303,7 +379,7 @@ def _index_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         yield settle()
 
 
-def repeated_spans(packed: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(packed: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Byte spans ``doc_id``, ``start``, ``stop`` that smaller documents have too; they may overlap."""
     if length < 2 * ANCHOR:
         raise ValueError(f"passages must have at least {2 * ANCHOR} bytes")
@@ -311,6 +387,9 @@ def repeated_spans(packed: DataFrame, length: int = LENGTH) -> DataFrame:
     def emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _emit_anchors(batches, length)
 
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _meet(batches, crowd)
+
     def emit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _emit_stretches(batches, length)
 
@@ -320,10 +399,11 @@ def repeated_spans(packed: DataFrame, length: int = LENGTH) -> DataFrame:
     # Stretches known to be covered need not meet, so that a common passage's rows spread.
     key = F.when(F.col("covered"), F.xxhash64("content", "doc_id")).otherwise(F.col("anchor"))
     seen = packed.mapInArrow(emit_anchors, _SEEN).repartition(key).sortWithinPartitions("anchor", "content", "doc_id")
-    kinds = (F.collect_list(F.when(kind, F.col("content"))).alias(name) for name, kind in (("covered", F.col("covered")), ("compared", ~F.col("covered"))))
-    wanted = seen.mapInArrow(_meet, _WANTED).groupBy("doc_id").agg(*kinds)
+    fates = (F.collect_list(F.when(F.col("fate") == i, F.col("content"))).alias(name) for i, name in enumerate(_FATES))
+    wanted = seen.mapInArrow(meet, _WANTED).groupBy("doc_id").agg(*fates)
     found = packed.join(wanted, "doc_id", "left").mapInArrow(emit_stretches, _STRETCHES)
-    dealt = found.repartition(F.coalesce("anchor", F.xxhash64("doc_id", "start"))).sortWithinPartitions("anchor")
+    place = F.when(F.col("anchor").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("anchor", "window"))
+    dealt = found.repartition(place).sortWithinPartitions("anchor", "window", "doc_id")
     return dealt.mapInArrow(index_stretches, _SPANS)
 
 
@@ -354,11 +434,11 @@ def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     """The packed documents with the ``spans`` to cut out of them."""
     ship_package(docs.sparkSession)
     packed = _packed(docs.where("doc_id is not null"))
-    spans = repeated_spans(packed, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(packed, length, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     nameless = _packed(docs.where("doc_id is null")).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return packed.join(spans, "doc_id", "left").unionByName(nameless)
 
@@ -367,7 +447,7 @@ def _text(packed: pa.Scalar) -> bytes:
     return zlib.decompress(packed.as_py()) if packed.is_valid else b""
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Each document without the passages that documents with a smaller ``doc_id`` have too.
 
     Returns ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``,
@@ -376,6 +456,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     character. A NULL text counts as empty. ``doc_id`` names a text: repeated
     rows give repeated results and don't remove each other's text. Rows
     without ``doc_id`` are left as they are. Other columns are ignored.
+    ``crowd`` bounds a task's memory and doesn't change the result.
     """
     out = "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
@@ -393,7 +474,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 [hashlib.sha256(k).hexdigest() for k, _ in left],
             )
 
-    return _with_spans(docs.select("doc_id", "text"), length).mapInArrow(cut, out)
+    return _with_spans(docs.select("doc_id", "text"), length, crowd).mapInArrow(cut, out)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

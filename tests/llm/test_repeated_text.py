@@ -49,6 +49,17 @@ def test_matches_plain_windows(spark, length):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows, length)
 
 
+@pytest.mark.parametrize("crowd", [0, 3, 300, repeated_text.CROWD])
+def test_a_line_in_thousands_of_surroundings(spark, crowd):
+    rng = np.random.default_rng(crowd)
+    line = "a line that very many documents have, whatever stands around it; it says nothing new"
+    rows = [(doc, prose(rng, 12) + line[: 30 + doc % 60] + prose(rng, 12), None) for doc in range(3000)]
+    rows += [(4000 + i, rows[i * 7][1] + line, None) for i in range(100)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    got = repeated_text.remove_repeats(docs, crowd=crowd).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows, 50)
+
+
 def test_order_of_equal_windows():
     text = np.frombuffer(b"banana bandana banana", np.uint8)
     order, parted = repeated_text.equal_windows(text, 3)
