@@ -15,7 +15,9 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,6 +43,10 @@ RECORDS = (
 ARCHIVED = (
     "record_id string, kind string, uri string, date string, digest string, payload_bytes bigint, refers_to string, refers_to_uri string"
 )
+#: Bytes of payload that are handed to Spark at a time, about.
+BATCH_BYTES = 8 << 20
+#: The empty line that ends an HTTP head; old servers and crawlers left out carriage returns.
+_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
@@ -56,10 +62,20 @@ def iso_time(date: str) -> str:
     return f"{full[:4]}-{full[4:6]}-{full[6:8]}T{full[8:10]}:{full[10:12]}:{full[12:]}Z"
 
 
+def http_parts(block: bytes) -> tuple[bytes, bytes]:
+    """The HTTP head with the empty line that ends it, and the payload. Without such a line all is head."""
+    end = _HEAD_END.search(block)
+    at = end.end() if end else len(block)
+    return block[:at], block[at:]
+
+
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes, bool]]:
     """Place, fields and bytes of every record but the file's first, and whether the file ends within it."""
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
+        try:
+            content = gzip.decompress(content)
+        except (EOFError, OSError, zlib.error) as error:
+            raise ValueError(f"broken compression: {error}") from error
     at, fields = 0, ()
     while at < len(content):
         if content[at : at + 1] in (b"\n", b"\r"):
@@ -92,31 +108,48 @@ def convert_arc(files: DataFrame) -> DataFrame:
     ``files`` has ``path`` and ``content``, as Spark's binary file source
     gives them; plain and gzipped content is taken, and NULL or empty content
     has no records. A web page's HTTP head is split from its payload and makes
-    it a ``response``; what has no head is a ``resource``.
+    it a ``response``; what has no head is a ``resource``. A file that is
+    broken gives the records before the break and one of kind ``metadata``,
+    whose address is the file's path and whose payload says what is wrong.
     """
+    kinds = {"binary": pa.binary(), "boolean": pa.bool_(), "string": pa.string()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in RECORDS.split(", "))])
+
+    def record(path: str, at: object, fields: dict[str, str], block: bytes, truncated: bool) -> dict:
+        web = block.startswith(b"HTTP/")
+        head, payload = http_parts(block) if web else (b"", block)
+        name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path} {at} {fields['url']} {fields['date']}")
+        return {
+            "record_id": f"<urn:uuid:{name}>",
+            "uri": fields["url"],
+            "date": iso_time(fields["date"]),
+            "ip": fields["ip"],
+            "kind": "response" if web else fields.get("kind", "resource"),
+            "content_type": "application/http;msgtype=response" if web else fields["type"],
+            "head": head,
+            "payload": payload,
+            "digest": digest(payload),
+            "truncated": truncated,
+        }
+
+    def converted(path: str, content: bytes) -> Iterator[dict]:
+        try:
+            for at, fields, block, truncated in arc_records(content):
+                yield record(path, at, fields, block, truncated)
+        except ValueError as error:
+            about = {"url": path, "ip": None, "date": "", "type": "text/plain", "kind": "metadata"}
+            yield record(path, "broken", about, str(error).encode(), False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = []
-                for at, fields, block, truncated in arc_records(content.as_py() or b""):
-                    head, gap, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
-                    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path} {at} {fields['url']} {fields['date']}")
-                    rows.append(
-                        {
-                            "record_id": f"<urn:uuid:{name}>",
-                            "uri": fields["url"],
-                            "date": iso_time(fields["date"]),
-                            "ip": fields["ip"],
-                            "kind": "response" if head else "resource",
-                            "content_type": "application/http;msgtype=response" if head else fields["type"],
-                            "head": head + gap,
-                            "payload": payload,
-                            "digest": digest(payload),
-                            "truncated": truncated,
-                        }
-                    )
-                schema = pa.schema([(n, pa.binary() if t == "binary" else pa.bool_() if t == "boolean" else pa.string()) for n, t in (c.split() for c in RECORDS.split(", "))])
+                rows, size = [], 0
+                for row in converted(path.as_py() or "", content.as_py() or b""):
+                    rows.append(row)
+                    size += len(row["payload"])
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                        rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     ship_package(files.sparkSession)
@@ -210,7 +243,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             for content in batch["content"]:
                 rows = []
                 for fields, block in warc_records(content.as_py()):
-                    payload = block.partition(b"\r\n\r\n")[2] if fields["Content-Type"].startswith("application/http") else block
+                    payload = http_parts(block)[1] if fields["Content-Type"].startswith("application/http") else block
                     if fields["WARC-Type"] != "revisit" and digest(payload) != fields["WARC-Payload-Digest"]:
                         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
                     rows.append(

@@ -29,7 +29,7 @@ BLOCK = 8192
 QUERY_BLOCK = 1024
 #: Points that a node may have without being divided.
 LEAF = 64
-#: A node that is not half covered by so many children is left whole: its points are too far apart to gain from a tree.
+#: Children of a node, at most. Points too far apart for so many balls of half its radius go to the nearest centre.
 SPREAD = 32
 
 
@@ -54,22 +54,29 @@ def cover_tree(vectors: np.ndarray) -> Node:
         return made
 
     def divided(points: np.ndarray, centre: int, reach: float) -> list[Node]:
-        parts, rest, size = [], points, len(points)
-        while len(rest):
-            if len(parts) >= SPREAD and len(rest) > size / 2:
-                return []
-            near = ((vectors[rest] - vectors[centre]) ** 2).sum(axis=1) <= reach**2
-            parts.append((rest[near], centre))
-            rest = rest[~near]
-            centre = int(rest[0]) if len(rest) else -1
-        return [node(*part) for part in parts]
+        most = min(SPREAD, -(-len(points) // LEAF) + 1)
+        centres, near = [], np.full(len(points), np.inf)
+        own = np.zeros(len(points), np.int64)
+        while len(centres) < most:
+            far = ((vectors[points] - vectors[centre]) ** 2).sum(axis=1)
+            own[far < near] = len(centres)
+            near = np.minimum(near, far)
+            centres.append(centre)
+            at = int(near.argmax())
+            if near[at] <= reach**2:
+                break
+            centre = int(points[at])
+        return [node(points[own == i], centre) for i, centre in enumerate(centres)]
 
     return node(np.arange(len(vectors)), 0)
 
 
 def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Best:
-    """Each query's ``k`` largest inner products with other vectors."""
-    best = Best(query_ids, k)
+    """Each query's ``k`` largest inner products with other vectors, all of whole numbers."""
+    best = Best(query_ids, k, np.int64)
+    # Doubles hold whole numbers up to 2^53 exactly, and multiply faster.
+    large = np.abs(queries).max() * np.abs(vectors).max() * queries.shape[1] >= 2**53
+    left, right = (x.astype(np.int64) if large else x for x in (queries, vectors))
     number = itertools.count()
     slack = 1e-9 * max(1.0, np.abs(queries).max() * np.abs(vectors).max() * queries.shape[1])
 
@@ -85,7 +92,7 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
         if -most < best.scores[a.points, -1].min():
             continue
         if not a.children and not b.children:
-            best.add(a.points, ids[b.points], queries[a.points] @ vectors[b.points].T)
+            best.add(a.points, ids[b.points], (left[a.points] @ right[b.points].T).astype(np.int64))
         elif not b.children or a.children and a.radius > b.radius:
             for child in a.children:
                 heapq.heappush(open_pairs, entry(child, b))
@@ -100,7 +107,7 @@ def top_products(embeddings: DataFrame, queries: Column, k: int, scale: int = SC
 
     Components count as whole numbers, ``floor(scale * x)``. ``queries`` is a
     condition on ``vec_id``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``; equal scores go by the smaller ``vec_id``, and a query has
+    and ``score``, which must fit 63 bits; equal scores go by the smaller ``vec_id``, and a query has
     fewer rows only if there are fewer other vectors. See ``vectors.usable``
     for the rows that take no part; shorter vectors count as if they ended in
     zeros.
@@ -119,14 +126,12 @@ def top_products(embeddings: DataFrame, queries: Column, k: int, scale: int = SC
 
     def pair(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
-            return Best(np.zeros(0, np.int64), k).table()
+            return Best(np.zeros(0, np.int64), k, np.int64).table()
         width = max(int(pa.compute.max(pa.compute.list_value_length(t["embedding"])).as_py()) for t in (left, right))
         whole = [np.floor(matrix(t["embedding"], width) * scale) for t in (left, right)]
-        if np.abs(whole[0]).max(initial=0) * np.abs(whole[1]).max(initial=0) * width >= 2**53:
-            whole = [x.astype(np.longdouble) for x in whole]
         found = search(left["vec_id"].to_numpy(), whole[0], right["vec_id"].to_numpy(), whole[1], k)
         return found.table()
 
     ship_package(embeddings.sparkSession)
-    met = asked.groupBy("block", "part").cogroup(data.groupBy("block", "part")).applyInArrow(pair, FOUND)
-    return ranked(met, k).withColumn("score", F.col("score").cast("bigint"))
+    met = asked.groupBy("block", "part").cogroup(data.groupBy("block", "part")).applyInArrow(pair, FOUND.replace("double", "bigint"))
+    return ranked(met, k)

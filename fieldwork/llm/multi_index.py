@@ -5,6 +5,10 @@ centroids each, so a vector lies in one of their pairs' cells. A query visits
 the cells in the order of its summed products with their two centroids, which
 a heap yields without sorting all pairs, until the cells seen hold the wanted
 share of all vectors. The vectors in them are ranked by their exact products.
+
+The share is measured: the part that finds ``RECALL`` of the true neighbours of
+some vectors in the sample that the centroids are fitted on. It is small where
+vectors lie in clusters, and about half where they don't.
 """
 
 from __future__ import annotations
@@ -20,12 +24,12 @@ from pyspark.sql import functions as F
 from fieldwork.llm.vectors import FOUND, Best, matrix, ranked, usable
 from fieldwork.session import run_folder, ship_package, stored
 
-CENTROIDS = 32
+CENTROIDS = 64
 #: Vectors that the centroids are fitted on, at most: those with the smallest hashes.
 SAMPLE = 20_000
-#: Part of all vectors that the visited cells must hold. Half finds over nine in ten of the
-#: true neighbours even among vectors without any clusters; clustered ones need far less.
-SHARE = 0.5
+#: Part of the true neighbours that the visited cells must hold in the sample, asked for so many of its vectors.
+RECALL = 0.95
+TRIED = 200
 BLOCK = 8192
 QUERY_BLOCK = 1024
 _STEPS = 20
@@ -67,7 +71,26 @@ def visited(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: in
     return out
 
 
-def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int, share: float = SHARE) -> DataFrame:
+def needed_share(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float) -> float:
+    """Part of all vectors to visit so that ``recall`` of the ``k`` nearest ones in the sample are among them."""
+    if len(sample) <= k + 1:
+        return 1.0
+    half = books[0].shape[1]
+    cell = nearest(sample[:, :half], books[0]) * len(books[1]) + nearest(sample[:, half:], books[1])
+    sizes = np.bincount(cell, minlength=len(books[0]) * len(books[1]))
+    needed = []
+    for row, asked in enumerate(sample[:TRIED]):
+        score = sample @ asked
+        score[row] = -np.inf
+        best = cell[np.argpartition(-score, k)[:k]]
+        order = np.argsort(-np.add.outer(books[0] @ asked[:half], books[1] @ asked[half:]).ravel(), kind="stable")
+        held = np.empty(len(order))
+        held[order] = np.cumsum(sizes[order])
+        needed.append(held[best])
+    return float(np.quantile(np.concatenate(needed), recall)) / len(sample)
+
+
+def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int, recall: float = RECALL) -> DataFrame:
     """About the ``k`` other vectors with the largest inner products for every query.
 
     ``queries`` is a condition on ``vec_id``. Returns ``query_id``, ``rank``
@@ -84,6 +107,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int, share: fl
     half = width // 2
     books = centroids(sample[:, :half], CENTROIDS), centroids(sample[:, half:], CENTROIDS, 1)
     pairs = len(books[0]) * len(books[1])
+    share = needed_share(sample, books, k, recall)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

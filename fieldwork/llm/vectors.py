@@ -38,18 +38,19 @@ def matrix(column: pa.ChunkedArray | pa.Array, width: int = 0) -> np.ndarray:
 class Best:
     """The ``k`` highest scores of each query so far; of equal scores the smaller ids."""
 
-    def __init__(self, queries: np.ndarray, k: int):
+    def __init__(self, queries: np.ndarray, k: int, kind: type = np.float64):
         self.queries, self.k = queries, k
-        self.scores = np.full((len(queries), k), -np.inf)
+        self.none = -np.inf if kind is np.float64 else np.iinfo(kind).min + 1  # which can change its sign
+        self.scores = np.full((len(queries), k), self.none, kind)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def add(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Offer the vectors ``ids`` to the queries ``rows``, at ``scores`` (queries by vectors)."""
-        scores = np.where(self.queries[rows][:, None] == ids, -np.inf, scores)
+        scores = np.where(self.queries[rows][:, None] == ids, self.none, scores)
         least = self.scores[rows, -1]
         if scores.shape[1] > self.k:
             least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
-        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        row, column = np.nonzero((scores >= least[:, None]) & (scores > self.none))
         touched = np.unique(row)
         old = np.repeat(touched, self.k)
         row = np.concatenate((old, row))
@@ -63,7 +64,7 @@ class Best:
         self.ids[rows[row[top]], place[top]] = ids[top]
 
     def table(self) -> pa.Table:
-        found = self.scores > -np.inf
+        found = self.scores > self.none
         query = np.broadcast_to(self.queries[:, None], found.shape)
         return pa.table({"query_id": query[found], "vec_id": self.ids[found], "score": self.scores[found]})
 

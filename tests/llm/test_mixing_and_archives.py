@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pytest
@@ -59,6 +60,22 @@ def test_archives_come_back(spark, tmp_path):
     assert {r.refers_to for r in revisits} <= {r.record_id for r in got if r.kind == "response"}
 
 
+def test_bare_line_feeds_and_broken_files(spark, tmp_path):
+    """Records made up for the test: heads that end their lines in the old way, and files with one fault each."""
+    body = b"<p>one</p>\n\n<p>two</p>\r\n\r\n" * 50
+    about = b"filedesc://x 0 20010101000000 text/plain 9\n1 0 made\n"
+    block = b"HTTP/1.0 200 OK\nA: b\n\n" + body
+    fine = about + b"http://a/ 0 2001 text/html %d\n" % len(block) + block
+    files = [("fine.arc", fine), ("line.arc", fine + b"\nno record line\n"), ("none.arc", b"no archive"), ("zip.arc", gzip.compress(fine)[:-20])]
+    records = archives.convert_arc(spark.createDataFrame(files, "path string, content binary"))
+    archives.write_warc(archives.mark_revisits(records, F.col("record_id")), str(tmp_path / "warc"))
+    got = archives.read_warc(spark, str(tmp_path / "warc")).collect()
+    assert sorted((r.kind, r.uri) for r in got) == [
+        ("metadata", "line.arc"), ("metadata", "none.arc"), ("metadata", "zip.arc"), ("response", "http://a/"), ("revisit", "http://a/"),
+    ]
+    assert {(r.payload_bytes, r.digest) for r in got if r.uri == "http://a/"} == {(len(body), hashlib.sha1(body).hexdigest())}
+
+
 def test_broken_archives_are_errors():
     with pytest.raises(ValueError, match="not an ARC file"):
         list(archives.arc_records(b"something else\n"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.llm import cover_tree, multi_index
+from tests.conftest import data_dir
 
 ROWS = "vec_id bigint, embedding array<float>, score string"
 
@@ -61,6 +62,33 @@ def test_approximate_search(spark, clusters, monkeypatch):
     assert all(abs(r.score - np.dot(vectors[r.query_id], vectors[r.vec_id])) < 1e-9 for r in rows)
 
 
+@pytest.mark.parametrize("clusters, most", [(None, 0.7), (20, 0.2)])
+def test_visited_share_follows_the_vectors(clusters, most):
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(3000, 64))
+    if clusters:
+        rows = rng.normal(size=(clusters, 64))[rng.integers(clusters, size=3000)] + 0.2 * rows
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    books = multi_index.centroids(rows[:, :32], 64), multi_index.centroids(rows[:, 32:], 64, 1)
+    assert 0 < multi_index.needed_share(rows, books, 20, 0.9) < most
+
+
+def test_recall_on_vectors_without_clusters(spark):
+    rows = spark.read.parquet(data_dir("sf0.1/embeddings.parquet"))
+    vectors = {r.vec_id: np.array(r.embedding, float) for r in rows.collect()}
+    found = {(r.query_id, r.vec_id) for r in multi_index.nearest_neighbours(rows, F.col("vec_id") % 20 == 0, 20).collect()}
+    want = plain(vectors, [i for i in vectors if i % 20 == 0], 20)
+    assert np.mean([(q, v) in found for q, best in want.items() for v, _ in best]) >= 0.9
+
+
+def test_scores_beyond_doubles(spark):
+    vectors = {i: [3.0 * 2**18 + i, 2.0**19 + 1, float(i)] for i in range(200)}
+    rows = spark.createDataFrame([(k, v) for k, v in vectors.items()], "vec_id bigint, embedding array<double>")
+    whole = {k: [int(x * 1024) for x in v] for k, v in vectors.items()}
+    for row in cover_tree.top_products(rows, F.col("vec_id") % 50 == 0, 5).collect():
+        assert row.score == sum(a * b for a, b in zip(whole[row.query_id], whole[row.vec_id])) > 2**53
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], ROWS)
     assert cover_tree.top_products(none, F.lit(True), 3).count() == 0
