@@ -1,12 +1,11 @@
 """Language identification with character models smoothed after Kneser and Ney.
 
 Each language has a model of four-letter strings: how likely a letter follows
-the three before it. Letters are folded to 64 classes (one for everything
-that is no letter, a to z, and 37 for other letters by their code point), so
-that a string is a 24-bit number, the models hold at most 64^4 of them however
-large the corpus, and what is broadcast is bounded. The numbers seen in any
-language lie in one sorted array with a column of discounted frequencies per
-language; what is not in it backs off to shorter strings.
+the three before it. A string is a 64-bit number with 16 bits for each letter,
+whatever its script. The numbers seen in any language lie in one sorted array
+with a column of likelihoods per language; what is not in it backs off to the
+sorted array of shorter strings. The models grow with the different strings of
+the training texts.
 
 A text gets the language with the lowest cross-entropy per letter. It is
 ``rejected`` when that exceeds what nearly all training texts of the language
@@ -34,20 +33,22 @@ DISCOUNT = 0.75
 ACCEPTED = 0.995
 #: Letters from which on more text no longer makes the score surer.
 SURE_LETTERS = 30
-_CLASSES = 64
-_BITS = 6
+_ORDER = 4
+_BITS = np.uint64(16)
 _SLICE = 1 << 20
 
 
 @functools.cache
-def _letter_classes() -> np.ndarray:
-    """The class of every code point; 0 for what is no letter."""
-    classes = np.zeros(0x110000, np.uint8)
+def _letter_numbers() -> np.ndarray:
+    """A number from 1 to 65535 for every code point that is a letter, and 0 for the others.
+
+    Only letters beyond the basic plane share theirs with another.
+    """
+    numbers = np.zeros(0x110000, np.uint16)
     for point in range(0x110000):
-        letter = chr(point)
-        if letter.isalpha():
-            classes[point] = point - 96 if "a" <= letter <= "z" else 27 + point % 37
-    return classes
+        if chr(point).isalpha():
+            numbers[point] = point % 0xFFFF + 1
+    return numbers
 
 
 def strings(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,7 +58,7 @@ def strings(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lies before a text is no letter.
     """
     joined = "".join(texts).encode("utf-32-le", "surrogatepass")
-    classes = _letter_classes()[np.frombuffer(joined, np.uint32)]
+    classes = _letter_numbers()[np.frombuffer(joined, np.uint32)]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     owner = np.repeat(np.arange(len(texts)), sizes)
     letters = np.bincount(owner[classes > 0], minlength=len(texts))
@@ -65,43 +66,67 @@ def strings(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keep[1:] |= classes[:-1] > 0
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
     keep[starts] = classes[starts] > 0
-    classes, owner = classes[keep].astype(np.uint32), owner[keep]
+    classes, owner = classes[keep].astype(np.uint64), owner[keep]
     code = classes.copy()
-    for back in (1, 2, 3):
+    for back in range(1, _ORDER):
         before = np.zeros_like(classes)
         before[back:] = classes[:-back] * (owner[back:] == owner[:-back])
-        code |= before << np.uint32(_BITS * back)
+        code |= before << _BITS * np.uint64(back)
     return code, owner, letters
 
 
+def _ending(code: np.ndarray, letters: int) -> np.ndarray:
+    """The last letters of the strings."""
+    return code & np.uint64((1 << 16 * letters) - 1)
+
+
+def _places(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted numbers hold the wanted ones, and which of them they hold."""
+    at = np.minimum(np.searchsorted(ordered, wanted), max(len(ordered) - 1, 0))
+    return at, ordered[at] == wanted if len(ordered) else np.zeros(len(wanted), bool)
+
+
+@dataclass
+class Strings:
+    """What is known of strings of one length, columns in the order of the languages."""
+
+    known: np.ndarray  # sorted strings
+    chance: np.ndarray  # likelihood of their last letter after the others
+    contexts: np.ndarray  # sorted strings without their last letter
+    rest: np.ndarray  # what these leave to shorter strings
+
+
 @dataclass
 class Models:
-    """Character models of several languages, columns in the order of ``languages``."""
+    """Character models of several languages."""
 
     languages: list[str]
-    known: np.ndarray  # sorted strings
-    seen: np.ndarray  # their discounted frequencies after their first three letters
-    rest: np.ndarray  # what three letters leave to shorter strings
-    shorter: np.ndarray  # likelihood of a letter after two
+    unseen: float  # likelihood of a letter before anything is known of it
+    lengths: list[Strings]
+
+    def chances(self, code: np.ndarray, length: int = _ORDER) -> np.ndarray:
+        """Likelihood of the last letter of each string in each language, going by its last ``length`` letters."""
+        if not length:
+            return np.full((len(code), len(self.languages)), self.unseen, np.float32)
+        level, code = self.lengths[length - 1], _ending(code, length)
+        at, found = _places(level.known, code)
+        out = np.empty((len(code), len(self.languages)), np.float32)
+        out[found] = level.chance[at[found]]
+        other = code[~found]
+        out[~found] = _rest(level.contexts, level.rest, other) * self.chances(other, length - 1)
+        return out
 
     def costs(self, code: np.ndarray) -> np.ndarray:
         """Bits that each language's model spends on the last letter of each string."""
-        out = self.rest[code >> _BITS] * self.shorter[code & (_CLASSES**3 - 1)]
-        if len(self.known):
-            at = np.minimum(np.searchsorted(self.known, code), len(self.known) - 1)
-            found = self.known[at] == code
-            out[found] += self.seen[at[found]]
-        return -np.log2(out)
+        return -np.log2(self.chances(code))
 
 
-def _smoothed(code: np.ndarray, count: np.ndarray, space: int) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted frequencies of the strings after their contexts, and each context's rest."""
-    context = code >> _BITS
-    size = space // _CLASSES
-    total = np.bincount(context, count, size)
-    kinds = np.bincount(context, minlength=size)
-    rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-    return (count - DISCOUNT) / total[context], rest
+def _rest(contexts: np.ndarray, rest: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """What each string's context leaves to shorter strings: everything, if it was never seen."""
+    at, found = _places(contexts, code >> _BITS)
+    out = np.ones((len(code), rest.shape[1]), np.float32)
+    out[found] = rest[at[found]]
+    return out
 
 
 def fit(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Models:
@@ -110,24 +135,26 @@ def fit(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Models:
     Shorter strings are counted by how many different letters stand before them.
     """
     languages = sorted(counts)
-    known = np.unique(np.concatenate([counts[x][0] for x in languages] or [np.zeros(0, np.uint32)])).astype(np.uint32)
-    seen = np.zeros((len(known), len(languages)), np.float32)
-    rest = np.ones((_CLASSES**3, len(languages)), np.float32)
-    shorter = np.empty((_CLASSES**3, len(languages)), np.float32)
-    for column, language in enumerate(languages):
-        code, count = (x.astype(np.int64) for x in counts[language])
-        chance = np.full(_CLASSES, 1 / _CLASSES)
-        for order in (1, 2, 3):
-            space = _CLASSES**order
-            longer = np.unique(code & (space * _CLASSES - 1))
-            part, times = np.unique(longer & (space - 1), return_counts=True)
-            frequency, left = _smoothed(part, times, space)
-            chance = np.tile(chance, space // len(chance)) * np.repeat(left, _CLASSES)
-            chance[part] += frequency
-        shorter[:, column] = chance
-        frequency, rest[:, column] = _smoothed(code, count, _CLASSES**4)
-        seen[np.searchsorted(known, code), column] = frequency
-    return Models(languages, known, seen, rest, shorter)
+    by_length = [[counts[x] for x in languages]]
+    for length in range(_ORDER - 1, 0, -1):
+        longer = [np.unique(_ending(code, length + 1)) for code, _ in by_length[0]]
+        by_length.insert(0, [np.unique(_ending(code, length), return_counts=True) for code in longer])
+    none = np.zeros(0, np.uint64)
+    letters = np.unique(np.concatenate([code for code, _ in by_length[0]] or [none]))
+    models = Models(languages, 1 / (len(letters) + 1), [])
+    for length, grams in enumerate(by_length, 1):
+        known = np.unique(np.concatenate([code for code, _ in grams] or [none]))
+        contexts = np.unique(known >> _BITS)
+        seen = np.zeros((len(known), len(languages)), np.float32)
+        rest = np.ones((len(contexts), len(languages)), np.float32)
+        for column, (code, count) in enumerate(grams):
+            own, at = np.unique(code >> _BITS, return_inverse=True)
+            total = np.bincount(at, count, len(own))
+            seen[np.searchsorted(known, code), column] = (count - DISCOUNT) / total[at]
+            rest[np.searchsorted(contexts, own), column] = DISCOUNT * np.bincount(at, minlength=len(own)) / total
+        chance = seen + _rest(contexts, rest, known) * models.chances(known, length - 1)
+        models.lengths.append(Strings(known, chance, contexts, rest))
+    return models
 
 
 def _slices(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
@@ -153,17 +180,17 @@ def train(docs: DataFrame) -> Models:
                 found = [np.unique(strings(part)[0], return_counts=True) for _, part in _slices(texts)]
                 code, times = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(code), pa.string()), pa.array(code.astype(np.int32)), pa.array(times)], ["lang", "code", "n"]
+                    [pa.array([lang] * len(code), pa.string()), pa.array(code.view(np.int64)), pa.array(times)], ["lang", "code", "n"]
                 )
 
     ship_package(docs.sparkSession)
     learned = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = learned.mapInArrow(count, "lang string, code int, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    table = counts.toArrow()  # at most 64^4 rows a language
+    counts = learned.mapInArrow(count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    table = counts.toArrow()  # a row for each different string of a language
     models = {}
     for lang in table["lang"].unique().to_pylist():
         own = table.filter(pa.compute.equal(table["lang"], lang))
-        models[lang] = own["code"].to_numpy(), own["n"].to_numpy()
+        models[lang] = own["code"].to_numpy().view(np.uint64), own["n"].to_numpy()
     return fit(models)
 
 

@@ -30,9 +30,23 @@ def test_languages_of_held_out_texts(spark):
 def test_letter_models_are_distributions():
     code, _, _ = language_id.strings(["karumito shi", "ka ru"])
     models = language_id.fit({"aa": np.unique(code, return_counts=True)})
-    for context in (0, int(code[5]) & (64**3 - 1), 63):
-        last = np.arange(64, dtype=np.uint32) + np.uint32(context * 64)
-        assert abs(np.exp2(-models.costs(last)).sum() - 1) < 1e-4
+    letters = np.append(np.unique(code & np.uint64(0xFFFF)), np.uint64(0xFFFE))  # the last was never seen
+    for context in (0, int(code[5]) & 0xFFFF_FFFF_FFFF, 63):
+        assert abs(np.exp2(-models.costs(letters + np.uint64(context << 16))).sum() - 1) < 1e-4
+
+
+def test_languages_with_thousands_of_letters(spark):
+    """Made-up languages: of the same 4,000 characters, each has its own pairs."""
+    rng = np.random.default_rng(8)
+    letters = np.array([chr(0x4E00 + i) for i in range(4000)])
+    follow = {lang: rng.permutation(4000) for lang in ("aa", "bb")}
+    rows = []
+    for doc in range(400):
+        lang = ("aa", "bb")[doc % 2]
+        first = rng.integers(4000, size=100)
+        rows.append((doc, "".join(letters[i] + letters[follow[lang][i]] for i in first), lang, None))
+    got = language_id.identify_languages(spark.createDataFrame(rows, DOCS), F.col("doc_id") % 5 == 0).where("held_out").collect()
+    assert np.mean([r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in got]) == 1
 
 
 def test_no_languages_to_learn(spark):
