@@ -12,7 +12,7 @@ from fieldwork import settings
 from fieldwork.functions import count_where, parse_completion_ts, vendor_status_counts
 from fieldwork.operators import files, reports
 from fieldwork.plans.common import tables
-from fieldwork.session import run_folder
+from fieldwork.session import run_folder, stored
 from fieldwork.sources import sinks
 
 EXPORT_CONTENT = ("record", "uuid", "date", "id_temp", "ID", "status", "EndPartCode", "markers")
@@ -54,22 +54,28 @@ def split_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of copies within one export file, and the rows beyond each group's first.
 
     Copies are rows of one file equal in every export column (NULL equal to
-    NULL). Groups are counted with a map-side combined aggregate, which also
-    picks each group's first row (smallest ``row_no``, then its place in the
-    stored Parquet table, so exact copies are told apart). Rows of groups with
-    copies are found with a semi-join on the (usually small) table of those
-    groups, then every row but each group's first is kept through an
-    anti-join on that unique place. A group holding a large share of all
-    rows is combined map-side and split by adaptive skew-join handling, never
+    NULL). Only a hash of each row's content is shuffled at first; whole rows
+    go on where another row has the same hash, and are then compared exactly.
+    An aggregate over them picks each group's first row (smallest ``row_no``,
+    then its place in the stored Parquet table, so exact copies are told
+    apart), and every row but each group's first is kept through an anti-join
+    on that unique place. A group holding a large share of all rows is
+    combined map-side and split by adaptive skew-join handling, never
     gathered in one task. ``rows`` must be read straight from Parquet files.
     """
-    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
+    folder = run_folder(rows.sparkSession, "split_copies")
     content = ["path", *EXPORT_CONTENT]
+    digest = F.xxhash64(*content).alias("_digest")
+    shared = rows.groupBy(digest).agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2").select("_digest")
+    shared = stored(shared, f"{folder}/digests")  # its size is known before the whole rows are joined
+    whole = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"), digest)
+    placed = stored(whole.join(shared, "_digest", "left_semi").drop("_digest"), f"{folder}/rows")
     repeated = (
         placed.groupBy(*content)
         .agg(F.min(F.struct("row_no", "_file", "_index")).alias("_first"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+    repeated = stored(repeated, f"{folder}/groups")
     keys = repeated.select(*[F.col(c).alias(f"_g_{c}") for c in content])
     same = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in content]
     in_groups = placed.join(keys, reduce(operator.and_, same), "left_semi")

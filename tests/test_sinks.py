@@ -121,3 +121,17 @@ def test_a_rerun_replaces_what_was_published(spark, sf001):
             assert spark.read.parquet(f"{folder}/repaired").count() == counts[0]
         else:
             assert len(books) == counts[0]
+
+
+def test_rows_without_copies_are_left_out_of_the_comparison(spark, tmp_path):
+    from fieldwork.plans import audits
+    from fieldwork.sources.tables import SCHEMAS
+
+    columns = dict.fromkeys(audits.EXPORT_CONTENT, "'x'") | {"record": "id % 4990", "status": "3", "EndPartCode": "1"}
+    # Made up for the test.
+    made = spark.range(5000).selectExpr("'a.xlsx' AS path", "'online' AS feed", "id AS row_no", *[f"{v} AS {c}" for c, v in columns.items()])
+    made.write.parquet(str(tmp_path / "rows"))
+    report, repeats = audits.split_copies(spark.read.schema(SCHEMAS["export_rows"]).parquet(str(tmp_path / "rows")))
+    assert report.count() == repeats.count() == 10
+    read = {file.rsplit("/", 1)[0] for file in repeats.inputFiles()}
+    assert max(spark.read.parquet(folder).count() for folder in read) == 20
