@@ -4,6 +4,10 @@ Every filter gets one stored table with the ids of the documents that fail it.
 A filter after others removes those of its ids that no earlier filter's table
 has (an anti-join), and is redundant for the rest (a semi-join). Documents that
 pass every filter are only counted, never joined.
+
+The stored ids are small as files but many once they are spread over sets of
+filters, so the joins on documents are merge joins: a broadcast, chosen by the
+files' size, would gather those rows in the driver.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ def _later_copies(rows: DataFrame) -> DataFrame:
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     salted = first.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
     dealt = rows.withColumn("salt", F.pmod("row", F.lit(_SALTS)).cast("int"))
-    return dealt.join(salted, ["digest", "salt"]).where(F.col("doc_id") > F.col("first")).select(rows.columns)
+    return dealt.join(salted.hint("merge"), ["digest", "salt"]).where(F.col("doc_id") > F.col("first")).select(rows.columns)
 
 
 def failing_ids(rows: DataFrame, labels: DataFrame, copies: str, folder: str) -> DataFrame:
@@ -47,7 +51,7 @@ def failing_ids(rows: DataFrame, labels: DataFrame, copies: str, folder: str) ->
     known = known.agg(*[F.max(F.when(F.col(c) == 1, 1).otherwise(0)).alias(n) for c, n in (("quality", "good"), ("toxic", "toxic"))])
     failing = rows.select("row", "doc_id", "part", F.explode("failed").alias("filter"))
     failing = failing.unionAll(_later_copies(rows).select("row", "doc_id", "part", F.lit(copies)))
-    labelled = failing.join(known, "doc_id", "left").select("filter", "row", "part", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "toxic")])
+    labelled = failing.join(known.hint("merge"), "doc_id", "left").select("filter", "row", "part", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "toxic")])
     labelled.write.partitionBy("filter").parquet(f"{folder}/failing")
     return rows.sparkSession.read.schema(labelled.schema).parquet(f"{folder}/failing")
 
@@ -82,7 +86,7 @@ def interactions(docs: DataFrame, labels: DataFrame, part: str, conditions: dict
     failing = failing_ids(rows, labels, copies, folder)
 
     steps = failing.withColumn("before", F.explode(_prefixes(names, False)))
-    gone = failing.select("row", F.explode(_prefixes(names, True)).alias("before"))
+    gone = failing.select("row", F.explode(_prefixes(names, True)).alias("before")).hint("merge")
     cell = ["part", "filter", "before"]
     removed = steps.join(gone, ["row", "before"], "left_anti").groupBy(cell)
     redundant = steps.join(gone, ["row", "before"], "left_semi").groupBy(cell)

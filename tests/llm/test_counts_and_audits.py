@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldwork.llm import filter_audit, item_search, queries, token_counts
 from tests.conftest import data_dir
@@ -167,3 +168,13 @@ def test_filter_interactions_of_the_tables(spark):
     docs = [(d.doc_id, d.text, d.source) for d in spark.read.parquet(f"{folder}/documents.parquet").collect()]
     labels = {r.doc_id: (r.quality, r.toxic) for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
     assert as_table(queries.filter_interactions(spark, folder).collect()) == audit_by_hand(docs, labels)
+
+
+def test_the_audit_never_broadcasts_its_sets_of_documents(spark, tmp_path):
+    docs = spark.range(20000).selectExpr("id AS doc_id", "'a' AS source", "concat('text ', id % 15000) AS text")  # made up for the test
+    labels = docs.selectExpr("doc_id", "0 AS quality", "1 AS toxic")
+    conditions = {"A": F.lit(True), "B": F.col("doc_id") % 2 == 0}
+    found = filter_audit.interactions(docs, labels, "source", conditions, "C", str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [row#") == 2 and "BroadcastHashJoin [row#" not in plan
+    assert {(r.removed, r.redundant) for r in found.where("filter_order = 'ABC' AND step = 2").collect()} == {(0, 10000)}
