@@ -85,14 +85,14 @@ def dispositions(new: DataFrame, sample: DataFrame, invited: DataFrame, exported
 
     ``sample`` is the sample sheet, ``invited`` has the wave's
     ``respondent_id``, ``exported`` every ``respondent_id`` of an export row.
-    All facts about an ID meet in one aggregate, so an ID on very many export
-    rows costs one row a task.
+    All facts about an ID meet in one aggregate. That one sorts its rows, so the
+    exported IDs, one or two for each export row, are first made distinct by hashing.
     """
     yes = F.lit(True)
     facts = [
         sample.select(F.col("ID").alias("respondent_id"), yes.alias("sampled"), F.struct("row_no", "SampleSource").alias("sheet")),
         invited.select("respondent_id", yes.alias("invited")),
-        exported.select("respondent_id", yes.alias("exported")),
+        exported.select("respondent_id").distinct().withColumn("exported", yes),
         new.select("respondent_id", F.struct("status", "part_code", "sample_source").alias("ledger")),
     ]
     known = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts).where("respondent_id is not null")

@@ -156,3 +156,12 @@ def test_mailing_list_reasons(spark):
 def test_sample_frame_covers_both_feeds(spark, folder):
     got = intake.read_sample_workbooks(spark, data_dir(folder)).toPandas()
     assert set(got["feed"]) == {"online", "offline"} and not got.duplicated(["path", "feed", "row_no"]).any()
+
+
+def test_exported_ids_are_made_distinct_by_hashing(spark):
+    ids = spark.range(10).selectExpr("cast(id AS string) AS respondent_id")
+    ledger = ids.selectExpr("respondent_id", "3 AS status", "1 AS part_code", "'a' AS sample_source").limit(2)
+    sheet = ids.selectExpr("respondent_id AS ID", "1L AS row_no", "'a' AS SampleSource")
+    found = people.dispositions(ledger, sheet, ids, ids.union(ids))
+    assert "HashAggregate(keys=[respondent_id" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.groupBy("disposition").count().orderBy("disposition").collect() == [("completed", 2), ("not_recorded", 8)]
