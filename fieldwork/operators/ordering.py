@@ -24,8 +24,8 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataF
 
     The rows are sorted over all tasks by ranges of ``order`` and written once
     with their place in their range; each range then starts where the ranges
-    before it end. Only that sum, over one row per range, is in one task,
-    however many rows or files there are.
+    before it end. Only that sum, over one row per range, is in one task and
+    sent to all others, however many rows or files there are.
     """
     placed = stored(
         df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()),
@@ -35,7 +35,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataF
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     return (
-        placed.join(starts, "_range").withColumn(name, F.col("_start") + F.col("_place")).drop("_range", "_place", "_start")
+        placed.join(F.broadcast(starts), "_range").withColumn(name, F.col("_start") + F.col("_place")).drop("_range", "_place", "_start")
     )
 
 

@@ -158,6 +158,17 @@ def test_sample_frame_covers_both_feeds(spark, folder):
     assert set(got["feed"]) == {"online", "offline"} and not got.duplicated(["path", "feed", "row_no"]).any()
 
 
+def test_numbering_shuffles_rows_once(spark):
+    """Only the ranges' starts are sent to the numbered rows, however many these are."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = number_rows(spark.range(100).repartition(5), ["id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_exported_ids_are_made_distinct_by_hashing(spark):
     ids = spark.range(10).selectExpr("cast(id AS string) AS respondent_id")
     ledger = ids.selectExpr("respondent_id", "3 AS status", "1 AS part_code", "'a' AS sample_source").limit(2)
