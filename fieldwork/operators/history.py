@@ -14,6 +14,7 @@ from fieldwork import settings
 from fieldwork.functions import snapshot_status_counts
 from fieldwork.operators import cleaning, files, ledger
 from fieldwork.operators.ordering import number_rows, with_previous
+from fieldwork.session import run_folder, stored
 
 RESPONDENT = ("folder", "feed", "record")
 
@@ -189,29 +190,14 @@ def replay(
 def report_history(batches: DataFrame, bucket_rows: int = settings.ORDER_BUCKET_ROWS) -> DataFrame:
     """Vendor totals after each replayed day, from state changes only.
 
-    A respondent's state after a day is its last unskipped row up to that
-    day. Each day a respondent's state changes, its report cell moves: -1 in
-    the old cell, +1 in the new. A running sum of those moves per label over
-    the days gives every day's report without materialising every ledger.
+    A row that the update skips has the state of the row before it, so every
+    row moves its respondent's report cell from the previous row's state to its
+    own: -1 in the old cell, +1 in the new. A running sum of those moves per
+    label over the days gives every day's report without materialising every
+    ledger. Only a respondent's first row, which has the label, and rows that
+    change cells are kept.
     """
-    flagged = ledger._flag_skips(batches, "refresh", bucket_rows)
-    first = flagged.groupBy("respondent_id").agg(
-        F.min_by("sample_source", F.col("seq")).alias("label"), F.min("name_date").alias("_entered")
-    )
-    per_day = (
-        flagged.where(~F.col("skipped"))
-        .groupBy("respondent_id", "name_date")
-        .agg(F.max_by(F.struct("status", "part_code", "seq"), F.col("seq")).alias("_state"))
-    )
-    changes = per_day.select(
-        "respondent_id",
-        "name_date",
-        F.col("_state.seq").alias("seq"),
-        F.col("_state.status").alias("status"),
-        F.col("_state.part_code").alias("part_code"),
-    )
-    with_prev = with_previous(changes, ["respondent_id"], "seq", ["status", "part_code"], bucket_rows=bucket_rows)
-    labelled = with_prev.join(first, "respondent_id")
+    rows = with_previous(batches, ["respondent_id"], "seq", ["status", "part_code"], bucket_rows=bucket_rows)
 
     def cells(status: Column, part: Column) -> list[Column]:
         return [
@@ -225,15 +211,22 @@ def report_history(batches: DataFrame, bucket_rows: int = settings.ORDER_BUCKET_
     names = ["completed", "disqualified", "over_quota", "in_progress", "part_one_only"]
     new = cells(F.col("status"), F.col("part_code"))
     old = cells(F.col("prev_status"), F.col("prev_part_code"))
-    deltas = labelled.select(
-        "label",
+    moves = rows.select(
+        "respondent_id",
         "name_date",
+        (~F.col("has_previous")).alias("_is_first"),
+        F.when(~F.col("has_previous"), F.col("sample_source")).alias("_label"),
         *[
             (F.coalesce(n, F.lit(0)) - F.when(F.col("has_previous"), F.coalesce(o, F.lit(0))).otherwise(0)).alias(name)
             for n, o, name in zip(new, old, names)
         ],
     )
-    return deltas.groupBy("label", "name_date").agg(*[F.sum(c).alias(c) for c in names])
+    moves = stored(
+        moves.where(F.col("_is_first") | F.greatest(*[F.abs(c) for c in names]).cast("boolean")),
+        run_folder(batches.sparkSession, "report_history") + "/moves",
+    )
+    first = moves.where("_is_first").select("respondent_id", F.col("_label").alias("label"))
+    return moves.join(first, "respondent_id").groupBy("label", "name_date").agg(*[F.sum(c).alias(c) for c in names])
 
 
 def cumulative_report(per_label_day: DataFrame, days: DataFrame) -> DataFrame:

@@ -76,3 +76,12 @@ def test_report_history_equals_day_by_day(spark, folder):
             total.update(c)
         expected[(d, "Total")] = tuple(total[n] for n in names)
     assert got == expected
+
+
+def test_report_history_keeps_only_rows_that_move(spark):
+    from tests.conftest import data_dir
+
+    t = Tables(spark, data_dir("sf0.001"))
+    batches = history.replay_batches(files.daily_files(t.export_files), t.export_rows, t.sample_sheet, t.invite_list, settings.CURRENT_WAVE)
+    moves = history.report_history(batches)
+    assert 0 < spark.read.parquet(*moves.inputFiles()).count() < batches.count() / 2
