@@ -37,6 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
@@ -49,6 +50,8 @@ ANCHOR = 16
 #: Bytes worked on at a time: a document's text, or stretches of whole anchors. The arrays take about 100 times as much.
 _SLICE = 1 << 18
 _INDEX = 1 << 18
+#: Documents whose stretches are settled together before they are shuffled.
+_ROWS = 2000
 #: Different stretches that one anchor may have before they are cut to windows.
 CROWD = 2048
 
@@ -119,7 +122,10 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row numbers, bytes and bounds of some texts of the batch at a time."""
-    texts = pa.array([_text(t) for t in batch["packed"]], pa.large_binary())
+    if "text" in batch.schema.names:
+        texts = pc.fill_null(batch["text"].cast(pa.large_string()).cast(pa.large_binary()), b"")
+    else:
+        texts = pa.array([_text(t) for t in batch["packed"]], pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
@@ -135,8 +141,8 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.select(["doc_id", "packed"]).sort_by("doc_id")
+    for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
+        batch = batch.sort_by("doc_id")
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         found = []
         for rows, data, bounds in _slices(batch):
@@ -379,8 +385,11 @@ def _index_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         yield settle()
 
 
-def repeated_spans(packed: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
-    """Byte spans ``doc_id``, ``start``, ``stop`` that smaller documents have too; they may overlap."""
+def repeated_spans(docs: DataFrame, packed: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
+    """Byte spans ``doc_id``, ``start``, ``stop`` that smaller documents have too; they may overlap.
+
+    ``packed`` are ``docs`` with compressed texts, which are shuffled; anchors come from the plain ones.
+    """
     if length < 2 * ANCHOR:
         raise ValueError(f"passages must have at least {2 * ANCHOR} bytes")
 
@@ -398,7 +407,8 @@ def repeated_spans(packed: DataFrame, length: int = LENGTH, crowd: int = CROWD)
 
     # Stretches known to be covered need not meet, so that a common passage's rows spread.
     key = F.when(F.col("covered"), F.xxhash64("content", "doc_id")).otherwise(F.col("anchor"))
-    seen = packed.mapInArrow(emit_anchors, _SEEN).repartition(key).sortWithinPartitions("anchor", "content", "doc_id")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    seen = texts.mapInArrow(emit_anchors, _SEEN).repartition(key).sortWithinPartitions("anchor", "content", "doc_id")
     fates = (F.collect_list(F.when(F.col("fate") == i, F.col("content"))).alias(name) for i, name in enumerate(_FATES))
     wanted = seen.mapInArrow(meet, _WANTED).groupBy("doc_id").agg(*fates)
     found = packed.join(wanted, "doc_id", "left").mapInArrow(emit_stretches, _STRETCHES)
@@ -437,8 +447,9 @@ def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
 def _with_spans(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     """The packed documents with the ``spans`` to cut out of them."""
     ship_package(docs.sparkSession)
-    packed = _packed(docs.where("doc_id is not null"))
-    spans = repeated_spans(packed, length, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    named = docs.where("doc_id is not null")
+    packed = _packed(named)
+    spans = repeated_spans(named, packed, length, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     nameless = _packed(docs.where("doc_id is null")).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return packed.join(spans, "doc_id", "left").unionByName(nameless)
 

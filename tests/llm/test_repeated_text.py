@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldwork.llm import repeated_text
@@ -83,3 +84,11 @@ def test_cut_texts_keep_their_rows(spark):
     cleaned = repeated_text.without_repeats(docs)
     assert cleaned.columns == docs.columns
     assert sorted(map(tuple, cleaned.collect()), key=str) == sorted([(1, same, "a"), (2, "xü", None), (3, None, "c"), (None, same, "d"), (4, "", "e")], key=str)
+
+
+def test_anchors_of_few_documents_at_a_time():
+    rng = np.random.default_rng(1)
+    ids = np.arange(2 * repeated_text._ROWS + 100)
+    docs = pa.RecordBatch.from_arrays([pa.array(ids), pa.array([prose(rng, 60) for _ in ids])], ["doc_id", "text"])
+    found = [set(part["doc_id"].to_pylist()) for part in repeated_text._emit_anchors(iter([docs]), 50)]
+    assert len(found) == 3 and max(map(len, found)) <= repeated_text._ROWS
