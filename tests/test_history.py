@@ -79,9 +79,12 @@ def test_report_history_equals_day_by_day(spark, folder):
 
 
 def test_report_history_keeps_only_rows_that_move(spark):
-    from tests.conftest import data_dir
-
-    t = Tables(spark, data_dir("sf0.001"))
-    batches = history.replay_batches(files.daily_files(t.export_files), t.export_rows, t.sample_sheet, t.invite_list, settings.CURRENT_WAVE)
+    # Made up for the test: 20 respondents in 30 daily exports, complete from the tenth day on.
+    batches = spark.range(600).selectExpr(
+        "cast(id % 20 AS string) AS respondent_id", "id AS seq", "'a' AS sample_source", "if(id < 200, 4, 3) AS status",
+        "cast(NULL AS int) AS part_code", "date_add(DATE'2024-01-01', cast(id div 20 AS int)) AS name_date",
+    )
     moves = history.report_history(batches)
-    assert 0 < spark.read.parquet(*moves.inputFiles()).count() < batches.count() / 2
+    assert spark.read.parquet(*moves.inputFiles()).count() == 40
+    got = {(r.name_date.day, r.completed, r.in_progress) for r in moves.collect()}
+    assert got == {(1, 0, 20), (11, 20, -20)}
