@@ -445,13 +445,12 @@ def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
 
 
 def _with_spans(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
-    """The packed documents with the ``spans`` to cut out of them."""
+    """The packed documents that have a ``doc_id``, with the ``spans`` to cut out of them."""
     ship_package(docs.sparkSession)
     named = docs.where("doc_id is not null")
     packed = _packed(named)
     spans = repeated_spans(named, packed, length, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    nameless = _packed(docs.where("doc_id is null")).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return packed.join(spans, "doc_id", "left").unionByName(nameless)
+    return packed.join(spans, "doc_id", "left")
 
 
 def _text(packed: pa.Scalar) -> bytes:
@@ -485,7 +484,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
                 [hashlib.sha256(k).hexdigest() for k, _ in left],
             )
 
-    return _with_spans(docs.select("doc_id", "text"), length, crowd).mapInArrow(cut, out)
+    named = _with_spans(docs.select("doc_id", "text"), length, crowd).mapInArrow(cut, out)
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    none = F.lit(0).cast("bigint")
+    size = F.octet_length(text).cast("bigint")
+    nameless = docs.where("doc_id is null").select(F.col("doc_id").cast("bigint"), text, size, none, none, F.sha2(text, 256))
+    return named.union(nameless)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -502,4 +506,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     joined = _with_spans(docs, length)
     cleaned = joined.mapInArrow(cut, StructType([joined.schema["other"], StructField("text", StringType())]))
-    return cleaned.select(*(F.col("text") if c == "text" else F.col(f"other.`{c}`") for c in docs.columns))
+    named = cleaned.select(*(F.col("text") if c == "text" else F.col(f"other.`{c}`") for c in docs.columns))
+    return named.union(docs.where("doc_id is null"))

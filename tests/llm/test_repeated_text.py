@@ -92,3 +92,27 @@ def test_anchors_of_few_documents_at_a_time():
     docs = pa.RecordBatch.from_arrays([pa.array(ids), pa.array([prose(rng, 60) for _ in ids])], ["doc_id", "text"])
     found = [set(part["doc_id"].to_pylist()) for part in repeated_text._emit_anchors(iter([docs]), 50)]
     assert len(found) == 3 and max(map(len, found)) <= repeated_text._ROWS
+
+
+def python_steps(plan) -> int:
+    """The most Python steps that one task of a physical plan runs at the same time."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return python_steps(plan.initialPlan())
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    below = max((python_steps(child) for child in children), default=0)
+    if "Exchange" in plan.nodeName():
+        assert below <= 1
+        return 0
+    return below + ("InArrow" in plan.nodeName())
+
+
+@pytest.mark.parametrize("job", [repeated_text.remove_repeats, repeated_text.without_repeats])
+def test_a_task_needs_one_python_worker(spark, tmp_path, job):
+    spark.createDataFrame([(1, "text", None), (None, "text", None)], DOCS).write.parquet(str(tmp_path / "docs"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        plan = job(spark.read.parquet(str(tmp_path / "docs")))._jdf.queryExecution().executedPlan()
+        assert python_steps(plan) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
