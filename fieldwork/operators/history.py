@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldwork import settings
 from fieldwork.functions import snapshot_status_counts
 from fieldwork.operators import cleaning, files, ledger
-from fieldwork.operators.ordering import number_rows, with_previous
+from fieldwork.operators.ordering import with_previous
 from fieldwork.session import run_folder, stored
 
 RESPONDENT = ("folder", "feed", "record")
@@ -139,23 +139,50 @@ def repair_history(export_files: DataFrame, export_rows: DataFrame, sample: Data
     return cleaning.repair_exports(rows, sample, extra=("name_date",))
 
 
+def _placed(daily: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """The daily files that have rows, with the ``_rows`` of each, those ``_before`` it in replay order, and its row numbers.
+
+    One task sees a row per day, the others one day's files.
+    """
+    numbers = export_rows.groupBy("path").agg(F.count("*").alias("_rows"), F.min("row_no").alias("_first"), F.max("row_no").alias("_last"))
+    sized = stored(daily.join(numbers, "path"), run_folder(daily.sparkSession, "placed") + "/files")
+    earlier = Window.orderBy("name_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = sized.groupBy("name_date").agg(F.sum("_rows").alias("_day")).select("name_date", F.sum("_day").over(earlier).alias("_earlier"))
+    feed_rank = F.when(F.col("feed") == "offline", 0).otherwise(1)
+    same_day = Window.partitionBy("name_date").orderBy(feed_rank, "path").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce("_earlier", F.lit(0)) + F.coalesce(F.sum("_rows").over(same_day), F.lit(0))
+    return sized.join(days, "name_date").withColumn("_before", before).drop("_earlier")
+
+
+def _place() -> Column:
+    """About how many rows precede a row in replay order, never fewer than precede its file, or more than precede the next.
+
+    It follows from the row number, so no row is sorted or moved for it; where
+    row numbers have gaps, rows may share a place.
+    """
+    share = F.col("_rows") / (F.col("_last") - F.col("_first") + 1)
+    return F.col("_before") + F.least(F.floor((F.col("row_no") - F.col("_first")) * share), F.col("_rows") - 1)
+
+
 def replay_batches(
     daily: DataFrame, export_rows: DataFrame, sample: DataFrame, invite_list: DataFrame, wave: str
 ) -> DataFrame:
     """Every day's status batch, in replay order, with that day's run time.
 
     Each day's batch is built as the update job builds it from that day's
-    files; ``seq`` numbers all batches together in (name date, batch order).
+    files; ``seq``, a row's place, number and sheet row, orders all batches
+    together by (name date, batch order). They are written once, as later
+    steps read them several times.
     """
-    rows = files.rows_of_files(daily, export_rows, extra=("name_date",))
+    placed = ("name_date", "_before", "_rows", "_first", "_last")
+    rows = files.rows_of_files(_placed(daily, export_rows), export_rows, extra=placed)
     repaired = cleaning.enrich_with_sample(
-        rows.withColumn("id_temp", F.coalesce("id_temp", "ID")), sample
+        rows.withColumns({"id_temp": F.coalesce("id_temp", "ID"), "place": _place()}).drop(*placed[1:]), sample
     )
     kept, _ = cleaning.split_by_invitation(repaired, invite_list, wave)
-    ranked = kept.withColumn("_feed_rank", F.when(F.col("feed") == "offline", 0).otherwise(1))
-    numbered = number_rows(
-        ranked.select("name_date", "_feed_rank", *cleaning.NUMBERED_COLUMNS),
-        ["name_date", "_feed_rank", "path", "row_no", "sheet_row_no"],
+    numbered = stored(
+        cleaning.type_batch(kept.withColumn("seq", F.struct("place", "row_no", "sheet_row_no")), extra=("name_date",)),
+        run_folder(daily.sparkSession, "replay") + "/batches",
     )
     run_time = F.make_timestamp_ntz(
         F.year("name_date"),
@@ -165,7 +192,7 @@ def replay_batches(
         F.lit(settings.REPLAY_RUN_TIME.minute),
         F.lit(settings.REPLAY_RUN_TIME.second),
     )
-    return cleaning.type_batch(numbered, extra=("name_date",)).withColumn("run_time", run_time)
+    return numbered.withColumn("run_time", run_time)
 
 
 def replay(

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldwork import settings
 from fieldwork.functions import clock_time, normalize_part_code
@@ -147,16 +148,18 @@ def fold_into_ledger(
 ) -> DataFrame:
     """Apply ordered ``batch`` rows to one wave's ``stored`` rows.
 
-    ``batch`` needs a unique, ordered long ``seq`` (>= 0) and may carry its own
+    ``batch`` needs a unique, ordered ``seq`` (>= 0; a long, or a struct of longs) and may carry its own
     ``run_time`` column, the write time of the row's run; otherwise
     ``run_time`` applies. Returns one ledger row per respondent of either side.
     """
     if "run_time" not in batch.columns:
         batch = batch.withColumn("run_time", run_time)
     mutable = ["status", "part_code", "completed_at", "completed_on"]
+    kind = batch.schema["seq"].dataType
+    first = F.lit(-1).cast("long")
     stored_side = stored.select(
         "respondent_id",
-        F.lit(-1).cast("long").alias("seq"),
+        (F.struct(*[first.alias(name) for name in kind.names]) if isinstance(kind, StructType) else first).alias("seq"),
         F.lit(True).alias("is_stored"),
         "panel_id",
         "sample_source",

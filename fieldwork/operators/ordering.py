@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldwork import settings
 from fieldwork.session import run_folder, stored
@@ -47,10 +48,10 @@ def with_previous(
     prefix: str = "prev_",
     bucket_rows: int = settings.ORDER_BUCKET_ROWS,
 ) -> DataFrame:
-    """Add the previous row's ``columns`` within ``key``, by the unique long ``order``.
+    """Add the previous row's ``columns`` within ``key``, by the unique ``order``: a long, or a struct that begins with one.
 
     Adds ``prefix + c`` for each column and ``has_previous``. The rows of a key
-    are cut into buckets of ``order // bucket_rows``: inside a bucket ``lag``
+    are cut into buckets of that long ``// bucket_rows``: inside a bucket ``lag``
     does the work, and the first row of a bucket takes the last row of the
     key's nearest earlier bucket from a per-bucket summary. A key holding a
     third of all rows is therefore spread over many tasks, and the summary
@@ -58,7 +59,9 @@ def with_previous(
     """
     keys = list(key)
     cols = list(columns)
-    bucket = F.floor(F.col(order) / F.lit(bucket_rows)).cast("long")
+    kind = df.schema[order].dataType
+    place = F.col(order)[kind[0].name] if isinstance(kind, StructType) else F.col(order)
+    bucket = F.floor(place / F.lit(bucket_rows)).cast("long")
     staged = df.withColumn("_bucket", bucket)
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)

@@ -6,10 +6,12 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldwork import settings
 from fieldwork.operators import files, history
-from fieldwork.sources.tables import Tables
+from fieldwork.plans.common import replay_batches
+from fieldwork.sources.tables import SCHEMAS, Tables
 from tests.ledger_model import apply_rows
 
 COLS = ["seq", "respondent_id", "panel_id", "sample_source", "status", "part_code", "completed_at", "completed_on", "name_date", "run_time"]
@@ -88,3 +90,26 @@ def test_report_history_keeps_only_rows_that_move(spark):
     assert spark.read.parquet(*moves.inputFiles()).count() == 40
     got = {(r.name_date.day, r.completed, r.in_progress) for r in moves.collect()}
     assert got == {(1, 0, 20), (11, 20, -20)}
+
+
+def test_replayed_batches_keep_the_order_of_rows_with_gaps(spark):
+    # Made up for the test: two days, both feeds, row numbers with gaps, and a sheet that lists an ID twice.
+    paths = {f"u/{feed}_status_{day}.xlsx": feed for day in (20240102, 20240101) for feed in ("online", "offline")}
+    rows = [(path, feed, n, n, "u", None, None, i, 4, None, None) for path, feed in paths.items() for n, i in ((1, "a"), (2, "b"), (900, "a"), (10**12, "b"))]
+    t = Tables(spark, "")
+    t._read = {
+        "export_files": spark.createDataFrame([(p, f, dt.datetime(2024, 1, 3), 1) for p, f in paths.items()], SCHEMAS["export_files"]),
+        "export_rows": spark.createDataFrame(rows, SCHEMAS["export_rows"]),
+        "sample_sheet": spark.createDataFrame([(f, n, i, f"{f}{n}", "1", 0) for f in ("online", "offline") for n, i in ((7, "a"), (5, "a"), (6, "b"))], SCHEMAS["sample_sheet"]),
+        "invite_list": spark.createDataFrame([("a", "Wave 8"), ("b", "Wave 8")], SCHEMAS["invite_list"]),
+    }
+    day = [("a", 5), ("a", 7), ("b", 6), ("a", 5), ("a", 7), ("b", 6)]
+    want = [(d, i, f"{feed}{n}") for d in (1, 2) for feed in ("offline", "online") for i, n in day]
+    ordered = replay_batches(t).orderBy("seq").collect()
+    assert [(r.name_date.day, r.respondent_id, r.sample_source) for r in ordered] == want
+    assert len({r.seq for r in ordered}) == len(want)
+    assert 0 <= ordered[0].seq.place and ordered[-1].seq.place < len(rows)
+
+    first = replay_batches(t, until=F.lit(dt.date(2024, 1, 1)))
+    assert spark.read.parquet(*first.inputFiles()).count() == len(want) / 2  # later days are not even written
+    assert replay_batches(t, until=F.lit(None).cast("date")).count() == 0
