@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.token_files import SPLIT
+from fieldwork.llm.token_files import Splitter
 from fieldwork.session import ship_package
 
 #: Memory for the counts of words seen before, in bytes a worker.
@@ -35,37 +35,6 @@ _BITS = 32  # of a symbol's place in a heap entry, and of the second symbol in a
 _PLACE = (1 << _BITS) - 1
 
 
-class Splitter:
-    """Splits texts into the words that no merge crosses.
-
-    The standard library's patterns are over twice as fast as those with named
-    character classes, so the classes are written out for the characters below
-    2^16, and only texts with others take the named ones.
-    """
-
-    def __init__(self):
-        import regex
-
-        characters = "".join(map(chr, range(1 << 16)))
-        ranges = {}
-        for name in (r"\p{L}", r"\p{N}", r"\s"):
-            runs = (m.group() for m in regex.finditer(f"{name}+", characters))
-            ranges[name] = "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
-        pattern = SPLIT.replace(r"[^\s\p{L}\p{N}]", f"[^{''.join(ranges.values())}]").replace(r"\S", f"[^{ranges[r'\s']}]")
-        for name, characters in ranges.items():
-            pattern = pattern.replace(name, f"[{characters}]")
-        self.narrow, self.wide = re.compile(pattern), regex.compile(SPLIT)
-
-    def _pattern(self, text: str):
-        return self.narrow if len(text.encode("utf-16-le")) == 2 * len(text) else self.wide
-
-    def __call__(self, text: str) -> list[str]:
-        return self._pattern(text).findall(text)
-
-    def one_by_one(self, text: str) -> Iterator[str]:
-        return (m.group() for m in self._pattern(text).finditer(text))
-
-
 class TokenCounter:
     """Counts the tokens of texts by the merges of a byte-level tokenizer file."""
 
