@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.session import ship_package
+from fieldwork.session import free_spare_memory, ship_package
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
@@ -204,6 +204,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Rec
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "pieces"])
     _pieces(model).forget_words()  # the worker lives on and serves other steps
+    free_spare_memory()
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from fieldwork.session import ship_package
+from fieldwork.session import free_spare_memory, ship_package
 
 LENGTH = 50
 #: Bytes of an anchor string.
@@ -394,16 +394,20 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, length: int = LENGTH, cro
         raise ValueError(f"passages must have at least {2 * ANCHOR} bytes")
 
     def emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _emit_anchors(batches, length)
+        yield from _emit_anchors(batches, length)
+        free_spare_memory()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _meet(batches, crowd)
+        yield from _meet(batches, crowd)
+        free_spare_memory()
 
     def emit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _emit_stretches(batches, length)
+        yield from _emit_stretches(batches, length)
+        free_spare_memory()
 
     def index_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _index_stretches(batches, length)
+        yield from _index_stretches(batches, length)
+        free_spare_memory()
 
     # Stretches known to be covered need not meet, so that a common passage's rows spread.
     key = F.when(F.col("covered"), F.xxhash64("content", "doc_id")).otherwise(F.col("anchor"))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fieldwork.session import run_folder, ship_package, stored
+from fieldwork.session import free_spare_memory, run_folder, ship_package, stored
 
 #: Labelled texts of each class that the models and the fit learn from, at most.
 LABELLED = 20_000
@@ -221,10 +221,13 @@ def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
                 held.append(pairs.numbers(place[some], before[some]))
                 count += len(held[-1])
                 if count >= _HELD:
-                    yield pairs.packed(np.concatenate(held))
-                    held, count = [], 0
+                    held, count = [np.concatenate(held)], 0
+                    yield pairs.packed(held.pop())
+                    free_spare_memory()
         if count:
             yield pairs.packed(np.concatenate(held))
+        del held
+        free_spare_memory()
 
     def counted(table: pa.Table) -> pa.Table:
         rows = zip(table["shard"].to_pylist(), table["pairs"].to_pylist())
@@ -299,6 +302,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             found = pa.array(shared.value.scores(batch["text"]))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "toxicity"])
+            free_spare_memory()
 
     ship_package(docs.sparkSession)
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
@@ -311,6 +315,7 @@ def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(shared.value.scores(batch["text"]) < limit))
+            free_spare_memory()
 
     ship_package(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
