@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding with a forward pass that words share.
 
-No piece reaches over the mark that stands for a space, so a text's pieces are
-those of its marked words, and each distinct word is segmented once. The
+No piece reaches over the mark that stands for a space, and most models never
+join a letter and a sign, so a text's pieces are those of its marked words, cut
+where no piece joins their characters. Each distinct word is segmented once. The
 distinct words are sorted, which lays them out as a trie, and the trie is
 walked depth first: the forward pass keeps one state per character, and the
 next word starts from the states of what it has in common with the last.
@@ -19,7 +20,7 @@ import functools
 import itertools
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +30,36 @@ from pyspark.sql import functions as F
 from fieldwork.session import free_spare_memory, ship_package
 
 MARK = "▁"
-_WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # piece types of the model format
 _UNIGRAM, _BPE = 1, 2  # model types
 #: An unknown character scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
 _NONE = float("-inf")  # score of what is no piece
-#: Memory for words seen before and for pieces that stay beside each other, in bytes a worker each.
-_MEMORY = 48 << 20
+#: Memory for words seen before and for pieces that stay beside each other, in bytes a worker.
+_MEMORY = 96 << 20
+_BESIDE_MEMORY = 48 << 20
 #: What an entry takes beside its characters.
 _ENTRY = 200
 #: Texts whose words are sorted together.
 _TEXTS = 250
 
 
+def _words(pieces: Iterable[str]) -> re.Pattern:
+    """Matches a text's words: marks, and characters that ``pieces`` join, directly or through others."""
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        first, *others = piece.lstrip(MARK) or MARK
+        for char in others:
+            own, other = groups.setdefault(first, {first}), groups.setdefault(char, {char})
+            if own is not other:
+                own, other = sorted((own, other), key=len, reverse=True)
+                own |= other
+                groups.update(dict.fromkeys(other, own))
+    joined = sorted({id(g): g for g in groups.values()}.values(), key=len, reverse=True)
+    runs = [f"[{re.escape(''.join(sorted(g)))}]+" for g in joined]
+    return re.compile(f"{MARK}*(?:{'|'.join([*runs, f'[^{MARK}]'])})|{MARK}+")
+
+
 class Pieces:
     """A SentencePiece model that leaves texts as they are but for marked spaces."""
 
@@ -60,6 +77,7 @@ class Pieces:
         self.scores = {p.piece: p.score for p in model.pieces if p.type == _NORMAL}
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("pieces must not reach over a space")
+        self.words = _words(self.ids).findall
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == _UNKNOWN)
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
         # Lengths of the pieces that end in each two characters, longest first.
@@ -87,60 +105,63 @@ class Pieces:
         found = self.beside[left, right] = self.merged(left + right) == ([left, right] if left else [right])
         return found
 
-    def _follow_merges(self, word: str, lasts: list[str]) -> None:
-        """Add the last piece of each further prefix, as the merges leave it beside the last piece before it."""
-        known, lengths, ids = self.beside.get, self.lengths.get, self.ids
+    def _follow_merges(self, word: str, lasts: list[str], numbers: list[tuple[int, ...]]) -> None:
+        """Add the last piece of each further prefix, as the merges leave it beside the last piece before it, and all ids."""
+        known, lengths, ids = self.beside.get, self.lengths.get, self.ids.get
         for end in range(len(lasts), len(word) + 1):
             for size in lengths(word[end - 2 : end] if end > 1 else word[:1], ()):
                 if size > end:
                     continue
                 piece = word[end - size : end]
-                if piece in ids:
+                number = ids(piece)
+                if number is not None:
                     left = lasts[end - size]
                     apart = known((left, piece))
                     if apart or apart is None and self._stay_apart(left, piece):
+                        numbers.append((*numbers[end - size], number))
                         break
             else:
                 piece = word[end - 1]
+                numbers.append((*numbers[end - 1], *self._numbers(piece)))
             lasts.append(piece)
 
-    def _follow_scores(self, word: str, lasts: list[str], best: list[float]) -> None:
-        """Add the last piece of each further prefix's best pieces, and their score."""
-        for end in range(len(lasts), len(word) + 1):
+    def _follow_scores(self, word: str, best: list[float], numbers: list[tuple[int, ...]]) -> None:
+        """Add the score and the ids of each further prefix's best pieces."""
+        for end in range(len(best), len(word) + 1):
             found = best[end - 1] + self.worst, word[end - 1]
             for size in (*self.lengths.get(word[max(0, end - 2) : end], ()), 1):
                 piece = word[end - size : end]
                 if size <= end and piece in self.ids:
                     found = max(found, (best[end - size] + self.scores[piece], piece), key=lambda f: f[0])
             best.append(found[0])
-            lasts.append(found[1])
+            numbers.append((*numbers[end - len(found[1])], *self._numbers(found[1])))
 
     def _numbers(self, piece: str) -> list[int]:
         if piece in self.ids:
             return [self.ids[piece]]
         return [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
 
-    def segment(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+    def segment(self, words: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
         """Each word's ids; the words must be sorted."""
-        previous, lasts, best, ids = "", [""], [0.0], self.ids
+        previous, lasts, best, numbers = "", [""], [0.0], [()]
         for word in words:
             if self.merges and word.startswith(2 * MARK):  # pieces of spaces all score the same, so the place decides
-                yield word, [i for p in self.merged(word) for i in self._numbers(p)]
+                yield word, tuple(i for p in self.merged(word) for i in self._numbers(p))
                 continue
-            shared = next((i for i, (a, b) in enumerate(zip(previous, word)) if a != b), min(len(previous), len(word)))
-            del lasts[shared + 1 :]
+            shared = 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
+            del numbers[shared + 1 :]
             if self.merges:
-                self._follow_merges(word, lasts)
+                del lasts[shared + 1 :]
+                self._follow_merges(word, lasts, numbers)
             else:
                 del best[shared + 1 :]
-                self._follow_scores(word, lasts, best)
-            previous, found, end = word, [], len(word)
-            while end:
-                piece = lasts[end]
-                found += (ids[piece],) if piece in ids else reversed(self._numbers(piece))
-                end -= len(piece)
-            found.reverse()
-            yield word, found
+                self._follow_scores(word, best, numbers)
+            previous = word
+            yield word, numbers[-1]
 
     def forget_words(self) -> None:
         self.known.clear()
@@ -148,10 +169,10 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The texts' ids."""
-        split = [_WORDS(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        split = [self.words(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if self.room < 0:
             self.forget_words()
-        if len(self.beside) > _MEMORY // _ENTRY:
+        if len(self.beside) > _BESIDE_MEMORY // _ENTRY:
             self.beside.clear()
         for word, found in self.segment(sorted(set(itertools.chain.from_iterable(split)).difference(self.known))):
             self.known[word] = array("i", found).tobytes()

@@ -54,6 +54,14 @@ def test_pieces_are_the_librarys(spark, folder):
         assert row.decoded == text.replace("▁", " ")
 
 
+def test_words_are_cut_where_no_piece_joins_them(folder):
+    """Signs and line ends beside a word do not make it another word to segment."""
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        own = pieces.Pieces(file.read())
+    own.encode(["the end, the end. the end\nthe end"])
+    assert set(own.known) == {"▁the", "the", "▁end", ",", ".", "\n"}
+
+
 def test_unigram_pieces_have_the_best_score(folder):
     """The same pieces read as a unigram model, against all ways to cut short words."""
     from sentencepiece import sentencepiece_model_pb2
