@@ -135,3 +135,22 @@ def test_rows_without_copies_are_left_out_of_the_comparison(spark, tmp_path):
     assert report.count() == repeats.count() == 10
     read = {file.rsplit("/", 1)[0] for file in repeats.inputFiles()}
     assert max(spark.read.parquet(folder).count() for folder in read) == 20
+
+
+def test_days_of_a_week_are_published_by_one_task(spark, tmp_path):
+    """A respondent's rows of neighbouring days move together, and every day still has its own folder."""
+    first = dt.date(2024, 3, 4)  # a Monday
+    rows = [(feed, first + dt.timedelta(d), d) for feed in ("offline", "online") for d in range(14)]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        sinks.publish_by_name_date(spark.createDataFrame(rows, "feed string, name_date date, v int"), str(tmp_path / "t"))
+    finally:
+        spark.conf.unset(key)
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert sorted((r.feed, r.name_date, r.v) for r in stored.collect()) == rows
+    tasks: dict[tuple[str, int], set[str]] = {}
+    for file in (tmp_path / "t").glob("*/*/*.parquet"):
+        day = dt.date.fromisoformat(file.parent.name.removeprefix("name_date="))
+        tasks.setdefault((file.parent.parent.name, (day - first).days // 7), set()).add(file.name[:10])
+    assert [len(parts) for parts in tasks.values()] == [1] * 4
